@@ -44,7 +44,7 @@ SELECT ids.listener_id, m.high_water,
 FROM ids LEFT JOIN marks m USING (listener_id)"""
 
 # Plays after each listener's cursor, as of the default run time.
-_AFTER_CURSOR_CTE = (
+AFTER_CURSOR_CTE = (
     LATEST_PLAYS_CTE
     + """,
 marks AS (
@@ -73,7 +73,7 @@ def plays_after_cursor(spark: SparkSession, source_dir: str, run_ts: dt.datetime
     )
 
 
-PLAYS_AFTER_CURSOR_SQL = "WITH " + _AFTER_CURSOR_CTE + "\nSELECT * FROM after_cursor"
+PLAYS_AFTER_CURSOR_SQL = "WITH " + AFTER_CURSOR_CTE + "\nSELECT * FROM after_cursor"
 
 
 def capped_batch(spark: SparkSession, source_dir: str, run_ts: dt.datetime | str, limit: int | None) -> DataFrame:
@@ -90,7 +90,7 @@ def cap_increment(
     return capped_batch(spark, source_dir, run_ts, limit)
 
 
-CAP_INCREMENT_SQL = "WITH " + _AFTER_CURSOR_CTE + "\nSELECT * FROM capped"
+CAP_INCREMENT_SQL = "WITH " + AFTER_CURSOR_CTE + "\nSELECT * FROM capped"
 
 
 def distinct_batch_artists(
@@ -103,7 +103,7 @@ def distinct_batch_artists(
 
 DISTINCT_BATCH_ARTISTS_SQL = (
     "WITH "
-    + _AFTER_CURSOR_CTE
+    + AFTER_CURSOR_CTE
     + """
 SELECT artist_id, count(*) AS plays, count(DISTINCT listener_id) AS listeners
 FROM capped WHERE artist_id IS NOT NULL GROUP BY artist_id"""
@@ -120,7 +120,7 @@ def lookup_artists(
     return found.select("artist_id", "artist_name", "genres")
 
 
-_ARTIST_RECS = """
+ARTIST_RECS_BY_RUN = """
 artist_recs AS (
   SELECT response_id, position, fetched_at, rec.id AS artist_id, rec.name AS artist_name, rec.genres AS genres
   FROM (SELECT response_id, timezone('UTC', fetched_at) AS fetched_at,
@@ -131,9 +131,9 @@ artist_recs AS (
 
 LOOKUP_ARTISTS_SQL = (
     "WITH "
-    + _AFTER_CURSOR_CTE
+    + AFTER_CURSOR_CTE
     + ","
-    + _ARTIST_RECS
+    + ARTIST_RECS_BY_RUN
     + """
 SELECT artist_id, artist_name, genres FROM (
   SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, response_id DESC, position DESC) AS _w
@@ -150,7 +150,7 @@ def lookup_features(
     return lk.lookup_features(batch, landed.feature_responses(spark, source_dir), run_ts)
 
 
-_FEATURE_RECS = f"""
+FEATURE_RECS_BY_RUN = f"""
 feature_recs AS (
   SELECT response_id, position, fetched_at, rec.id AS id,
          {', '.join('rec.' + m.strip() + ' AS ' + m.strip() for m in MEASURE_LIST.split(','))}
@@ -167,9 +167,9 @@ feature_latest AS (
 
 LOOKUP_FEATURES_SQL = (
     "WITH "
-    + _AFTER_CURSOR_CTE
+    + AFTER_CURSOR_CTE
     + ","
-    + _FEATURE_RECS
+    + FEATURE_RECS_BY_RUN
     + f"""
 SELECT c.listener_id, c.played_at, f.id, {', '.join('f.' + m.strip() for m in MEASURE_LIST.split(','))}
 FROM capped c JOIN feature_latest f ON c.track_id = f.id"""
