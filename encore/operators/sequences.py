@@ -25,14 +25,21 @@ def _day(order_col: str):
     return F.to_date(F.col(order_col))
 
 
-def with_previous(df: DataFrame, by: Sequence[str], order_col: str, carry: Sequence[str]) -> DataFrame:
-    """Adds ``prev_<c>`` for ``order_col`` and every ``carry`` column: the
-    values of the previous row of the same ``by`` group in ``order_col`` order
-    (NULL for the group's first row).  ``order_col`` must be unique per group."""
-    by, carry = list(by), list(carry)
-    cols = [order_col, *carry]
-    base = df.withColumn(DAY, _day(order_col))
-    w_day = Window.partitionBy(*by, DAY).orderBy(order_col)
+def _order(order_col: str | Sequence[str]) -> list[str]:
+    return [order_col] if isinstance(order_col, str) else list(order_col)
+
+
+def with_previous(
+    df: DataFrame, by: Sequence[str], order_col: str | Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    """Adds ``prev_<c>`` for the order column(s) and every ``carry`` column:
+    the values of the previous row of the same ``by`` group in order (NULL
+    for the group's first row).  The order must be unique per group; its
+    first column is a timestamp whose UTC day bounds the row-level windows."""
+    by, carry, order = list(by), list(carry), _order(order_col)
+    cols = [*order, *[c for c in carry if c not in order]]
+    base = df.withColumn(DAY, _day(order[0]))
+    w_day = Window.partitionBy(*by, DAY).orderBy(*order)
     within = base.withColumns({f"_in_prev_{c}": F.lag(c).over(w_day) for c in cols})
     within = within.withColumn("_first_of_day", F.row_number().over(w_day) == 1)
 
@@ -49,12 +56,12 @@ def with_previous(df: DataFrame, by: Sequence[str], order_col: str, carry: Seque
     return joined.withColumns(prev).drop(*drop)
 
 
-def running_sum(df: DataFrame, by: Sequence[str], order_col: str, value: str, name: str) -> DataFrame:
+def running_sum(df: DataFrame, by: Sequence[str], order_col: str | Sequence[str], value: str, name: str) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the group's rows up to and
-    including this one, in ``order_col`` order."""
-    by = list(by)
-    base = df.withColumn(DAY, _day(order_col))
-    w_day = Window.partitionBy(*by, DAY).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    including this one, in order."""
+    by, order = list(by), _order(order_col)
+    base = df.withColumn(DAY, _day(order[0]))
+    w_day = Window.partitionBy(*by, DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = base.withColumn("_within", F.sum(value).over(w_day))
     totals = base.groupBy(*by, DAY).agg(F.sum(value).alias("_day_total"))
     w_days = Window.partitionBy(*by).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
