@@ -61,7 +61,7 @@ def top_tracks_per_listener(spark: SparkSession, source_dir: str, k: int = 10) -
 
 TOP_TRACKS_PER_LISTENER_SQL = """
 SELECT listener_id, CAST(rank AS INTEGER) AS rank, track_id, track_name, plays FROM (
-  SELECT listener_id, track_id, count(*) AS plays, arg_max(track_name, played_at) AS track_name,
+  SELECT listener_id, track_id, count(*) AS plays, arg_max_null(track_name, played_at) AS track_name,
          row_number() OVER (PARTITION BY listener_id ORDER BY count(*) DESC, track_id) AS rank
   FROM stored_enriched WHERE track_id IS NOT NULL GROUP BY listener_id, track_id)
 WHERE rank <= 10"""

@@ -128,7 +128,7 @@ def plays_missing_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 PLAYS_MISSING_FEATURES_SQL = """
-SELECT track_id, arg_max(track_name, struct_pack(p := played_at, l := -listener_id)) AS track_name,
+SELECT track_id, arg_max_null(track_name, struct_pack(p := played_at, l := -listener_id)) AS track_name,
        count(*) AS plays, count(DISTINCT listener_id) AS listeners
 FROM stored_plays
 WHERE track_id IS NOT NULL AND track_id NOT IN (SELECT id FROM stored_features)

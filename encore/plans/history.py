@@ -35,8 +35,8 @@ o AS (
   FROM o
 ), h AS (
   SELECT artist_id, CAST(version AS INTEGER) AS version,
-         arg_min(artist_name, struct_pack(f := fetched_at, r := response_id, p := position)) AS artist_name,
-         arg_min(genres, struct_pack(f := fetched_at, r := response_id, p := position)) AS genres,
+         arg_min_null(artist_name, struct_pack(f := fetched_at, r := response_id, p := position)) AS artist_name,
+         arg_min_null(genres, struct_pack(f := fetched_at, r := response_id, p := position)) AS genres,
          min(fetched_at) AS valid_from
   FROM v GROUP BY artist_id, version
 ), hist AS (
@@ -79,7 +79,7 @@ ENRICH_AS_OF_SQL = (
     + f""",
 p AS (SELECT listener_id, timezone('UTC', played_at) AS played_at, track_id, artist_id FROM stored_plays),
 pa AS (
-  SELECT p.*, (SELECT arg_max(hist.genres, hist.valid_from) FROM hist
+  SELECT p.*, (SELECT arg_max_null(hist.genres, hist.valid_from) FROM hist
                WHERE hist.artist_id = p.artist_id AND hist.valid_from <= p.played_at) AS gl,
          (SELECT count(*) FROM hist WHERE hist.artist_id = p.artist_id AND hist.valid_from <= p.played_at) AS nv
   FROM p

@@ -12,6 +12,7 @@ overwrites its datasets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -41,9 +42,19 @@ def write_csv(df: DataFrame, archive_dir: str, dataset: str, stamp: str) -> str:
     return path
 
 
+# On read, Spark maps both an unquoted empty field and a quoted "" to the
+# null value.  A quoted "" is read as this marker first and then turned back
+# into the empty string, so NULL and '' stay distinct.
+_EMPTY_MARKER = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     reader = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST")
     for k, v in _CSV_OPTIONS.items():
         if k != "emptyValue":
             reader = reader.option(k, v)
-    return reader.option("emptyValue", "").csv(path)
+    df = reader.option("emptyValue", _EMPTY_MARKER).csv(path)
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns(
+        {c: F.when(F.col(c) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(c)) for c in strings}
+    )
