@@ -3,8 +3,8 @@
 A play time is accepted only in the strict ISO-8601 shape
 ``yyyy-MM-ddTHH:mm:ss[.f{1,9}](Z|+HH:MM|-HH:MM)`` naming a real calendar
 date and time.  Everything stays inside Spark's code generation: a regular
-expression splits the text, ``try_make_timestamp`` rejects impossible dates,
-and the zone offset is applied as integer microseconds.
+expression checks the shape and a strict ``try_to_timestamp`` rejects
+impossible dates and applies the zone offset.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Strict shape of an accepted play time; groups: date-time fields, fraction,
-# zone sign, zone hours, zone minutes.
+# Strict shape of an accepted play time.
 ISO_INSTANT = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
     r"(?:\.([0-9]{1,9}))?(?:Z|([+-])([0-9]{2}):([0-9]{2}))$"
 )
 
 
-def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, ISO_INSTANT, idx)
+# Parsing pattern for the accepted shape: an optional fraction of 1 to 9
+# digits and a zone given as Z or +HH:MM / -HH:MM.  Parsing is strict, so
+# impossible dates and times (30 February, hour 25) give NULL.
+ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def parse_instant(text: Column) -> Column:
@@ -31,22 +32,7 @@ def parse_instant(text: Column) -> Column:
 
     Fractions beyond microseconds are truncated; an offset is converted to UTC.
     """
-    shaped = text.rlike(ISO_INSTANT)
-    year, month, day = (_part(text, i).try_cast("int") for i in (1, 2, 3))
-    hour, minute, sec = (_part(text, i).try_cast("int") for i in (4, 5, 6))
-    frac = F.rpad(F.substring(_part(text, 7), 1, 6), 6, "0").try_cast("int")
-    in_range = (hour <= 23) & (minute <= 59) & (sec <= 59)
-    local = F.try_make_timestamp(year, month, day, hour, minute, sec.cast("decimal(8,6)"), F.lit("UTC"))
-    off_h, off_m = _part(text, 9), _part(text, 10)
-    has_off = _part(text, 8) != ""
-    off_ok = ~has_off | ((off_h.try_cast("int") <= 23) & (off_m.try_cast("int") <= 59))
-    sign = F.when(_part(text, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_us = F.when(
-        has_off,
-        sign * (off_h.try_cast("bigint") * 3600 + off_m.try_cast("bigint") * 60) * 1_000_000,
-    ).otherwise(F.lit(0).cast("bigint"))
-    micros = F.unix_micros(local) + frac.cast("bigint") - off_us
-    return F.when(shaped & in_range & off_ok & local.isNotNull(), F.timestamp_micros(micros))
+    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text, F.lit(ISO_PATTERN)))
 
 
 def is_valid_instant(text: Column) -> Column:

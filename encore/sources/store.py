@@ -8,6 +8,7 @@ Layout under a store root (a shared folder)::
     features_raw/...                        one row per track
     _staging/<table>/<write id>/            complete copies of each write
     _log/                                   one JSON record per staged / published write
+    _tags/                                  markers of tagged writes and completed runs
 
 Parquet has no transactions, and overwriting a path that the same plan reads
 destroys the input.  So every write first materialises its result in a
@@ -23,6 +24,7 @@ is simply redone by the rerun.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -130,25 +132,60 @@ class TableStore:
         return created
 
     # -- staged writes -------------------------------------------------------
-    _LOG_SCHEMA = "table string, stage string, state string, dynamic boolean, tag string, at string"
+    # -- ledger ---------------------------------------------------------------
+    # One small JSON file per state change, written through the Hadoop
+    # FileSystem API (no Spark job): ``_log/<time>-<id>.json`` for staged and
+    # published writes, plus ``_tags/<tag>`` markers for tagged writes and
+    # completed runs, which are checked by existence.
+
+    def _write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, fs, p) -> str:
+        stream = fs.open(p)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
-    def _log(self, table: str, stage: str, state: str, dynamic: bool, tag: str | None) -> None:
-        rec = [(table, stage, state, dynamic, tag, dt.datetime.now(dt.timezone.utc).isoformat())]
-        self.spark.createDataFrame(rec, self._LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
+    @staticmethod
+    def _tag_name(table: str, tag: str) -> str:
+        return f"{table}@{tag}".replace("/", "_").replace(":", "_")
 
-    def _read_log(self) -> DataFrame | None:
+    def _log(self, table: str, stage: str, state: str, dynamic: bool, tag: str | None) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        rec = {"table": table, "stage": stage, "state": state, "dynamic": dynamic, "tag": tag, "at": now.isoformat()}
+        name = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}-{state}.json"
+        self._write_text(f"{self._log_path()}/{name}", json.dumps(rec))
+        if tag is not None and state == "published":
+            marker = f"{self.root}/_tags/{self._tag_name(table, tag)}"
+            fs, p = self._fs(marker)
+            if not fs.exists(p):
+                self._write_text(marker, json.dumps(rec))
+
+    def _log_records(self) -> list[dict]:
         fs, p = self._fs(self._log_path())
         if not fs.exists(p):
-            return None
-        return self.spark.read.schema(self._LOG_SCHEMA).json(self._log_path())
+            return []
+        # The log holds a few small records per run.
+        return [json.loads(self._read_text(fs, st.getPath())) for st in fs.listStatus(p) if st.isFile()]
 
     def is_published(self, table: str, tag: str) -> bool:
         """Whether a write of ``table`` labelled ``tag`` has been published."""
-        log = self._read_log()
-        if log is None:
-            return False
-        hit = log.where((F.col("table") == table) & (F.col("tag") == tag) & (F.col("state") == "published"))
-        return not hit.isEmpty()
+        fs, p = self._fs(f"{self.root}/_tags/{self._tag_name(table, tag)}")
+        return bool(fs.exists(p))
+
+    def mark_done(self, tag: str) -> None:
+        """Record that a unit of work (for example one hourly run) completed."""
+        self._log("_runs", "", "published", False, tag)
+
+    def is_done(self, tag: str) -> bool:
+        return self.is_published("_runs", tag)
 
     def _maybe_stop(self, point: str) -> None:
         if self.stop_at == point:
@@ -191,12 +228,9 @@ class TableStore:
     def recover(self) -> list[str]:
         """Complete every write that was staged but not published.  Call before
         reading any table (in particular before computing a cursor)."""
-        log = self._read_log()
-        if log is None:
-            return []
-        done = log.where(F.col("state") == "published").select("stage")
-        # The log holds a handful of records per run, so it is small by construction.
-        open_writes = log.where(F.col("state") == "staged").join(done, "stage", "left_anti").orderBy("at").collect()
+        records = self._log_records()
+        done = {r["stage"] for r in records if r["state"] == "published"}
+        open_writes = sorted((r for r in records if r["state"] == "staged" and r["stage"] not in done), key=lambda r: r["at"])
         redone = []
         for rec in open_writes:
             self._publish(rec["table"], rec["stage"], rec["dynamic"])
