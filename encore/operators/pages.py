@@ -61,9 +61,13 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
 
 
 def validate_play_pages(pages: DataFrame) -> DataFrame:
-    """One row per distinct rejected page with its problem counts."""
-    checked = with_page_checks(distinct_pages(pages))
-    return checked.where((F.col("null_items") + F.col("invalid_items")) > 0).select(
+    """One row per distinct rejected page with its problem counts.
+
+    Pages are checked first (a narrow map) and only the rejected ones go
+    through copy removal, so the shuffle carries a small fraction of pages.
+    """
+    checked = with_page_checks(pages).where((F.col("null_items") + F.col("invalid_items")) > 0)
+    return distinct_pages(checked).select(
         "page_id",
         "listener_id",
         "fetched_at",
@@ -111,6 +115,11 @@ def flatten_plays(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def accepted_items(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Flattened items of the distinct accepted pages (every played_at valid)."""
-    # Filter first (a narrow map), so only accepted pages reach the copy-removal shuffle.
-    return flatten_plays(distinct_pages(accepted_pages(pages)), keep)
+    """Flattened items of the accepted pages (every played_at valid).
+
+    Copies of a page (same page_id) are not removed here: they carry the same
+    items, so last-wins collapses are unaffected, and counts over distinct
+    page rows use distinct (page_id, position).  This spares a shuffle of
+    the whole page table.
+    """
+    return flatten_plays(accepted_pages(pages), keep)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.timeparse import epoch_millis
 from encore.operators.latest import latest_by
-from encore.operators.pages import accepted_items, distinct_pages, flatten_plays
+from encore.operators.pages import accepted_items, flatten_plays
 from encore.schemas import PLAY_COLUMNS, PLAY_KEY
 
 COPY_ORDER = ["fetched_at", "page_id", "position"]
@@ -33,7 +33,8 @@ def latest_play_per_key(pages: DataFrame) -> DataFrame:
     items = accepted_items(pages)
     # Count copies in the same aggregation as the winner: one shuffle, not two.
     agg = items.groupBy(*PLAY_KEY).agg(
-        F.max(F.struct(*COPY_ORDER, *PLAY_COLUMNS)).alias("_w"), F.count("*").alias("copies")
+        F.max(F.struct(*COPY_ORDER, *PLAY_COLUMNS)).alias("_w"),
+        F.count_distinct("page_id", "position").alias("copies"),
     )
     return agg.select(
         *PLAY_KEY, F.col("_w.page_id").alias("page_id"), *[F.col(f"_w.{c}").alias(c) for c in PLAY_COLUMNS], "copies"
@@ -47,9 +48,9 @@ def primary_key_violations(pages: DataFrame) -> DataFrame:
     pages, plus one row per listener with items lacking a valid play time
     (played_at NULL).  All pages count here, accepted or not.
     """
-    items = flatten_plays(distinct_pages(pages))
+    items = flatten_plays(pages)
     grouped = items.groupBy(*PLAY_KEY).agg(
-        F.count("*").alias("occurrences"), F.count_distinct("page_id").alias("pages")
+        F.count_distinct("page_id", "position").alias("occurrences"), F.count_distinct("page_id").alias("pages")
     )
     # A NULL played_at groups all bad items of a listener together.
     return grouped.where(F.col("played_at").isNull() | (F.col("occurrences") >= 2))
@@ -59,7 +60,9 @@ def late_plays_report(pages: DataFrame) -> DataFrame:
     """Items delivered at or before their page's request cursor."""
     items = accepted_items(pages, keep=("after_ms",))
     ms = epoch_millis(F.col("played_at"))
-    return items.where(ms <= F.col("after_ms")).select(
+    # Late items are few: copies of a page are removed after the filter.
+    late = items.where(ms <= F.col("after_ms")).dropDuplicates(["page_id", "position"])
+    return late.select(
         "page_id",
         "position",
         "listener_id",
@@ -75,7 +78,7 @@ def overlapping_pages_report(pages: DataFrame) -> DataFrame:
     content = F.struct("track_id", "track_name", "artist_id", "album_name")
     grouped = items.groupBy(*PLAY_KEY).agg(
         F.count_distinct("page_id").alias("pages"),
-        F.count("*").alias("copies"),
+        F.count_distinct("page_id", "position").alias("copies"),
         F.count_distinct(content).alias("_versions"),
     )
     return grouped.where(F.col("pages") >= 2).select(

@@ -39,7 +39,7 @@ def _landed_by(df: DataFrame, run_ts) -> DataFrame:
 
 def quarantine_rejected(pages: DataFrame, quarantine_dir: str | None) -> int:
     """Write rejected pages (unchanged, with a reason) and return how many."""
-    rejected = pg.rejected_pages(pg.distinct_pages(pages))
+    rejected = pg.distinct_pages(pg.rejected_pages(pages))
     if quarantine_dir is not None:
         pg.quarantine(rejected.withColumn("quarantined_at", F.current_timestamp()), quarantine_dir)
     return rejected.count()

@@ -106,7 +106,7 @@ def accepted_batch_items(pages: DataFrame, quarantine_dir: str | None) -> DataFr
     """Items of a micro-batch's distinct accepted pages; rejected pages are
     written to quarantine with their reason."""
     if quarantine_dir:
-        rejected = pg.rejected_pages(pg.distinct_pages(pages))
+        rejected = pg.distinct_pages(pg.rejected_pages(pages))
         pg.quarantine(rejected.withColumn("quarantined_at", F.current_timestamp()), quarantine_dir)
     return pg.accepted_items(pages)
 
