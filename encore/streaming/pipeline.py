@@ -280,9 +280,16 @@ SESSIONS = T.StructType(
         T.StructField("session_end", T.TimestampType()),
         T.StructField("plays", T.LongType()),
         T.StructField("start_date", T.DateType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
+SESSION_BUCKETS = 64
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("listener_id"), F.lit(SESSION_BUCKETS)).cast("int")
+
 
 def session_windows_handler(
     out_root: str, gap_seconds: int = 1800, quarantine_dir: str | None = None
@@ -339,9 +346,14 @@ def session_windows_handler(
         replaced = old.join(widened, "listener_id", "left").where(
             F.col("lo").isNull() | (F.col("session_end") < F.col("lo")) | (F.col("session_start") > F.col("hi"))
         ).select(*SESSIONS.fieldNames())
-        result = replaced.unionByName(rebuilt.withColumn("start_date", F.to_date("session_start")))
+        # Only the listener buckets the batch touches are rewritten; a bucket
+        # holding an affected listener never ends up empty, so a dynamic
+        # overwrite replaces exactly the touched buckets.
+        rebuilt = rebuilt.withColumn("start_date", F.to_date("session_start")).withColumn("bucket", _bucket())
+        touched = widened.select(_bucket().alias("bucket")).distinct()
+        result = replaced.join(touched, "bucket", "left_semi").unionByName(rebuilt)
         staged = _stage(spark, result, f"{out_root}/_batches/sessions/{epoch}")
-        staged.write.mode("overwrite").parquet(sessions_path)
+        _overwrite_dates(staged, sessions_path, "bucket")
 
     return handle
 
@@ -350,7 +362,7 @@ def stream_session_windows(spark: SparkSession, pages_path: str, out_root: str,
     prepare(spark)
     handler = session_windows_handler(out_root, quarantine_dir=f"{out_root}/_quarantine")
     run_to_end(read_stream(spark, pages_path, schemas.PLAY_PAGE, max_files), handler, f"{out_root}/_checkpoints/sessions")
-    return _read_or_empty(spark, f"{out_root}/sessions", SESSIONS).drop("start_date")
+    return _read_or_empty(spark, f"{out_root}/sessions", SESSIONS).drop("start_date", "bucket")
 
 
 # -- continuous ingestion and enrichment ---------------------------------------------
