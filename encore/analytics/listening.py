@@ -102,11 +102,6 @@ FROM a LEFT JOIN best USING (artist_id)
 ORDER BY plays DESC, artist_id LIMIT 100"""
 
 
-def _genre_rows(e: DataFrame) -> DataFrame:
-    """One row per play and distinct normalised genre of its stored genre text."""
-    return e.select("*", F.explode(normalised_genres(F.col("genres"))).alias("genre"))
-
-
 def genre_share_per_listener(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listener, the share of tagged plays by artists of each genre."""
     e = _enriched(spark, source_dir)

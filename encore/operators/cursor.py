@@ -56,8 +56,14 @@ def plays_after_cursor(
     pages: DataFrame, stored_plays: DataFrame, run_ts: dt.datetime | str
 ) -> DataFrame:
     """Plays strictly newer than their listener's cursor, before any cap."""
+    return plays_after_marks(pages, high_water_marks(stored_plays), run_ts)
+
+
+def plays_after_marks(pages: DataFrame, marks: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
+    """As :func:`plays_after_cursor`, with the per-listener high-water marks
+    given (for example from a store's marks index)."""
     plays = landed_plays(pages, run_ts)
-    marks = high_water_marks(stored_plays).select("listener_id", "high_water")
+    marks = marks.select("listener_id", "high_water")
     cursor = cursor_or_lookback(F.col("high_water"), run_ts, LOOKBACK_DAYS)
     return (
         plays.join(marks, "listener_id", "left")

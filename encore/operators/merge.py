@@ -132,3 +132,28 @@ def mark_processed(plays: DataFrame, keys: DataFrame | None = None) -> DataFrame
     joined = plays.join(marked, PLAY_KEY, "left")
     flagged = F.when(F.col("_hit").isNotNull(), flag_processed(F.col("transformed"))).otherwise(F.col("transformed"))
     return joined.withColumn("transformed", flagged).select(*PLAYS_RAW.fieldNames())
+
+
+class KeyViolation(ValueError):
+    """A batch holds NULL or repeated primary keys."""
+
+
+def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keys of ``df`` that are NULL in any part or occur more than once."""
+    key = list(key)
+    null_key = F.lit(False)
+    for k in key:
+        null_key = null_key | F.col(k).isNull()
+    counted = df.groupBy(*key).agg(F.count("*").alias("rows"))
+    return counted.where(null_key | (F.col("rows") > 1))
+
+
+def enforce_primary_key(df: DataFrame, key: Sequence[str], what: str) -> DataFrame:
+    """Fail the whole batch when a key is NULL or repeated; returns ``df``.
+
+    Applied to staged batches before they are written, so a bad batch
+    changes no table."""
+    bad = key_violations(df, key).limit(5).collect()
+    if bad:
+        raise KeyViolation(f"{what}: {len(bad)}+ NULL or repeated keys, e.g. {[tuple(r) for r in bad]}")
+    return df

@@ -221,3 +221,22 @@ def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         out = long if out is None else out.unionByName(long)
     return out
+
+
+def _null_profile_sql() -> str:
+    from encore.schemas import SOURCE_TABLES
+
+    parts = []
+    for name in ("stored_plays", "stored_artists", "stored_features", "stored_enriched"):
+        for f in SOURCE_TABLES[name].fields:
+            blank = (
+                f"count(*) FILTER (WHERE trim({f.name}) = '')" if f.dataType.typeName() == "string" else "CAST(0 AS BIGINT)"
+            )
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+                f"count(*) - count({f.name}) AS null_count, {blank} AS empty_count FROM {name}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_NULL_PROFILE_SQL = _null_profile_sql()

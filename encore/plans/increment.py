@@ -216,3 +216,31 @@ def run_summary(
         "feature_records",
         "rejected_pages",
     )
+
+
+RUN_SUMMARY_SQL = (
+    "WITH "
+    + AFTER_CURSOR_CTE
+    + ","
+    + ARTIST_RECS_BY_RUN
+    + ","
+    + FEATURE_RECS_BY_RUN
+    + """,
+found_artists AS (
+  SELECT DISTINCT artist_id FROM artist_recs WHERE artist_id IN (SELECT artist_id FROM capped)
+),
+found_features AS (
+  SELECT c.listener_id FROM capped c JOIN feature_latest f ON c.track_id = f.id
+),
+rejected AS (
+  SELECT DISTINCT page_id FROM items_parsed
+  WHERE played_at IS NULL AND fetched_at <= TIMESTAMP '2024-04-02 00:00:00'
+)
+SELECT '20240402000000' AS run_stamp,
+       CASE WHEN (SELECT count(*) FROM capped) = 0 THEN 'skipped' ELSE 'loaded' END AS status,
+       (SELECT count(*) FROM capped) AS plays,
+       (SELECT count(DISTINCT listener_id) FROM capped) AS listeners,
+       (SELECT count(*) FROM found_artists) AS artists,
+       (SELECT count(*) FROM found_features) AS feature_records,
+       (SELECT count(*) FROM rejected) AS rejected_pages"""
+)

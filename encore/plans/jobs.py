@@ -112,8 +112,9 @@ def ingest_increment(
         return {"run_stamp": run_stamp(run_ts), "status": "already loaded"}
     pages = _landed_by(pages, run_ts)
     rejected = quarantine_rejected(pages, quarantine_dir)
-    stored = store.read("plays_raw")
-    batch = store.stage("plays_batch", cu.cap_increment(pages, stored, run_ts, limit))
+    new_plays = cu.plays_after_marks(pages, store.high_water_marks(), run_ts)
+    batch = store.stage("plays_batch", cu.cap_per_listener(new_plays, limit))
+    mg.enforce_primary_key(batch, PLAY_KEY, "plays batch")
     counts = batch.agg(F.count("*").alias("n"), F.count_distinct("listener_id").alias("l")).first()
     summary = {
         "run_stamp": run_stamp(run_ts),
@@ -128,7 +129,9 @@ def ingest_increment(
     if counts["n"] == 0:
         return summary
 
-    artists = store.stage("artists_batch", lk.lookup_artists(batch, artist_responses, run_ts))
+    artists = mg.enforce_primary_key(
+        store.stage("artists_batch", lk.lookup_artists(batch, artist_responses, run_ts)), ["artist_id"], "artists batch"
+    )
     features = store.stage("features_batch", lk.lookup_features(batch, feature_responses, run_ts))
     summary["artists"] = artists.count()
     summary["feature_records"] = features.count()

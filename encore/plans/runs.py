@@ -45,7 +45,8 @@ def open_store(spark: SparkSession, source_dir: str, stop_at: str | None = None,
     return store
 
 
-def _landed(spark: SparkSession, source_dir: str):
+def landed_inputs(spark: SparkSession, source_dir: str):
+    """The landed pages, artist responses and feature responses of a source folder."""
     return (
         landed.play_pages(spark, source_dir),
         landed.artist_responses(spark, source_dir),
@@ -66,7 +67,7 @@ def ingest_increment(spark: SparkSession, source_dir: str, run_ts: dt.datetime |
     store = open_store(spark, source_dir)
     work = store.root
     jobs.ingest_increment(
-        store, *_landed(spark, source_dir), run_ts, archive_dir=f"{work}/_archive", quarantine_dir=f"{work}/_quarantine"
+        store, *landed_inputs(spark, source_dir), run_ts, archive_dir=f"{work}/_archive", quarantine_dir=f"{work}/_quarantine"
     )
     return store.read("plays_raw")
 
@@ -74,7 +75,7 @@ def ingest_increment(spark: SparkSession, source_dir: str, run_ts: dt.datetime |
 def backfill_full_load(spark: SparkSession, source_dir: str, run_ts: dt.datetime | str = RUN_TS) -> DataFrame:
     """Bulk load of every accepted landed play; returns the raw play table."""
     store = open_store(spark, source_dir)
-    jobs.backfill_full_load(store, *_landed(spark, source_dir), run_ts, quarantine_dir=f"{store.root}/_quarantine")
+    jobs.backfill_full_load(store, *landed_inputs(spark, source_dir), run_ts, quarantine_dir=f"{store.root}/_quarantine")
     return store.read("plays_raw")
 
 
@@ -90,7 +91,7 @@ def hourly_run(spark: SparkSession, source_dir: str, run_ts: dt.datetime | str =
     store = open_store(spark, source_dir)
     work = store.root
     jobs.hourly_run(
-        store, *_landed(spark, source_dir), run_ts, archive_dir=f"{work}/_archive", quarantine_dir=f"{work}/_quarantine"
+        store, *landed_inputs(spark, source_dir), run_ts, archive_dir=f"{work}/_archive", quarantine_dir=f"{work}/_quarantine"
     )
     return store.read("plays_enriched")
 
@@ -107,13 +108,13 @@ def interrupted_hourly_run(
 ) -> TableStore:
     """Run the hourly job, stop it at ``stop_at``, then rerun it to completion."""
     store = open_store(spark, source_dir, stop_at=stop_at)
-    landed_inputs = _landed(spark, source_dir)
+    inputs = landed_inputs(spark, source_dir)
     try:
-        jobs.hourly_run(store, *landed_inputs, run_ts)
+        jobs.hourly_run(store, *inputs, run_ts)
     except StopRequested:
         pass
     rerun = TableStore(spark, store.root)
-    jobs.hourly_run(rerun, *landed_inputs, run_ts)
+    jobs.hourly_run(rerun, *inputs, run_ts)
     return rerun
 
 
@@ -183,7 +184,7 @@ def export_increment_csv(spark: SparkSession, source_dir: str, run_ts: dt.dateti
     dataset read back with its declared types."""
     store = open_store(spark, source_dir)
     archive_dir = f"{store.root}/_archive"
-    jobs.ingest_increment(store, *_landed(spark, source_dir), run_ts, archive_dir=archive_dir)
+    jobs.ingest_increment(store, *landed_inputs(spark, source_dir), run_ts, archive_dir=archive_dir)
     path = archive.dataset_path(archive_dir, "recent_plays_raw", run_stamp(as_utc(run_ts)))
     return archive.read_csv(spark, path, PLAYS_CSV_SCHEMA)
 

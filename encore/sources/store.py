@@ -9,6 +9,7 @@ Layout under a store root (a shared folder)::
     _staging/<table>/<write id>/            complete copies of each write
     _log/                                   one JSON record per staged / published write
     _tags/                                  markers of tagged writes and completed runs
+    listener_day_marks/play_date=.../...    per listener and day: latest play, count
 
 Parquet has no transactions, and overwriting a path that the same plan reads
 destroys the input.  So every write first materialises its result in a
@@ -38,6 +39,20 @@ from encore.session import prepare
 
 PARTITION = "play_date"
 
+# A derived index kept beside the raw plays: per listener and play date, the
+# latest play and the number of plays.  Cursors read this small table instead
+# of scanning every stored play.
+MARKS = "listener_day_marks"
+MARKS_SCHEMA = T.StructType(
+    [
+        T.StructField("listener_id", T.LongType(), True),
+        T.StructField("high_water", T.TimestampType(), True),
+        T.StructField("plays", T.LongType(), True),
+    ]
+)
+_TABLES = {**STORED, MARKS: (MARKS_SCHEMA, ["listener_id", PARTITION], True)}
+_DATE_SOURCE = {MARKS: "high_water"}
+
 
 class StopRequested(RuntimeError):
     """Raised by a store configured to stop at a given write (fault injection)."""
@@ -75,15 +90,15 @@ class TableStore:
     # -- schema helpers ------------------------------------------------------
     @staticmethod
     def schema(table: str) -> T.StructType:
-        return STORED[table][0]
+        return _TABLES[table][0]
 
     @staticmethod
     def key(table: str) -> list[str]:
-        return STORED[table][1]
+        return _TABLES[table][1]
 
     @staticmethod
     def partitioned(table: str) -> bool:
-        return STORED[table][2]
+        return _TABLES[table][2]
 
     def _disk_schema(self, table: str) -> T.StructType:
         s = self.schema(table)
@@ -95,7 +110,7 @@ class TableStore:
         cols = self.schema(table).fieldNames()
         df = df.select(*cols)
         if self.partitioned(table):
-            df = df.withColumn(PARTITION, utc_date(F.col("played_at")))
+            df = df.withColumn(PARTITION, utc_date(F.col(_DATE_SOURCE.get(table, "played_at"))))
         return df
 
     # -- reads ---------------------------------------------------------------
@@ -109,9 +124,6 @@ class TableStore:
                 df = df.where(F.col(PARTITION).isin(list(dates)))
         return df.select(*self.schema(table).fieldNames())
 
-    def read_with_date(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self._disk_schema(table)).parquet(self.path(table))
-
     # -- creation ------------------------------------------------------------
     def create_tables(self, seed: dict[str, DataFrame] | None = None) -> dict[str, bool]:
         """Create each table where absent (empty, or from ``seed``); existing
@@ -129,8 +141,32 @@ class TableStore:
                 writer = writer.partitionBy(PARTITION)
             writer.parquet(self.path(table))
             created[table] = True
+        if not self.exists(MARKS):
+            self._rebuild_marks()
         return created
 
+    # -- cursor index ----------------------------------------------------------
+    @staticmethod
+    def _marks_of(plays_with_date: DataFrame) -> DataFrame:
+        return plays_with_date.groupBy("listener_id", PARTITION).agg(
+            F.max("played_at").alias("high_water"), F.count("*").alias("plays")
+        )
+
+    def _rebuild_marks(self) -> None:
+        """Build the marks index from the whole raw play table (once, for a
+        store that does not have it yet)."""
+        plays = self.spark.read.schema(self._disk_schema("plays_raw")).parquet(self.path("plays_raw"))
+        self.write(MARKS, self._marks_of(plays).select("listener_id", "high_water", "plays"), whole=True)
+
+    def high_water_marks(self) -> DataFrame:
+        """Per listener: the latest stored play and the stored play count."""
+        if not self.exists(MARKS):
+            self._rebuild_marks()
+        marks = self.spark.read.schema(self._disk_schema(MARKS)).parquet(self.path(MARKS))
+        return marks.groupBy("listener_id").agg(
+            F.max("high_water").alias("high_water"), F.sum("plays").alias("stored_plays")
+        )
+
     # -- staged writes -------------------------------------------------------
     # -- ledger ---------------------------------------------------------------
     # One small JSON file per state change, written through the Hadoop
@@ -157,9 +193,12 @@ class TableStore:
     def _tag_name(table: str, tag: str) -> str:
         return f"{table}@{tag}".replace("/", "_").replace(":", "_")
 
-    def _log(self, table: str, stage: str, state: str, dynamic: bool, tag: str | None) -> None:
+    def _log(
+        self, table: str, stage: str, state: str, dynamic: bool, tag: str | None, companions: list | None = None
+    ) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        rec = {"table": table, "stage": stage, "state": state, "dynamic": dynamic, "tag": tag, "at": now.isoformat()}
+        rec = {"table": table, "stage": stage, "state": state, "dynamic": dynamic, "tag": tag,
+               "companions": companions or [], "at": now.isoformat()}
         name = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}-{state}.json"
         self._write_text(f"{self._log_path()}/{name}", json.dumps(rec))
         if tag is not None and state == "published":
@@ -199,21 +238,36 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def write(self, table: str, rows: DataFrame, whole: bool = False, tag: str | None = None) -> None:
-        """Replace ``table`` with ``rows``: for partitioned tables only the play
-        dates present in ``rows`` (unless ``whole``), else the whole table.
-        ``tag`` labels the write in the log (for example the run it belongs to)."""
+    def _stage_table(self, table: str, rows: DataFrame) -> str:
         stage = f"{self.root}/_staging/{table}/{uuid.uuid4().hex}"
-        out = self._with_partition(table, rows)
-        writer = out.write.mode("errorifexists")
+        writer = self._with_partition(table, rows).write.mode("errorifexists")
         if self.partitioned(table):
             writer = writer.partitionBy(PARTITION)
         writer.parquet(stage)
+        return stage
+
+    def write(self, table: str, rows: DataFrame, whole: bool = False, tag: str | None = None) -> None:
+        """Replace ``table`` with ``rows``: for partitioned tables only the play
+        dates present in ``rows`` (unless ``whole``), else the whole table.
+        ``tag`` labels the write in the log (for example the run it belongs to).
+
+        A write of the raw plays also stages the marks index of the same play
+        dates (computed from the staged rows); both are recorded in one log
+        entry and published together, so recovery never leaves them apart.
+        """
+        stage = self._stage_table(table, rows)
         dynamic = self.partitioned(table) and not whole
-        self._log(table, stage, "staged", dynamic, tag)
+        companions = []
+        if table == "plays_raw":
+            staged = self.spark.read.schema(self._disk_schema(table)).parquet(stage)
+            marks = self._marks_of(staged).select("listener_id", "high_water", "plays")
+            companions.append({"table": MARKS, "stage": self._stage_table(MARKS, marks), "dynamic": dynamic})
+        self._log(table, stage, "staged", dynamic, tag, companions)
         self._maybe_stop(f"staged:{table}")
         self._publish(table, stage, dynamic)
-        self._log(table, stage, "published", dynamic, tag)
+        for c in companions:
+            self._publish(c["table"], c["stage"], c["dynamic"])
+        self._log(table, stage, "published", dynamic, tag, companions)
         self._maybe_stop(f"published:{table}")
 
     def _publish(self, table: str, stage: str, dynamic: bool) -> None:
@@ -234,7 +288,9 @@ class TableStore:
         redone = []
         for rec in open_writes:
             self._publish(rec["table"], rec["stage"], rec["dynamic"])
-            self._log(rec["table"], rec["stage"], "published", rec["dynamic"], rec["tag"])
+            for c in rec.get("companions", []):
+                self._publish(c["table"], c["stage"], c["dynamic"])
+            self._log(rec["table"], rec["stage"], "published", rec["dynamic"], rec["tag"], rec.get("companions"))
             redone.append(rec["table"])
         return redone
 

@@ -15,6 +15,7 @@ ordered by fetched_at, then page (or response) id, then list position.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +99,10 @@ def _overwrite_dates(df: DataFrame, path: str, date_col: str = "play_date") -> N
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Materialise a micro-batch intermediate in a folder of its own (a
+    replayed batch gets a new folder) and read it back."""
+    path = f"{path}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -14,8 +14,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from encore.schemas import SOURCE_TABLES  # noqa: E402
-
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
@@ -46,6 +44,8 @@ def spark():
 def duck_for(scale_dir: str):
     import duckdb
 
+    from encore.schemas import SOURCE_TABLES
+
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in SOURCE_TABLES:

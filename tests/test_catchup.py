@@ -69,7 +69,7 @@ def _replay(d):
 def test_catch_up_matches_plain_replay_and_resumes(spark):
     d = source_dir("sf0.001")
     expected = _replay(d)
-    landed = runs._landed(spark, d)
+    landed = runs.landed_inputs(spark, d)
 
     store = runs.open_store(spark, d, stop_at="published:plays_raw")
     try:

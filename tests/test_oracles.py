@@ -34,6 +34,8 @@ READ_ONLY = [
     (enrichment.plays_missing_features, enrichment.PLAYS_MISSING_FEATURES_SQL),
     (enrichment.pending_backlog, enrichment.PENDING_BACKLOG_SQL),
     (enrichment.reconcile_raw_enriched, enrichment.RECONCILE_RAW_ENRICHED_SQL),
+    (enrichment.column_null_profile, enrichment.COLUMN_NULL_PROFILE_SQL),
+    (increment.run_summary, increment.RUN_SUMMARY_SQL),
     (listening.daily_listening_summary, listening.DAILY_LISTENING_SUMMARY_SQL),
     (listening.top_tracks_per_listener, listening.TOP_TRACKS_PER_LISTENER_SQL),
     (listening.top_artists_global, listening.TOP_ARTISTS_GLOBAL_SQL),

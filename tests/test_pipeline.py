@@ -125,7 +125,7 @@ def test_rejected_page_changes_nothing(spark, landing):
 def test_rerun_after_stop_equals_single_run(spark, stop_at):
     d = source_dir("sf0.001")
     once = runs.open_store(spark, d)
-    jobs.hourly_run(once, *runs._landed(spark, d), runs.RUN_TS)
+    jobs.hourly_run(once, *runs.landed_inputs(spark, d), runs.RUN_TS)
     again = runs.interrupted_hourly_run(spark, d, stop_at)
     for table in ("plays_enriched", "plays_raw", "artists_raw", "features_raw"):
         a = sorted(map(tuple, once.read(table).collect()), key=repr)
