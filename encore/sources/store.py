@@ -167,7 +167,7 @@ class TableStore:
             F.max("high_water").alias("high_water"), F.sum("plays").alias("stored_plays")
         )
 
-    # -- staged writes -------------------------------------------------------
+
     # -- ledger ---------------------------------------------------------------
     # One small JSON file per state change, written through the Hadoop
     # FileSystem API (no Spark job): ``_log/<time>-<id>.json`` for staged and
