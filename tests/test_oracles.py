@@ -7,7 +7,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_for, source_dir
 from encore.analytics import listening
-from encore.plans import enrichment, history, increment, landing, runs, streams
+from encore.plans import enrichment, history, increment, landing, monitoring, runs, streams
 
 READ_ONLY = [
     (landing.flatten_plays, landing.FLATTEN_PLAYS_SQL),
@@ -52,6 +52,8 @@ READ_ONLY = [
     (listening.tempo_histogram, listening.TEMPO_HISTOGRAM_SQL),
     (history.artist_genre_history, history.ARTIST_GENRE_HISTORY_SQL),
     (history.enrich_as_of, history.ENRICH_AS_OF_SQL),
+    (monitoring.ingestion_lag_per_listener, monitoring.INGESTION_LAG_PER_LISTENER_SQL),
+    (monitoring.dimension_churn_daily, monitoring.DIMENSION_CHURN_DAILY_SQL),
 ]
 
 WRITING = [
