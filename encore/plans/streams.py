@@ -104,3 +104,57 @@ def stream_ingest_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
         store,
         f"{store.root}/_stream",
     )
+
+
+def _stream_ingest_enrich_values_sql() -> str:
+    from encore.plans.increment import ARTIST_RECS_BY_RUN, FEATURE_RECS_BY_RUN
+    from encore.plans.sql_fragments import LATEST_PLAYS_CTE, MEASURE_LIST
+
+    m = [x.strip() for x in MEASURE_LIST.split(",")]
+    play_cols = "listener_id, played_at, track_id, track_name, artist_id, artist_name, album_name"
+    return (
+        "WITH "
+        + LATEST_PLAYS_CTE
+        + ","
+        + ARTIST_RECS_BY_RUN
+        + ","
+        + FEATURE_RECS_BY_RUN
+        + f""",
+new_art AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist_id
+                 ORDER BY fetched_at DESC, response_id DESC, position DESC) AS _w2
+                 FROM artist_recs WHERE artist_id IN (SELECT artist_id FROM latest_plays)) WHERE _w2 = 1
+),
+artists AS (
+  SELECT artist_id, genres FROM stored_artists WHERE artist_id NOT IN (SELECT artist_id FROM new_art)
+  UNION ALL SELECT artist_id, {genres_text_sql('genres')} FROM new_art
+),
+new_feat AS (SELECT * FROM feature_latest WHERE id IN (SELECT track_id FROM latest_plays)),
+features AS (
+  SELECT id, {MEASURE_LIST} FROM stored_features WHERE id NOT IN (SELECT id FROM new_feat)
+  UNION ALL SELECT id, {MEASURE_LIST} FROM new_feat
+),
+sp AS (SELECT {play_cols.replace('played_at', "timezone('UTC', played_at) AS played_at")}, transformed FROM stored_plays),
+plays AS (
+  SELECT {play_cols} FROM sp WHERE transformed = FALSE AND NOT EXISTS (
+    SELECT 1 FROM latest_plays l WHERE l.listener_id = sp.listener_id AND l.played_at = sp.played_at)
+  UNION ALL SELECT {play_cols} FROM latest_plays
+),
+rows AS (
+  SELECT p.*, a.genres, {', '.join('f.' + x for x in m)}
+  FROM plays p LEFT JOIN artists a ON p.artist_id = a.artist_id LEFT JOIN features f ON p.track_id = f.id
+),
+se AS (
+  SELECT listener_id, timezone('UTC', played_at) AS played_at, track_id, track_name, artist_id, artist_name,
+         album_name, genres, {MEASURE_LIST} FROM stored_enriched
+)
+SELECT * FROM rows
+UNION ALL
+SELECT * FROM se WHERE NOT EXISTS (
+  SELECT 1 FROM rows r WHERE r.listener_id = se.listener_id AND r.played_at = se.played_at)"""
+    )
+
+
+# The continuous job's result without updated_at, which is the processing
+# time of the micro-batch that first enriched a play.
+STREAM_INGEST_ENRICH_VALUES_SQL = _stream_ingest_enrich_values_sql()

@@ -67,3 +67,13 @@ def test_replayed_micro_batch_changes_nothing(spark):
 def test_schema_is_declared_for_the_stream(spark):
     stream = sp.read_stream(spark, f"{source_dir('sf0.001')}/play_pages.parquet", schemas.PLAY_PAGE)
     assert stream.isStreaming and stream.schema == schemas.PLAY_PAGE
+
+
+def test_ingest_enrich_stream_matches_sql_apart_from_enrichment_time(spark):
+    from conftest import assert_same_rows, duck_for
+    from encore.plans import streams
+
+    for scale in ("sf0.001", "odd"):
+        d = source_dir(scale)
+        got = streams.stream_ingest_enrich(spark, d).drop("updated_at")
+        assert_same_rows(got, duck_for(d), streams.STREAM_INGEST_ENRICH_VALUES_SQL)
