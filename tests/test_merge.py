@@ -1,5 +1,6 @@
 """Upsert semantics on small hand-built tables: NULLs overwrite, kept
-columns survive, first-enriched times stay, flags, and idempotence."""
+columns survive, first-enriched times stay, flags, and idempotence.  The
+rows are made up for the tests."""
 
 from __future__ import annotations
 

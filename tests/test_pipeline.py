@@ -33,7 +33,8 @@ def _measures(seed):
 @pytest.fixture()
 def landing(spark):
     """Landed payloads of the scenario: four plays before run 1, a late play
-    and a new play before run 2, and an artist whose genres change."""
+    and a new play before run 2, and an artist whose genres change.  All
+    ids, names and times are made up for the test."""
     pages = [
         (1, 1, _ts("2024-01-30T23:00:00Z"), 1704067200000, [
             _item("2024-01-30T10:08:00.500Z", "t1"),

@@ -15,6 +15,7 @@ GAP = 1800
 
 
 def _plays(seed=3, listeners=4, n=400):
+    # Plays made up for the test from a seeded random generator.
     rnd = random.Random(seed)
     rows = []
     for listener in range(listeners):
