@@ -77,3 +77,19 @@ def test_ingest_enrich_stream_matches_sql_apart_from_enrichment_time(spark):
         d = source_dir(scale)
         got = streams.stream_ingest_enrich(spark, d).drop("updated_at")
         assert_same_rows(got, duck_for(d), streams.STREAM_INGEST_ENRICH_VALUES_SQL)
+
+
+def test_ingest_enrich_stream_over_two_landings_takes_late_plays(spark):
+    from conftest import assert_same_rows, duck_for
+    from encore.plans import runs, streams
+
+    d = source_dir("sf0.001")
+    root = new_work_dir(spark, "stream-enrich")
+    land_next, _ = _land_in_parts(spark, root, parts=2)
+    store = runs.open_store(spark, d)
+    artists, features = landed.artist_responses(spark, d), landed.feature_responses(spark, d)
+    for _ in range(2):
+        land_next()
+        # A restart per landing: the second run resumes from the checkpoint.
+        out = sp.stream_ingest_enrich(spark, f"{root}/landing", artists, features, store, f"{root}/out", max_files=1)
+    assert_same_rows(out.drop("updated_at"), duck_for(d), streams.STREAM_INGEST_ENRICH_VALUES_SQL)
