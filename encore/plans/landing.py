@@ -1,6 +1,6 @@
 """Jobs over the landed payloads: flattening, validation, collapsing copies and
 delivery reports.  Each takes a session and a source folder and returns a
-DataFrame; nothing is written."""
+DataFrame; only validation writes (the rejected pages, to quarantine)."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from encore.operators import pages as pg
 from encore.operators import plays as pl
 from encore.operators import responses as rs
 from encore.plans.sql_fragments import ITEMS_CTE, LATEST_PLAYS_CTE, MEASURE_LIST, genres_text_sql
-from encore.session import prepare
+from encore.session import new_work_dir, prepare
 from encore.sources import landed
 
 
@@ -30,10 +30,16 @@ FROM items_parsed"""
 )
 
 
-def validate_play_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pages to reject: an item's play time is missing or not a valid instant."""
+def validate_play_pages(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Pages to reject: an item's play time is missing or not a valid instant.
+
+    The rejected pages are also written, unchanged and with their reason, to
+    ``quarantine_dir`` (a fresh folder under the shared work folder by default).
+    """
     prepare(spark)
-    return pg.validate_play_pages(landed.play_pages(spark, source_dir))
+    pages = landed.play_pages(spark, source_dir)
+    pg.quarantine(pg.distinct_pages(pg.rejected_pages(pages)), quarantine_dir or new_work_dir(spark, "quarantine"))
+    return pg.validate_play_pages(pages)
 
 
 VALIDATE_PLAY_PAGES_SQL = (

@@ -68,6 +68,7 @@ WRITING = [
     (runs.upsert_features, runs.UPSERT_FEATURES_SQL),
     (runs.upsert_enriched, runs.UPSERT_ENRICHED_SQL),
     (runs.mark_processed, runs.MARK_PROCESSED_SQL),
+    (runs.rebuild_enriched_table, enrichment.REBUILD_ENRICHED_FULL_SQL),
     (runs.export_increment_csv, runs.EXPORT_INCREMENT_CSV_SQL),
     (streams.stream_dedup_plays, streams.STREAM_DEDUP_PLAYS_SQL),
     (streams.stream_artist_refresh, streams.STREAM_ARTIST_REFRESH_SQL),
