@@ -7,6 +7,12 @@ recorded in the store's ledger when complete.  After a stop, calling
 ``catch_up_runs`` again skips the completed runs and resumes with the first
 missing one; a run that stopped half way is completed by the store's
 recovery and its ingestion is not repeated.
+
+An hour in which no page landed, following a run in which no listener hit
+the cap, is recorded without running the job: every play that run could see
+was already taken in (the cursor only moves forward and the look-back only
+shrinks the window), nothing is left pending after an enrichment, and
+lookups only matter for new plays.  Such hours cost one small count.
 """
 
 from __future__ import annotations
@@ -14,8 +20,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from encore.functions.timeparse import as_utc, run_stamp
+from encore.functions.timeparse import as_utc, run_stamp, ts_lit
 from encore.plans import jobs
 from encore.sources.store import TableStore
 
@@ -43,15 +50,31 @@ def catch_up_runs(
     """Run the hourly job for every hour from ``start`` to ``end``; returns
     each run's status (``done before`` for runs completed by an earlier call)."""
     statuses = []
+    previous: dict | None = None
+    previous_ts: dt.datetime | None = None
     for run_ts in hours(start, end):
         tag = f"hourly:{run_stamp(run_ts)}"
         if store.is_done(tag):
             statuses.append({"run_stamp": run_stamp(run_ts), "status": "done before"})
+            previous = None
             continue
-        summary = jobs.hourly_run(
-            store, pages, artist_responses, feature_responses, run_ts,
-            archive_dir=archive_dir, quarantine_dir=quarantine_dir,
-        )
+        if previous is not None and previous.get("capped") is False and not _landed_between(pages, previous_ts, run_ts):
+            summary = {"run_stamp": run_stamp(run_ts), "status": "nothing new", "capped": False}
+        else:
+            summary = jobs.hourly_run(
+                store, pages, artist_responses, feature_responses, run_ts,
+                archive_dir=archive_dir, quarantine_dir=quarantine_dir,
+            )
+            # A run found already loaded (resumed after a stop) does not say
+            # whether it hit the cap, so the next hour is never skipped.
+            summary.setdefault("capped", None)
         store.mark_done(tag)
         statuses.append(summary)
+        previous, previous_ts = summary, run_ts
     return statuses
+
+
+def _landed_between(pages: DataFrame, after: dt.datetime, until: dt.datetime) -> bool:
+    """Whether any page was fetched in (after, until]."""
+    window = (F.col("fetched_at") > ts_lit(after)) & (F.col("fetched_at") <= ts_lit(until))
+    return not pages.where(window).select("page_id").isEmpty()

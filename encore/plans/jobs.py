@@ -115,12 +115,16 @@ def ingest_increment(
     new_plays = cu.plays_after_marks(pages, store.high_water_marks(), run_ts)
     batch = store.stage("plays_batch", cu.cap_per_listener(new_plays, limit))
     mg.enforce_primary_key(batch, PLAY_KEY, "plays batch")
-    counts = batch.agg(F.count("*").alias("n"), F.count_distinct("listener_id").alias("l")).first()
+    counts = batch.agg(
+        F.count("*").alias("n"), F.count_distinct("listener_id").alias("l"), F.max("rank").alias("r")
+    ).first()
     summary = {
         "run_stamp": run_stamp(run_ts),
         "status": "skipped" if counts["n"] == 0 else "loaded",
         "plays": counts["n"],
         "listeners": counts["l"],
+        # True when some listener had more new plays than the cap allowed.
+        "capped": limit is not None and (counts["r"] or 0) >= limit,
         "artists": 0,
         "feature_records": 0,
         "rejected_pages": rejected,

@@ -13,7 +13,7 @@ from encore.plans import catchup, runs
 from encore.sources.store import StopRequested, TableStore
 
 ISO = re.compile(r"^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)$")
-START, END = "2024-03-10T00:00:00Z", "2024-03-10T03:00:00Z"
+START, END = "2024-03-10T00:00:00Z", "2024-03-10T07:00:00Z"
 
 
 def _instant(text):
@@ -78,7 +78,9 @@ def test_catch_up_matches_plain_replay_and_resumes(spark):
         pass
     resumed = TableStore(spark, store.root)
     statuses = catchup.catch_up_runs(resumed, *landed, START, END)
-    assert len(statuses) == 4
+    assert len(statuses) == 8
+    # Hours with nothing landed after an uncapped run are recorded without running.
+    assert any(s["status"] == "nothing new" for s in statuses)
 
     new = {
         (r["listener_id"], r["played_at"]): r["updated_at"]
