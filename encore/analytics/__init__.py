@@ -1,0 +1 @@
+"""Listening analytics, approximate sketches and model-based jobs."""

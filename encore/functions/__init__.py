@@ -1,0 +1 @@
+"""Column functions: play-time parsing, epoch milliseconds, run stamps, genre text."""

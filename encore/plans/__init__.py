@@ -1,0 +1 @@
+"""Jobs over a source folder: landing, increment, enrichment, history, writes, streams."""

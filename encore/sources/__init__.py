@@ -1,0 +1 @@
+"""Readers of landed payloads, the staged table store and the CSV archive."""

@@ -1,0 +1 @@
+"""Structured Streaming pipelines with state kept in tables."""
