@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from encore.functions.timeparse import cursor_or_lookback
 from encore.operators import cursor as cu
 from encore.operators import history as hi
+from encore.operators import pages as pg
 from encore.operators.responses import project_features
 from encore.operators.sequences import with_previous
 from encore.plans.history import _HISTORY_CTE
 from encore.plans.increment import RUN_TS
 from encore.plans.landing import FEATURE_RECORDS_CTE
-from encore.plans.sql_fragments import LATEST_PLAYS_CTE, MEASURE_LIST
+from encore.plans.sql_fragments import ITEMS_CTE, LATEST_PLAYS_CTE, MEASURE_LIST
 from encore.schemas import MEASURES
 from encore.session import prepare
 from encore.sources import landed
@@ -116,3 +117,44 @@ SELECT COALESCE(a.day, t.day) AS day, COALESCE(artists_changed, 0) AS artists_ch
        COALESCE(tracks_reanalysed, 0) AS tracks_reanalysed
 FROM a FULL OUTER JOIN t ON a.day = t.day"""
 )
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC landing day and kind of problem (missing or invalid play time):
+    how many distinct pages are rejected for it, how many items carry it,
+    and how many listeners those pages belong to."""
+    prepare(spark)
+    checked = pg.with_page_checks(landed.play_pages(spark, source_dir))
+    rejected = pg.distinct_pages(checked.where((F.col("null_items") + F.col("invalid_items")) > 0))
+    kinds = F.explode(
+        F.array(
+            F.struct(F.lit("missing played_at").alias("problem"), F.col("null_items").alias("n")),
+            F.struct(F.lit("invalid played_at").alias("problem"), F.col("invalid_items").alias("n")),
+        )
+    )
+    per_kind = rejected.select(F.to_date("fetched_at").alias("landing_day"), "page_id", "listener_id", kinds.alias("k"))
+    per_kind = per_kind.where(F.col("k.n") > 0)
+    return per_kind.groupBy("landing_day", F.col("k.problem").alias("problem")).agg(
+        F.count("*").alias("pages"),
+        F.sum(F.col("k.n")).cast("bigint").alias("items"),
+        F.count_distinct("listener_id").alias("listeners"),
+    )
+
+
+QUARANTINE_SUMMARY_SQL = (
+    "WITH "
+    + ITEMS_CTE
+    + """,
+bad AS (
+  SELECT page_id, any_value(listener_id) AS listener_id, CAST(any_value(fetched_at) AS DATE) AS landing_day,
+         count(*) FILTER (WHERE played_at_text IS NULL) AS missing,
+         count(*) FILTER (WHERE played_at_text IS NOT NULL AND played_at IS NULL) AS invalid
+  FROM items_parsed GROUP BY page_id HAVING count(*) FILTER (WHERE played_at IS NULL) > 0
+)
+SELECT landing_day, 'missing played_at' AS problem, count(*) AS pages, CAST(sum(missing) AS BIGINT) AS items,
+       count(DISTINCT listener_id) AS listeners
+FROM bad WHERE missing > 0 GROUP BY landing_day
+UNION ALL
+SELECT landing_day, 'invalid played_at', count(*), CAST(sum(invalid) AS BIGINT), count(DISTINCT listener_id)
+FROM bad WHERE invalid > 0 GROUP BY landing_day"""
+)

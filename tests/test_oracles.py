@@ -54,6 +54,7 @@ READ_ONLY = [
     (history.enrich_as_of, history.ENRICH_AS_OF_SQL),
     (monitoring.ingestion_lag_per_listener, monitoring.INGESTION_LAG_PER_LISTENER_SQL),
     (monitoring.dimension_churn_daily, monitoring.DIMENSION_CHURN_DAILY_SQL),
+    (monitoring.quarantine_summary, monitoring.QUARANTINE_SUMMARY_SQL),
 ]
 
 WRITING = [
