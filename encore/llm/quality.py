@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tables import documents, let
+from encore.llm.tables import documents, let, saved
 
 BLANK = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -107,7 +107,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
 
 def cascade_order(docs: DataFrame, rules: Mapping[str, Callable[[Column], Column]] = RULES, rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of the rules by rejections per second on a sample of ``rows`` rows, highest first."""
-    sample = docs.select("text").limit(rows)
+    sample = saved(docs.select("text").limit(rows), "quality-sample")
     text = F.coalesce(F.col("text"), F.lit(""))
     worth = {}
     for name, rule in {"": lambda _: F.lit(False), **rules}.items():
