@@ -41,15 +41,15 @@ class ItemIndex:
     weight: np.ndarray
     weighty: np.ndarray  # whether a posting is one of those an item can't do without
     least: np.ndarray  # score that a passage with the item reaches at least
+    size: np.ndarray  # words in a run: five, or all of a shorter item
     shingles: list[np.ndarray]
     passage: int  # words in a passage; passages overlap by half
     names: np.ndarray
 
 
-def shingles(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of five words in order; of all words where there are fewer."""
-    size = min(SHINGLE, len(hashes))
-    starts = np.arange(len(hashes) - size + 1 if size else 0)
+def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words in order."""
+    starts = np.arange(max(0, len(hashes) - size + 1))
     return stretch_hashes(hashes, starts, starts + size)
 
 
@@ -69,7 +69,8 @@ def build_index(names: np.ndarray, texts: pa.Array) -> ItemIndex | None:
     terms, first, holders = np.unique(term, return_index=True, return_counts=True)
     rarity = np.log(1 + (len(names) - holders + 0.5) / (holders + 0.5))
     weight = np.repeat(rarity, holders) * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / length.mean()))
-    own = [shingles(part) for part in np.split(hashes, np.cumsum(length)[:-1])]
+    size = np.minimum(length, SHINGLE)
+    own = [shingles(part, n) for part, n in zip(np.split(hashes, np.cumsum(length)[:-1]), size.tolist(), strict=True)]
     least, weighty = np.zeros(len(names)), np.zeros(len(item), bool)
     by_item = np.argsort(item, kind="stable")
     for k, mine in enumerate(np.split(by_item, np.cumsum(np.bincount(item))[:-1])):
@@ -79,7 +80,7 @@ def build_index(names: np.ndarray, texts: pa.Array) -> ItemIndex | None:
         least[k] = weight[mine[absent:]].sum() * (1 - 1e-9)
         rest = np.cumsum(weight[mine][::-1])[::-1]  # what this and lighter words can give
         weighty[mine[rest >= least[k]]] = True
-    return ItemIndex(terms, np.append(first, len(item)), item, weight, weighty, least, own, 2 * int(length.max()), names)
+    return ItemIndex(terms, np.append(first, len(item)), item, weight, weighty, least, size, own, 2 * int(length.max()), names)
 
 
 def search(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float, float, float]]:
@@ -121,7 +122,7 @@ def search(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float, flo
             continue
         d = int(np.searchsorted(before, p, "right")) - 1
         first = words.first[d] + max(0, p - before[d] - 1) * half
-        there = shingles(hashes[first : min(words.first[d + 1], words.first[d] + (p - before[d] + 1) * half)])
+        there = shingles(hashes[first : min(words.first[d + 1], words.first[d] + (p - before[d] + 1) * half)], int(index.size[i]))
         held = np.isin(index.shingles[i], there)
         middle = (len(held) + 1) // 2
         if held.mean() >= SIMILARITY:
@@ -147,7 +148,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item (item_id, text) that it holds, with the shares found.
 
     A document holds an item if one passage has 80 % of the item's five-word runs,
-    whatever their case.  Items without words match nothing; null texts
+    whatever their case.  An item of fewer than five
+    words must occur whole, one without words matches nothing; null texts
     count as empty.  The benchmark is indexed in blocks of bounded size, and each
     block is searched for in all documents.
     """

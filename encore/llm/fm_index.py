@@ -48,7 +48,7 @@ class WaveletTree:
 
 
 class PassageIndex:
-    """Finds passages of up to ``depth`` words in a text of integer symbols.
+    """Finds passages of up to ``depth`` words in a text of integer symbols, the last of which no search contains.
 
     Suffixes are sorted by their first ``depth`` symbols, which is all that searches
     of that length need.

@@ -23,8 +23,8 @@ from encore.llm.words import slices
 
 LENGTH = 4096
 OPEN_WINDOWS = 64
-#: A closing window with more room than this is filled up with the start of the next document.
-MOST_PADDING = 64
+#: A closing window with more room than this part of its length is filled up with the start of the next document.
+MOST_PADDING = 1 / 64
 #: Partitions whose leftovers are merged in one task: at most so many times OPEN_WINDOWS sequences.
 MERGED_PARTITIONS = 64
 
@@ -88,7 +88,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGTH) ->
             rows = []
             for k, name in enumerate(batch.column("doc_id").to_pylist()):
                 a, size = int(at[k]), int(at[k + 1] - at[k])
-                for start, n, window, offset in pack_sizes(size, windows, MOST_PADDING):
+                for start, n, window, offset in pack_sizes(size, windows, int(MOST_PADDING * length)):
                     rows.append((name, start, n, zlib.crc32(ids[a + start : a + start + n]), size, window, offset))
             yield _batch(rows, partition << 32, [partition] * len(rows), [False] * len(rows))
         left = [window for _, window in windows.room]
