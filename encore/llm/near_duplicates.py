@@ -184,6 +184,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         links = components(links).select(F.col("id").alias("a"), F.col("component").alias("b"))
         found = links.where("a != b").select(F.col("a").alias("id"), F.col("b").alias("found"))
         grouped = members.join(found, "id", "left").select("key", "id", F.coalesce("found", "id").alias("component"))
+        if turn == 0:
+            # Few buckets still hold several groups; only their documents' sets are needed from here on.
+            several = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            members = saved(members.join(several, "key", "left_semi"), "open-bucket-members")
+            sets = saved(sets.join(members.select("id").distinct(), "id", "left_semi"), "open-word-run-sets")
+            grouped = members.join(found, "id", "left").select("key", "id", F.coalesce("found", "id").alias("component"))
         turn += 1
 
     labelled = sketched.join(classes.select(*whole, "class"), whole, "left").withColumn("class", F.coalesce("class", "id"))
