@@ -24,7 +24,7 @@ from encore.llm.words import LOWER, slices, split_words
 
 #: Labelled texts used to fit a model, and the most characters taken of each.
 TRAINING_ROWS = 8000
-TRAINING_CHARS = 20_000
+TRAINING_CHARS = 10_000
 WINDOW = 16
 ORDINARY_BYTES = 32 << 10
 #: Words are grouped by so many first letters, so that inflected forms count together.
@@ -49,7 +49,7 @@ def _telling_words(toxic: list[list[str]], ordinary: list[list[str]]) -> list[st
         found = defaultdict(set)
         for words in texts:
             for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
-                found[word[:STEM]].add((before, after))
+                found[word[:STEM]].add(hash((before, after)))
         return found
 
     bad, good = places(toxic), places(ordinary)
@@ -121,8 +121,11 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """
     import zstandard
 
+    labelled = labelled.where("toxic IS NOT NULL")
+    # A first choice by hash leaves little more than is wanted, however many rows there are.
+    share = int(1.2 * rows / max(1, labelled.count()) * 1_000_000) + 1
     sample = (
-        labelled.where("toxic IS NOT NULL").select(F.substring(F.coalesce("text", F.lit("")), 1, TRAINING_CHARS).alias("text"), "toxic")
+        labelled.where(F.pmod(F.xxhash64("text", "toxic"), F.lit(1_000_000)) < share).select(F.substring(F.coalesce("text", F.lit("")), 1, TRAINING_CHARS).alias("text"), "toxic")
         .orderBy(F.xxhash64("text"), "toxic").limit(rows).toPandas()
     )
     texts, toxic = sample["text"].tolist(), sample["toxic"].to_numpy(np.int64)
