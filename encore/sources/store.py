@@ -175,12 +175,15 @@ class TableStore:
     # completed runs, which are checked by existence.
 
     def _write_text(self, path: str, text: str) -> None:
-        fs, p = self._fs(path)
-        out = fs.create(p, False)
+        """Write a small file that is there whole or not at all."""
+        folder, _, name = path.rpartition("/")
+        fs, part = self._fs(f"{folder}/.{name}.{uuid.uuid4().hex[:8]}")
+        out = fs.create(part, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        fs.rename(part, self._fs(path)[1])
 
     def _read_text(self, fs, p) -> str:
         stream = fs.open(p)
@@ -200,19 +203,21 @@ class TableStore:
         rec = {"table": table, "stage": stage, "state": state, "dynamic": dynamic, "tag": tag,
                "companions": companions or [], "at": now.isoformat()}
         name = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}-{state}.json"
-        self._write_text(f"{self._log_path()}/{name}", json.dumps(rec))
+        # The tag comes first: a stop in between only repeats a publish, never a whole increment.
         if tag is not None and state == "published":
             marker = f"{self.root}/_tags/{self._tag_name(table, tag)}"
             fs, p = self._fs(marker)
             if not fs.exists(p):
                 self._write_text(marker, json.dumps(rec))
+        self._write_text(f"{self._log_path()}/{name}", json.dumps(rec))
 
     def _log_records(self) -> list[dict]:
         fs, p = self._fs(self._log_path())
         if not fs.exists(p):
             return []
         # The log holds a few small records per run.
-        return [json.loads(self._read_text(fs, st.getPath())) for st in fs.listStatus(p) if st.isFile()]
+        return [json.loads(self._read_text(fs, st.getPath())) for st in fs.listStatus(p)
+                if st.isFile() and not st.getPath().getName().startswith(".")]
 
     def is_published(self, table: str, tag: str) -> bool:
         """Whether a write of ``table`` labelled ``tag`` has been published."""
