@@ -7,6 +7,8 @@ returns the final result read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.plans.landing import ARTIST_RECORDS_CTE
@@ -93,8 +95,8 @@ FROM s GROUP BY listener_id, sn"""
 )
 
 
-def stream_ingest_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Continuous ingestion and enrichment of the page stream; the wide table."""
+def stream_ingest_enrich(spark: SparkSession, source_dir: str, now: str = "2024-04-02T00:00:00+00:00") -> DataFrame:
+    """Continuous ingestion and enrichment of the page stream; the wide table.  New rows are stamped ``now``."""
     store = open_store(spark, source_dir)
     return sp.stream_ingest_enrich(
         spark,
@@ -103,6 +105,7 @@ def stream_ingest_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
         landed.feature_responses(spark, source_dir),
         store,
         f"{store.root}/_stream",
+        now=dt.datetime.fromisoformat(now),
     )
 
 

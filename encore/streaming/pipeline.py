@@ -376,15 +376,17 @@ def ingest_enrich_handler(
     feature_responses: DataFrame,
     out_root: str,
     quarantine_dir: str | None = None,
+    now: dt.datetime | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """Per micro-batch: upsert the batch's plays (no cursor, no cap, so late
     plays are taken in), refresh the artists and tracks they refer to from
-    the latest landed records, enrich everything pending and flag it."""
+    the latest landed records, enrich everything pending and flag it.
+    Rows written are stamped ``now``, or else the time of the micro-batch."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         store.recover()
-        now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+        stamp = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         items = accepted_batch_items(batch, quarantine_dir)
         plays = latest_by(items, PLAY_KEY, DELIVERY_ORDER, PLAY_COLUMNS).select(*PLAY_KEY, *PLAY_COLUMNS)
         plays = _stage(spark, plays, f"{out_root}/_batches/plays/{epoch}")
@@ -393,16 +395,16 @@ def ingest_enrich_handler(
             ids = plays.where(F.col("artist_id").isNotNull()).select("artist_id").distinct()
             recs = flatten_artists(artist_responses).join(ids, "artist_id", "left_semi")
             artists = latest_by(recs, ["artist_id"], RECORD_ORDER, ["artist_name", "genres"])
-            store.write("artists_raw", mg.upsert_artists(store.read("artists_raw"), artists, now))
+            store.write("artists_raw", mg.upsert_artists(store.read("artists_raw"), artists, stamp))
             tracks = plays.where(F.col("track_id").isNotNull()).select(F.col("track_id").alias("id")).distinct()
             feats = latest_features_for(tracks, feature_responses, None).select("id", *MEASURES)
-            store.write("features_raw", mg.upsert_features(store.read("features_raw"), feats, now))
-            store.write("plays_raw", mg.upsert_plays(store.read("plays_raw", dates), plays, now))
+            store.write("features_raw", mg.upsert_features(store.read("features_raw"), feats, stamp))
+            store.write("plays_raw", mg.upsert_plays(store.read("plays_raw", dates), plays, stamp))
         rows = store.stage("stream_enrich", en.enrich_join(
             store.read("plays_raw"), store.read("artists_raw"), store.read("features_raw")))
         pending_dates = store.affected_dates(rows)
         if pending_dates:
-            store.write("plays_enriched", mg.upsert_enriched(store.read("plays_enriched", pending_dates), rows, now))
+            store.write("plays_enriched", mg.upsert_enriched(store.read("plays_enriched", pending_dates), rows, stamp))
             store.write("plays_raw", mg.mark_processed(store.read("plays_raw", pending_dates), keys=rows))
 
     return handle
@@ -416,9 +418,10 @@ def stream_ingest_enrich(
     store: TableStore,
     out_root: str,
     max_files: int | None = None,
+    now: dt.datetime | None = None,
 ) -> DataFrame:
     prepare(spark)
-    handler = ingest_enrich_handler(store, artist_responses, feature_responses, out_root, f"{out_root}/_quarantine")
+    handler = ingest_enrich_handler(store, artist_responses, feature_responses, out_root, f"{out_root}/_quarantine", now)
     stream = read_stream(spark, pages_path, schemas.PLAY_PAGE, max_files)
     run_to_end(stream, handler, f"{out_root}/_checkpoints/ingest_enrich")
     return store.read("plays_enriched")
