@@ -49,7 +49,12 @@ def genres_from_text(text: Column) -> Column:
     return F.when(text.isNotNull(), F.transform(tokens, element))
 
 
+def strip(text: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def normalised_genres(text: Column) -> Column:
     """Distinct genres of stored text: trimmed, lower-cased, NULL and empty dropped."""
-    cleaned = F.transform(genres_from_text(text), lambda g: F.lower(F.trim(g)))
+    cleaned = F.transform(genres_from_text(text), lambda g: F.lower(strip(g)))
     return F.array_distinct(F.filter(cleaned, lambda g: g.isNotNull() & (g != "")))

@@ -62,14 +62,14 @@ def plays_after_cursor(
 def plays_after_marks(pages: DataFrame, marks: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
     """As :func:`plays_after_cursor`, with the per-listener high-water marks
     given (for example from a store's marks index)."""
-    plays = landed_plays(pages, run_ts)
+    items = accepted_items(pages.where(F.col("fetched_at") <= ts_lit(run_ts)))
     marks = marks.select("listener_id", "high_water")
     cursor = cursor_or_lookback(F.col("high_water"), run_ts, LOOKBACK_DAYS)
-    return (
-        plays.join(marks, "listener_id", "left")
-        .where(F.col("played_at") > cursor)
-        .select(*PLAY_KEY, *PLAY_COLUMNS)
-    )
+    # The cursor looks at the key only, so old items can go before copies are
+    # collapsed.  What is left is dealt out by play, which also spreads the
+    # plays of a busy listener.
+    new = items.join(marks, "listener_id", "left").where(F.col("played_at") > cursor).drop("high_water")
+    return collapse_plays(new.repartition(*PLAY_KEY)).select(*PLAY_KEY, *PLAY_COLUMNS)
 
 
 def cap_per_listener(plays: DataFrame, limit: int | None = RUN_LIMIT) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.timeparse import is_valid_instant, parse_instant
+from encore.session import path_exists
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -78,7 +79,15 @@ def validate_play_pages(pages: DataFrame) -> DataFrame:
 
 
 def quarantine(rejected: DataFrame, path: str) -> None:
-    """Keep rejected pages, unchanged and with their reason, for inspection."""
+    """Keep rejected pages, unchanged and with their reason, for inspection.
+
+    A page that is there already is not added again, so runs that see all landed
+    pages, and replayed micro-batches, leave one row per page.
+    """
+    spark = rejected.sparkSession
+    if path_exists(spark, path):
+        known = spark.read.schema("page_id long").parquet(path)
+        rejected = rejected.join(known, "page_id", "left_anti")
     rejected.write.mode("append").parquet(path)
 
 

@@ -203,7 +203,7 @@ def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         aggs = [F.count("*").alias("_rows")]
         for f in df.schema.fields:
             aggs.append(F.count(F.when(F.col(f.name).isNull(), 1)).alias(f"n_{f.name}"))
-            blank = F.count(F.when(F.trim(F.col(f.name)) == "", 1)) if f.dataType.typeName() == "string" else F.lit(0)
+            blank = F.count(F.when(~F.col(f.name).rlike(r"\S"), 1)) if f.dataType.typeName() == "string" else F.lit(0)
             aggs.append(blank.cast("bigint").alias(f"e_{f.name}"))
         wide = df.agg(*aggs)
         entries = F.array(

@@ -45,18 +45,26 @@ def quarantine_rejected(pages: DataFrame, quarantine_dir: str | None) -> int:
     return rejected.count()
 
 
+#: Ranges of listener ids over which plays are counted for the archive's index.
+INDEX_RANGES = 1000
+
+
 def play_index(batch: DataFrame) -> DataFrame:
     """0-based position of each play when ordered by listener, then play time.
 
-    Computed without a global sort: a listener's offset is the number of
-    plays of all smaller listener ids (a running sum over the small
-    per-listener count table), plus the play's rank within its listener.
+    Listener ids are cut into ranges.  A play's position is the number of plays in
+    lower ranges, of lower listeners in its range, and of earlier ones of its listener.
     """
+    low, high = batch.agg(F.min("listener_id"), F.max("listener_id")).first()
+    width = ((high or 0) - (low or 0)) // INDEX_RANGES + 1
     per_listener = batch.groupBy("listener_id").agg(F.count("*").alias("_n"))
-    offsets = per_listener.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("listener_id").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("listener_id", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    per_listener = per_listener.withColumn("_range", F.expr(f"(listener_id - {low or 0}) div {width}"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = per_listener.groupBy("_range").agg(F.sum("_n").alias("_n")).select("_range", F.sum("_n").over(before).alias("_lower"))
+    inside = Window.partitionBy("_range").orderBy("listener_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_listener.withColumn("_inside", F.sum("_n").over(inside)).join(ranges, "_range").select(
+        "listener_id", (F.coalesce("_lower", F.lit(0)) + F.coalesce("_inside", F.lit(0))).alias("_offset")
+    )
     within = F.row_number().over(Window.partitionBy("listener_id").orderBy("played_at")) - 1
     return batch.join(offsets, "listener_id").withColumn("index", (F.col("_offset") + within).cast("bigint")).drop(
         "_offset"
@@ -183,11 +191,15 @@ def hourly_run(
     archive_dir: str | None = None,
     quarantine_dir: str | None = None,
 ) -> dict:
-    """Ingestion, then enrichment of everything pending (also after a skip)."""
-    summary = ingest_increment(
-        store, pages, artist_responses, feature_responses, run_ts, limit, archive_dir, quarantine_dir
-    )
-    summary.update(enrich_pending(store, run_ts))
+    """Ingestion, then enrichment of everything pending (also after a skip).
+
+    One run at a time: a second one on the same store raises ``StoreInUse``.
+    """
+    with store.one_run():
+        summary = ingest_increment(
+            store, pages, artist_responses, feature_responses, run_ts, limit, archive_dir, quarantine_dir
+        )
+        summary.update(enrich_pending(store, run_ts))
     return summary
 
 

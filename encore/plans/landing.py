@@ -38,7 +38,8 @@ def validate_play_pages(spark: SparkSession, source_dir: str, quarantine_dir: st
     """
     prepare(spark)
     pages = landed.play_pages(spark, source_dir)
-    pg.quarantine(pg.distinct_pages(pg.rejected_pages(pages)), quarantine_dir or new_work_dir(spark, "quarantine"))
+    whole = landed.play_pages(spark, source_dir, whole=True)
+    pg.quarantine(pg.distinct_pages(pg.rejected_pages(whole)), quarantine_dir or new_work_dir(spark, "quarantine"))
     return pg.validate_play_pages(pages)
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.timeparse import as_utc, run_stamp
+from encore.operators.cursor import cap_increment
+from encore.operators.lookup import lookup_artists, lookup_features
 from encore.plans import jobs
 from encore.plans.increment import AFTER_CURSOR_CTE, ARTIST_RECS_BY_RUN, FEATURE_RECS_BY_RUN
 from encore.plans.landing import ARTIST_RECORDS_CTE, FEATURE_RECORDS_CTE
@@ -48,7 +49,7 @@ def open_store(spark: SparkSession, source_dir: str, stop_at: str | None = None,
 def landed_inputs(spark: SparkSession, source_dir: str):
     """The landed pages, artist responses and feature responses of a source folder."""
     return (
-        landed.play_pages(spark, source_dir),
+        landed.play_pages(spark, source_dir, whole=True),
         landed.artist_responses(spark, source_dir),
         landed.feature_responses(spark, source_dir),
     )
@@ -129,7 +130,7 @@ def upsert_plays(
 ) -> DataFrame:
     """Upsert the plays of the pages landed on one UTC day; returns the play table."""
     store = open_store(spark, source_dir)
-    pages = landed.play_pages(spark, source_dir).where(F.to_date("fetched_at") == F.lit(day).cast("date"))
+    pages = landed.play_pages(spark, source_dir, whole=True).where(F.to_date("fetched_at") == F.lit(day).cast("date"))
     jobs.upsert_play_batch(store, pages, run_ts, quarantine_dir=f"{store.root}/_quarantine")
     return store.read("plays_raw")
 
@@ -182,12 +183,12 @@ PLAYS_CSV_SCHEMA = T.StructType(
 def export_increment_csv(spark: SparkSession, source_dir: str, run_ts: dt.datetime | str = RUN_TS) -> DataFrame:
     """Archive one capped run's three batches as CSV; returns the plays
     dataset read back with its declared types."""
-    store = open_store(spark, source_dir)
-    archive_dir = f"{store.root}/_archive"
-    jobs.ingest_increment(store, *landed_inputs(spark, source_dir), run_ts, archive_dir=archive_dir)
-    path = archive.dataset_path(archive_dir, "recent_plays_raw", run_stamp(as_utc(run_ts)))
-    return archive.read_csv(spark, path, PLAYS_CSV_SCHEMA)
-
+    store = TableStore(spark, new_work_dir(spark, "archive"))
+    pages, artists, features = landed_inputs(spark, source_dir)
+    batch = store.stage("plays_batch", cap_increment(pages, landed.stored_plays(spark, source_dir), run_ts))
+    found = lookup_artists(batch, artists, run_ts), lookup_features(batch, features, run_ts)
+    paths = jobs.archive_batches(batch, *found, f"{store.root}/_archive", run_ts)
+    return archive.read_csv(spark, paths["plays"], PLAYS_CSV_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

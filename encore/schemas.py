@@ -70,6 +70,18 @@ PLAY_PAGE = T.StructType(
     )
 )
 
+# The same page with every landed field, for jobs that keep rejected pages whole.
+WHOLE_ITEM = T.StructType(
+    _fields(
+        [
+            ("played_at", T.StringType()),
+            ("track", T.StructType(TRACK.fields + _fields([("duration_ms", T.IntegerType()), ("popularity", T.IntegerType())]))),
+            ("context", T.StructType(_fields([("type", T.StringType()), ("uri", T.StringType())]))),
+        ]
+    )
+)
+WHOLE_PLAY_PAGE = T.StructType(PLAY_PAGE.fields[:-1] + _fields([("items", T.ArrayType(WHOLE_ITEM, True))]))
+
 ARTIST_RECORD = T.StructType(
     _fields(
         [

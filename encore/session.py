@@ -8,7 +8,10 @@ job never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +68,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/encore/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that file system takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
@@ -82,26 +96,18 @@ def ship_library(spark: SparkSession) -> None:
     it is written once per application to the shared folder and added to the
     job's Python path.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pylib")
-    local_target = target[len("file:") :] if target.startswith("file:") else target
-    if "://" in local_target:
-        # A remote shared folder: the package must be installed on the executors.
-        _SHIPPED.add(app)
-        return
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "encore.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
+    package, packed = Path(__file__).resolve().parent, io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for file in sorted(package.rglob("*.py")):
+            archive.write(file, file.relative_to(package.parent))
+    fs, target = hadoop_path(spark, new_work_dir(spark, "pylib") + "/encore.zip")
+    out = fs.create(target, False)
+    try:
+        out.write(bytearray(packed.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(fs.makeQualified(target).toString())
     _SHIPPED.add(app)

@@ -21,7 +21,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.SOURCE_TABLES[name]).parquet(table_path(source_dir, name))
 
 
-def play_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+def play_pages(spark: SparkSession, source_dir: str, whole: bool = False) -> DataFrame:
+    """Landed pages; ``whole`` reads every field, for jobs that quarantine rejected pages."""
+    if whole:
+        return spark.read.schema(schemas.WHOLE_PLAY_PAGE).parquet(table_path(source_dir, "play_pages"))
     return read_table(spark, source_dir, "play_pages")
 
 

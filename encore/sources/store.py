@@ -9,6 +9,7 @@ Layout under a store root (a shared folder)::
     _staging/<table>/<write id>/            complete copies of each write
     _log/                                   one JSON record per staged / published write
     _tags/                                  markers of tagged writes and completed runs
+    _locks/                                 one file per active run
     listener_day_marks/play_date=.../...    per listener and day: latest play, count
 
 Parquet has no transactions, and overwriting a path that the same plan reads
@@ -26,8 +27,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +38,7 @@ from pyspark.sql import types as T
 
 from encore.functions.timeparse import utc_date
 from encore.schemas import STORED
-from encore.session import prepare
+from encore.session import hadoop_path, prepare
 
 PARTITION = "play_date"
 
@@ -58,6 +61,10 @@ class StopRequested(RuntimeError):
     """Raised by a store configured to stop at a given write (fault injection)."""
 
 
+class StoreInUse(RuntimeError):
+    """Another run is active on the store."""
+
+
 class TableStore:
     """Reads and writes the four stored tables under ``root``.
 
@@ -79,9 +86,7 @@ class TableStore:
         return f"{self.root}/_log"
 
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+        return hadoop_path(self.spark, path)
 
     def exists(self, table: str) -> bool:
         fs, p = self._fs(self.path(table))
@@ -231,6 +236,26 @@ class TableStore:
     def is_done(self, tag: str) -> bool:
         return self.is_published("_runs", tag)
 
+    @contextmanager
+    def one_run(self, expires_hours: float = 6) -> Iterator[None]:
+        """Hold the store for one run; raises :class:`StoreInUse` while another holds it.
+
+        A run that was killed leaves its file behind, which stops counting after
+        ``expires_hours``.  Each run writes its own file before it looks for
+        others, so of two that start at once at most one goes on.
+        """
+        own = f"{uuid.uuid4().hex}"
+        self._write_text(f"{self.root}/_locks/{own}", "")
+        fs, path = self._fs(f"{self.root}/_locks/{own}")
+        try:
+            oldest = (time.time() - expires_hours * 3600) * 1000
+            files = [f for f in fs.listStatus(path.getParent()) if not f.getPath().getName().startswith(".")]
+            if others := [f for f in files if f.getPath().getName() != own and f.getModificationTime() > oldest]:
+                raise StoreInUse(f"{self.root} is held by {others[0].getPath().getName()}")
+            yield
+        finally:
+            fs.delete(path, False)
+
     def _maybe_stop(self, point: str) -> None:
         if self.stop_at == point:
             raise StopRequested(point)

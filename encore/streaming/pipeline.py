@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,23 +33,17 @@ from encore.operators.lookup import latest_features_for
 from encore.operators.responses import RECORD_ORDER, flatten_artists
 from encore.operators.sequences import sessionize
 from encore.schemas import MEASURES, PLAY_COLUMNS, PLAY_KEY
-from encore.session import prepare
+from encore.session import hadoop_path, path_exists, prepare
 from encore.sources.store import TableStore
 
 DELIVERY_ORDER = ["fetched_at", "page_id", "position"]
 
 
 # -- sources -------------------------------------------------------------------
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def stream_path(spark: SparkSession, path: str) -> str:
     """A file-stream path for ``path``: a landing folder as is, or a single
     landed file expressed as a one-file glob (file streams need a pattern)."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return path
     return f"{path[:-1]}[{path[-1]}]"
@@ -78,13 +72,8 @@ def run_to_end(
 
 
 # -- table helpers ---------------------------------------------------------------
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -94,8 +83,8 @@ def _dates_of(df: DataFrame, col: str = "played_at") -> list[dt.date]:
     return sorted(r[0] for r in df.select(utc_date(F.col(col))).distinct().collect() if r[0] is not None)
 
 
-def _overwrite_dates(df: DataFrame, path: str, date_col: str = "play_date") -> None:
-    df.write.mode("overwrite").partitionBy(date_col).option("partitionOverwriteMode", "dynamic").parquet(path)
+def _overwrite_dates(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").partitionBy("play_date").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -106,6 +95,44 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Parts into which the hash of its key cuts a stream's state; a micro-batch rewrites those it touches.
+STATE_PARTS = 64
+
+
+def _part(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(STATE_PARTS)).cast("int")
+
+
+def _parts_of(df: DataFrame, key: str) -> set[int]:
+    return {row[0] for row in df.select(_part(key)).distinct().collect()}
+
+
+def _save_state(rows: DataFrame, path: str, epoch: int, key: str) -> None:
+    """Write what micro-batch ``epoch`` made of the parts it touches, as a version of its own."""
+    version = f"{path}/{epoch:012d}-{uuid.uuid4().hex[:8]}"
+    rows.withColumn("part", _part(key)).write.partitionBy("part").parquet(version)
+
+
+def _state(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None, parts: set[int] | None = None) -> DataFrame:
+    """The state that micro-batches older than ``before`` left: the newest complete version of each part.
+
+    Versions never change.  So the state stays readable wherever a stream stops, and a
+    replayed micro-batch starts from the same state as the first time.
+    """
+    fs, root = hadoop_path(spark, path)
+    wanted = set(range(STATE_PARTS)) if parts is None else parts
+    newest: dict[int, str] = {}
+    for version in sorted((f.getPath().getName() for f in fs.listStatus(root)), reverse=True) if fs.exists(root) else []:
+        if len(newest) == len(wanted):
+            break
+        if (before is None or int(version.split("-")[0]) < before) and path_exists(spark, f"{path}/{version}/_SUCCESS"):
+            for folder in fs.listStatus(hadoop_path(spark, f"{path}/{version}")[1]):
+                name = folder.getPath().getName()
+                if name.startswith("part=") and int(name[5:]) in wanted:
+                    newest.setdefault(int(name[5:]), f"{path}/{version}/{name}")
+    return spark.read.schema(schema).parquet(*newest.values()) if newest else spark.createDataFrame([], schema)
+
+
 def accepted_batch_items(pages: DataFrame, quarantine_dir: str | None) -> DataFrame:
     """Items of a micro-batch's distinct accepted pages; rejected pages are
     written to quarantine with their reason."""
@@ -154,7 +181,7 @@ def dedup_plays_handler(out_root: str, quarantine_dir: str | None = None) -> Cal
 def stream_dedup_plays(spark: SparkSession, pages_path: str, out_root: str, max_files: int | None = None) -> DataFrame:
     prepare(spark)
     handler = dedup_plays_handler(out_root, f"{out_root}/_quarantine")
-    run_to_end(read_stream(spark, pages_path, schemas.PLAY_PAGE, max_files), handler, f"{out_root}/_checkpoints/dedup")
+    run_to_end(read_stream(spark, pages_path, schemas.WHOLE_PLAY_PAGE, max_files), handler, f"{out_root}/_checkpoints/dedup")
     return _read_or_empty(spark, f"{out_root}/first_plays", FIRST_PLAYS).drop("play_date")
 
 
@@ -183,22 +210,16 @@ def artist_refresh_handler(store: TableStore, out_root: str) -> Callable[[DataFr
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         recs = flatten_artists(batch).where(F.col("artist_id").isNotNull())
-        incoming = latest_by(recs, ["artist_id"], RECORD_ORDER, ["artist_name", "genres"])
-        known = _read_or_empty(spark, path, ARTIST_WINNERS)
-        touched = known.join(incoming.select("artist_id"), "artist_id", "left_semi")
-        merged = latest_by(
-            touched.unionByName(incoming.select(*ARTIST_WINNERS.fieldNames())),
-            ["artist_id"],
-            RECORD_ORDER,
-            ["artist_name", "genres"],
-        )
-        merged = _stage(spark, merged.select(*ARTIST_WINNERS.fieldNames()), f"{out_root}/_batches/artists/{epoch}")
-        untouched = known.join(merged.select("artist_id"), "artist_id", "left_anti")
-        winners = _stage(spark, untouched.unionByName(merged), f"{out_root}/_batches/artist_winners/{epoch}")
-        winners.write.mode("overwrite").parquet(path)
+        columns = ARTIST_WINNERS.fieldNames()
+        incoming = latest_by(recs, ["artist_id"], RECORD_ORDER, ["artist_name", "genres"]).select(*columns)
+        incoming = _stage(spark, incoming, f"{out_root}/_batches/artists/{epoch}")
+        parts = _parts_of(incoming, "artist_id")
+        known = _state(spark, path, ARTIST_WINNERS, epoch, parts)
+        merged = latest_by(known.unionByName(incoming), ["artist_id"], RECORD_ORDER, ["artist_name", "genres"])
+        _save_state(merged.select(*columns), path, epoch, "artist_id")
+        winners = _state(spark, path, ARTIST_WINNERS, epoch + 1, parts).join(incoming.select("artist_id"), "artist_id", "left_semi")
         store.recover()
-        table = mg.upsert_artists(store.read("artists_raw"), merged, None)
-        store.write("artists_raw", table)
+        store.write("artists_raw", mg.upsert_artists(store.read("artists_raw"), winners.select(*columns), None))
 
     return handle
 
@@ -272,7 +293,7 @@ def hourly_counts_handler(out_root: str, quarantine_dir: str | None = None) -> C
 def stream_hourly_play_counts(spark: SparkSession, pages_path: str, out_root: str, max_files: int | None = None) -> DataFrame:
     prepare(spark)
     handler = hourly_counts_handler(out_root, f"{out_root}/_quarantine")
-    run_to_end(read_stream(spark, pages_path, schemas.PLAY_PAGE, max_files), handler, f"{out_root}/_checkpoints/hourly")
+    run_to_end(read_stream(spark, pages_path, schemas.WHOLE_PLAY_PAGE, max_files), handler, f"{out_root}/_checkpoints/hourly")
     return _read_or_empty(spark, f"{out_root}/hourly_counts", HOURLY).drop("play_date")
 
 
@@ -283,18 +304,9 @@ SESSIONS = T.StructType(
         T.StructField("session_start", T.TimestampType()),
         T.StructField("session_end", T.TimestampType()),
         T.StructField("plays", T.LongType()),
-        T.StructField("start_date", T.DateType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
-SESSION_BUCKETS = 64
-
-
-def _bucket():
-    return F.pmod(F.xxhash64("listener_id"), F.lit(SESSION_BUCKETS)).cast("int")
-
-
 def session_windows_handler(
     out_root: str, gap_seconds: int = 1800, quarantine_dir: str | None = None
 ) -> Callable[[DataFrame, int], None]:
@@ -319,7 +331,7 @@ def session_windows_handler(
         spans = batch_keys.groupBy("listener_id").agg(
             (F.min("played_at") - gap).alias("lo"), (F.max("played_at") + gap).alias("hi")
         )
-        old = _read_or_empty(spark, sessions_path, SESSIONS)
+        old = _state(spark, sessions_path, SESSIONS, epoch, _parts_of(batch_keys, "listener_id"))
         overlapping = old.join(spans, "listener_id").where(
             (F.col("session_end") >= F.col("lo")) & (F.col("session_start") <= F.col("hi"))
         )
@@ -338,7 +350,8 @@ def session_windows_handler(
             )
         )
         widened = _stage(spark, widened, f"{out_root}/_batches/session_spans/{epoch}")
-        keys = _read_or_empty(spark, keys_path, PLAY_KEYS)
+        days = widened.agg(F.to_date(F.min("lo")), F.to_date(F.max("hi"))).first()
+        keys = _read_or_empty(spark, keys_path, PLAY_KEYS).where(F.col("play_date").between(*days))
         in_span = keys.join(widened, "listener_id").where(F.col("played_at").between(F.col("lo"), F.col("hi")))
         rebuilt = (
             sessionize(in_span.select(*PLAY_KEY), gap_seconds)
@@ -347,17 +360,10 @@ def session_windows_handler(
                  F.count("*").alias("plays"))
             .drop("session_no")
         )
-        replaced = old.join(widened, "listener_id", "left").where(
+        kept = old.join(widened, "listener_id", "left").where(
             F.col("lo").isNull() | (F.col("session_end") < F.col("lo")) | (F.col("session_start") > F.col("hi"))
         ).select(*SESSIONS.fieldNames())
-        # Only the listener buckets the batch touches are rewritten; a bucket
-        # holding an affected listener never ends up empty, so a dynamic
-        # overwrite replaces exactly the touched buckets.
-        rebuilt = rebuilt.withColumn("start_date", F.to_date("session_start")).withColumn("bucket", _bucket())
-        touched = widened.select(_bucket().alias("bucket")).distinct()
-        result = replaced.join(touched, "bucket", "left_semi").unionByName(rebuilt)
-        staged = _stage(spark, result, f"{out_root}/_batches/sessions/{epoch}")
-        _overwrite_dates(staged, sessions_path, "bucket")
+        _save_state(kept.unionByName(rebuilt), sessions_path, epoch, "listener_id")
 
     return handle
 
@@ -365,8 +371,8 @@ def session_windows_handler(
 def stream_session_windows(spark: SparkSession, pages_path: str, out_root: str, max_files: int | None = None) -> DataFrame:
     prepare(spark)
     handler = session_windows_handler(out_root, quarantine_dir=f"{out_root}/_quarantine")
-    run_to_end(read_stream(spark, pages_path, schemas.PLAY_PAGE, max_files), handler, f"{out_root}/_checkpoints/sessions")
-    return _read_or_empty(spark, f"{out_root}/sessions", SESSIONS).drop("start_date", "bucket")
+    run_to_end(read_stream(spark, pages_path, schemas.WHOLE_PLAY_PAGE, max_files), handler, f"{out_root}/_checkpoints/sessions")
+    return _state(spark, f"{out_root}/sessions", SESSIONS)
 
 
 # -- continuous ingestion and enrichment ---------------------------------------------
@@ -422,6 +428,6 @@ def stream_ingest_enrich(
 ) -> DataFrame:
     prepare(spark)
     handler = ingest_enrich_handler(store, artist_responses, feature_responses, out_root, f"{out_root}/_quarantine", now)
-    stream = read_stream(spark, pages_path, schemas.PLAY_PAGE, max_files)
+    stream = read_stream(spark, pages_path, schemas.WHOLE_PLAY_PAGE, max_files)
     run_to_end(stream, handler, f"{out_root}/_checkpoints/ingest_enrich")
     return store.read("plays_enriched")
