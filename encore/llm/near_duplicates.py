@@ -8,7 +8,8 @@ reach the threshold is confirmed on the full sets.
 
 In a band's bucket each document meets one representative instead of all others.
 Where a bucket still holds several groups after that, other representatives are
-drawn, until a round links nothing more.
+drawn, as long as a round links many.  What then remains apart in a bucket is
+compared pair by pair, a block of documents against another at a time.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BAND_ROWS = 6
 BANDS = REGISTERS // BAND_ROWS
 #: Estimates this far below the threshold still go to the full check: six standard errors.
 MARGIN = 0.15
+#: Members of all sets in a block of documents, where each document counts for some more.
+BLOCK, PER_DOCUMENT = 1 << 18, 2048
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +156,82 @@ def _meetings(members: DataFrame, order: Column) -> DataFrame:
     return members.join(first, "key").where("component != other").select(F.col("id").alias("a"), "b").distinct()
 
 
+def _found(links: DataFrame) -> DataFrame:
+    """Per document linked to a smaller one: id and found, the smallest of its group."""
+    return components(links).where("id != component").select("id", F.col("component").alias("found"))
+
+
+def _grouped(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of buckets with their group: the one found (id, found), or their own id."""
+    return members.join(found, "id", "left").select("key", "id", F.coalesce("found", "id").alias("component"))
+
+
+def _tagged(sets: DataFrame) -> DataFrame:
+    """Per row: id, n (size of its set) and tags, the last two bytes of each member."""
+
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tags = [np.frombuffer(v, "<u8").astype("<u2") for v in batch.column("members").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(map(len, tags), pa.int64()), _binary(tags)], ["id", "n", "tags"])
+
+    return sets.select("id", "members").mapInArrow(tag, "id long, n long, tags binary")
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one cell at a time; in the input they stand together, but may span batches."""
+    parts, current = [], None
+    for batch in batches:
+        cell = batch.column("cell").to_numpy()
+        cuts = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if start < end:
+                if parts and cell[start] != current:
+                    yield pa.Table.from_batches(parts)
+                    parts = []
+                parts.append(batch.slice(start, end - start))
+                current = cell[start]
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
+def _apart(grouped: DataFrame, tagged: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of a bucket's members in different groups that can reach the threshold.
+
+    The largest group of a bucket only meets the others.  Members are dealt to blocks,
+    and each two blocks that have to meet make a cell.  Equal members have equal tags,
+    so common tags are never fewer than common members.
+    """
+    members = grouped.join(tagged.select("id", "n"), "id").withColumn("weight", F.col("n") + PER_DOCUMENT)
+    sizes = members.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
+    buckets = sizes.groupBy("key").agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("total")).where("total > main.weight")
+    buckets = buckets.select(
+        "key", F.col("main.component").alias("main"),
+        F.ceil((F.col("total") - F.col("main.weight")) / BLOCK).alias("others"), F.ceil(F.col("main.weight") / BLOCK).alias("mains"),
+    )
+    dealt = members.join(buckets, "key").selectExpr(
+        "key", "id", "component", "others", "IF(component = main, others + pmod(xxhash64(id), mains), pmod(xxhash64(id), others)) AS own",
+        "explode(sequence(0L, IF(component = main, 0L, mains) + others - 1)) AS met",
+    )
+    cells = dealt.selectExpr("xxhash64(key, least(own, met), greatest(own, met)) AS cell", "id", "component", "own <= met AS left", "own >= met AS right")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            ids, component, left, right = (cell.column(c).to_numpy() for c in ("id", "component", "left", "right"))
+            tags = [np.frombuffer(v, "<u2") for v in cell.column("tags").to_pylist()]
+            n = np.fromiter(map(len, tags), np.int64, len(tags))
+            used, column = np.unique(np.concatenate(tags), return_inverse=True)
+            counts = np.zeros((len(ids), len(used)), np.float32)
+            np.add.at(counts, (np.repeat(np.arange(len(ids)), n), column), np.float32(1))
+            common = counts[left] @ (counts[right] > 0).astype(np.float32).T
+            near = (100 + percent) * common.astype(np.float64) >= percent * (n[left][:, None] + n[right])
+            x, y = np.nonzero(near & (component[left][:, None] != component[right]))
+            a, b = ids[left][x], ids[right][y]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    rows = cells.join(tagged.select("id", "tags"), "id").repartition("cell").sortWithinPartitions("cell")
+    return rows.mapInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest doc_id of its group) and kept.
 
@@ -174,28 +253,31 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     members = saved(keys.join(shared, "key", "left_semi"), "bucket-members")
     sets = saved(_sets(texts.join(members.select("id").distinct(), "id", "left_semi"), shingle), "word-run-sets")
 
-    grouped, links, turn = members.withColumn("component", F.col("id")), None, 0
-    while True:
-        order = F.col("id") if turn == 0 else F.xxhash64("id", "key", F.lit(turn))
-        new = saved(_confirmed(_meetings(grouped, order), sets, percent), "links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        links = components(links).select(F.col("id").alias("a"), F.col("component").alias("b"))
-        found = links.where("a != b").select(F.col("a").alias("id"), F.col("b").alias("found"))
-        grouped = members.join(found, "id", "left").select("key", "id", F.coalesce("found", "id").alias("component"))
-        if turn == 0:
-            # Few buckets still hold several groups; only their documents' sets are needed from here on.
-            several = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            members = saved(members.join(several, "key", "left_semi"), "open-bucket-members")
-            sets = saved(sets.join(members.select("id").distinct(), "id", "left_semi"), "open-word-run-sets")
-            grouped = members.join(found, "id", "left").select("key", "id", F.coalesce("found", "id").alias("component"))
-        turn += 1
+    # The first of each bucket meets all others.
+    links = saved(_confirmed(_meetings(members.withColumn("component", F.col("id")), F.col("id")), sets, percent), "links")
+    found = _found(links)
+    # Few buckets hold several groups besides their first; only their documents' sets are needed from here on.
+    first = members.groupBy("key").agg(F.min("id").alias("first"))
+    rest = members.join(first, "key").where("id != first").select("key", "id")
+    several = _grouped(rest, found).groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = saved(rest.join(several, "key", "left_semi"), "open-bucket-members")
+    sets = saved(sets.join(members.select("id").distinct(), "id", "left_semi"), "open-word-run-sets")
+    size, turn = sets.count(), 1
+    linked = size
+    while linked > size / 10:
+        new = saved(_confirmed(_meetings(_grouped(members, found), F.xxhash64("id", "key", F.lit(turn))), sets, percent), "links")
+        linked, turn = new.count(), turn + 1
+        if linked:
+            links = links.unionByName(new)
+            found = _found(links)
+    if size:
+        last = saved(_confirmed(_apart(_grouped(members, found), saved(_tagged(sets), "word-run-tags"), percent), sets, percent), "last-links")
+        if not last.isEmpty():
+            found = _found(links.unionByName(last))
 
     labelled = sketched.join(classes.select(*whole, "class"), whole, "left").withColumn("class", F.coalesce("class", "id"))
-    if links is not None:
-        labelled = labelled.join(found.select(F.col("id").alias("class"), "found"), "class", "left")
-        labelled = labelled.withColumn("class", F.coalesce("found", "class"))
+    labelled = labelled.join(found.select(F.col("id").alias("class"), "found"), "class", "left")
+    labelled = labelled.withColumn("class", F.coalesce("found", "class"))
     return labelled.select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("class").alias("component_id"), (F.col("id") == F.col("class")).alias("kept")
     )

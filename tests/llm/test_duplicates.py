@@ -47,6 +47,17 @@ def test_near_duplicate_groups_equal_an_exact_join(spark, size):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups(rows, size, 80)
 
 
+def test_few_near_copies_in_a_large_family_of_pages_are_found(spark):
+    rng = random.Random(6)
+    # Made-up pages: one template and half of all optional words each; the last three are near copies of the three before.
+    fixed, optional = [f"fixed{i}" for i in range(440)], [f"optional{i}" for i in range(480)]
+    pages = [rng.sample(optional, 240) for _ in range(300)]
+    pages += [page[70:] + rng.sample(sorted(set(optional) - set(page)), 70) for page in pages[-3:]]
+    rows = [(i, " ".join(fixed + page)) for i, page in enumerate(pages)]
+    found = near_duplicate_groups(frame(spark, rows), shingle=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{i: i for i in range(300)}, 300: 297, 301: 298, 302: 299}
+
+
 def test_dropping_near_duplicates_keeps_columns_and_rows_without_id(spark):
     rows = [(1, "a b c d e f g", 5), (2, "a b c d e f g", 6), (None, "a b c d e f g", 7), (3, None, 8)]
     left = drop_near_duplicates(frame(spark, rows, "doc_id long, text string, n long"))
