@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.tables import documents, saved
 
-#: Shorter lines stay: their repetition says nothing.
+#: Shorter lines only go where they repeat exactly: one edit can make another word of them.
 LEAST_CHARS = 20
 #: Lines under one segment that are still compared pair by pair.
 PAIRED = 32
@@ -30,9 +30,9 @@ def _row_keys(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line of at least LEAST_CHARS characters: its place (_id, _digest, pos), text and hash."""
+    """One row per line that has a word: its place (_id, _digest, pos), text and hash."""
     rows = _row_keys(docs.select("doc_id", "text")).select("_id", "_digest", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    return rows.where(F.char_length("line") >= LEAST_CHARS).withColumn("h", F.xxhash64("line"))
+    return rows.where(F.col("line").rlike(NOT_BLANK)).withColumn("h", F.xxhash64("line"))
 
 
 def _segments(line: Column) -> Column:
@@ -73,13 +73,13 @@ def _neighbours(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Places (_id, _digest, pos) of lines that an earlier line equals up to one edit.
+    """Places (_id, _digest, pos) of lines that an earlier line equals, up to one edit if both have LEAST_CHARS characters.
 
     Earlier means a smaller doc_id, or the same document and further up.
     """
     lines = _lines(docs)
     first = saved(lines.groupBy("h").agg(F.min(F.struct("_id", "_digest", "pos")).alias("first")), "first-lines")
-    keyed = lines.select("h", "line", F.inline(_segments(F.col("line"))))
+    keyed = lines.where(F.char_length("line") >= LEAST_CHARS).select("h", "line", F.inline(_segments(F.col("line"))))
     crowd = keyed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"), F.max("own").alias("any"))
     crowd = saved(crowd.where("low < high AND any").select("key"), "shared-segments")
     met = saved(keyed.join(crowd, "key", "left_semi").groupBy("key", "h").agg(F.max("own").alias("own"), F.first("line").alias("line")), "meeting-lines")

@@ -97,13 +97,19 @@ def test_repeated_lines_equal_comparing_all_lines(spark, monkeypatch, paired):
     seen, expected = [], set()
     for i, text in rows:
         for pos, line in enumerate((text or "").split("\n")):
-            if len(line) >= lines.LEAST_CHARS:
-                if any(one_edit(line, other) for other in seen):
+            if words(line):
+                long = len(line) >= lines.LEAST_CHARS
+                if any(line == other or long and len(other) >= lines.LEAST_CHARS and one_edit(line, other) for other in seen):
                     expected.add((i, pos))
                 seen.append(line)
     assert {(r._id, r.pos) for r in lines.repeated_lines(frame(spark, rows)).collect()} == expected
 
 
+def test_short_lines_go_where_they_repeat_exactly(spark):
+    rows = [(1, "Menu\n\nfirst"), (2, "Menu\n\nMenus\n \n \nsecond")]
+    assert {(r._id, r.pos) for r in lines.repeated_lines(frame(spark, rows)).collect()} == {(2, 0)}
+
+
 def test_dropping_lines_updates_length_and_drops_emptied_texts(spark):
     line, own = "a line of some length", "another line of some length"
     rows = [(1, line, 0, "x"), (2, line + "\n" + own, 0, "x"), (3, line, 0, "x"), (4, None, 0, "x"), (5, "", 0, "x")]
