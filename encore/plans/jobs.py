@@ -5,9 +5,8 @@ Order of writes in an ingestion run: artist and feature dimensions first,
 plays last.  The cursor is derived from the plays table, so if a run stops
 after the dimensions are written, the rerun takes in the same plays again and
 the dimension upserts repeat idempotently; no play is ever stranded behind
-the cursor without its lookups.  The batch of new plays is staged (written
-and read back) before any table is touched, which fixes the cursor-derived
-batch for the rest of the run.
+the cursor without its lookups.  The batch of new plays is written and read
+back before any table is touched, which fixes it for the rest of the run.
 """
 
 from __future__ import annotations
@@ -37,12 +36,12 @@ def _landed_by(df: DataFrame, run_ts) -> DataFrame:
     return df.where(F.col("fetched_at") <= ts_lit(run_ts))
 
 
-def quarantine_rejected(pages: DataFrame, quarantine_dir: str | None) -> int:
+def quarantine_rejected(store: TableStore, pages: DataFrame, quarantine_dir: str | None) -> int:
     """Write rejected pages (unchanged, with a reason) and return how many."""
-    rejected = pg.distinct_pages(pg.rejected_pages(pages))
-    if quarantine_dir is not None:
+    rejected, counts = store.counted("rejected_pages", pg.distinct_pages(pg.rejected_pages(pages)), pages=F.count(F.lit(1)))
+    if quarantine_dir is not None and counts["pages"]:
         pg.quarantine(rejected.withColumn("quarantined_at", F.current_timestamp()), quarantine_dir)
-    return rejected.count()
+    return counts["pages"]
 
 
 #: Ranges of listener ids over which plays are counted for the archive's index.
@@ -114,71 +113,70 @@ def ingest_increment(
     A run is taken in once: if the plays of this run stamp were already
     written (a rerun after a stop), ingestion reports so and writes nothing.
     """
-    store.recover()
-    tag = f"ingest:{run_stamp(run_ts)}"
-    if store.is_published("plays_raw", tag):
+    label = f"ingest-{run_stamp(run_ts)}"
+    if store.has_version("plays_raw", label):
         return {"run_stamp": run_stamp(run_ts), "status": "already loaded"}
     pages = _landed_by(pages, run_ts)
-    rejected = quarantine_rejected(pages, quarantine_dir)
+    rejected = quarantine_rejected(store, pages, quarantine_dir)
     new_plays = cu.plays_after_marks(pages, store.high_water_marks(), run_ts)
-    batch = store.stage("plays_batch", cu.cap_per_listener(new_plays, limit))
-    mg.enforce_primary_key(batch, PLAY_KEY, "plays batch")
-    counts = batch.agg(
-        F.count("*").alias("n"), F.count_distinct("listener_id").alias("l"), F.max("rank").alias("r")
-    ).first()
+    batch, counts = store.counted(
+        "plays_batch", cu.cap_per_listener(new_plays, limit),
+        plays=F.count(F.lit(1)), listeners=F.count_if(F.col("rank") == 1), longest=F.max("rank"),
+    )
     summary = {
         "run_stamp": run_stamp(run_ts),
-        "status": "skipped" if counts["n"] == 0 else "loaded",
-        "plays": counts["n"],
-        "listeners": counts["l"],
-        # True when some listener had more new plays than the cap allowed.
-        "capped": limit is not None and (counts["r"] or 0) >= limit,
+        "status": "loaded" if counts["plays"] else "skipped",
+        "plays": counts["plays"],
+        "listeners": counts["listeners"],
+        # True when some listener had at least as many new plays as the cap allows.
+        "capped": limit is not None and counts["longest"] >= limit,
         "artists": 0,
         "feature_records": 0,
         "rejected_pages": rejected,
     }
-    log.info("run %s fetched %d plays", summary["run_stamp"], counts["n"])
-    if counts["n"] == 0:
+    log.info("run %s fetched %d plays", summary["run_stamp"], counts["plays"])
+    if not counts["plays"]:
         return summary
 
-    artists = mg.enforce_primary_key(
-        store.stage("artists_batch", lk.lookup_artists(batch, artist_responses, run_ts)), ["artist_id"], "artists batch"
+    mg.enforce_primary_key(batch, PLAY_KEY, "plays batch")
+    artists, found = store.counted("artists_batch", lk.lookup_artists(batch, artist_responses, run_ts), artists=F.count(F.lit(1)))
+    mg.enforce_primary_key(artists, ["artist_id"], "artists batch")
+    features, records = store.counted(
+        "features_batch", lk.lookup_features(batch, feature_responses, run_ts), feature_records=F.count(F.lit(1))
     )
-    features = store.stage("features_batch", lk.lookup_features(batch, feature_responses, run_ts))
-    summary["artists"] = artists.count()
-    summary["feature_records"] = features.count()
+    summary |= found | records
     if archive_dir:
         archive_batches(batch, artists, features, archive_dir, run_ts)
 
     # Dimensions first, plays last.
-    store.write("artists_raw", mg.upsert_artists(store.read("artists_raw"), artists, run_ts))
     one_per_track = features.select("id", *MEASURES).dropDuplicates(["id"])
-    store.write("features_raw", mg.upsert_features(store.read("features_raw"), one_per_track, run_ts))
-    dates = store.affected_dates(batch)
-    store.write("plays_raw", mg.upsert_plays(store.read("plays_raw", dates), batch, run_ts), tag=tag)
+    load(store, batch, artists, one_per_track, run_ts, label)
     return summary
 
 
+def load(store: TableStore, plays: DataFrame, artists: DataFrame, features: DataFrame, run_ts: dt.datetime | str, label: str) -> None:
+    """Upsert a batch into the three raw tables, the plays last, since cursors come from them."""
+    store.merge("artists_raw", artists, lambda stored: mg.upsert_artists(stored, artists, run_ts), label)
+    store.merge("features_raw", features, lambda stored: mg.upsert_features(stored, features, run_ts), label)
+    store.merge("plays_raw", plays, lambda stored: mg.upsert_plays(stored, plays, run_ts), label)
+
+
 def enrich_pending(store: TableStore, now: dt.datetime | str) -> dict:
     """Enrich every pending play into the wide table, then flag exactly those plays.
 
     The wide table is written before the flags, so a stop in between only
-    repeats an idempotent upsert.  Only play dates holding pending plays are
-    rewritten.
+    repeats an idempotent upsert.  Only play dates with pending plays are read
+    and rewritten; the store's marks tell which these are.
     """
-    store.recover()
-    plays = store.read("plays_raw")
-    rows = store.stage(
-        "enrich_batch", en.enrich_join(plays, store.read("artists_raw"), store.read("features_raw"))
-    )
-    dates = store.affected_dates(rows)
+    dates = store.pending_dates()
     if not dates:
         return {"enriched": 0}
-    target = store.read("plays_enriched", dates)
-    store.write("plays_enriched", mg.upsert_enriched(target, rows, now))
-    flagged = mg.mark_processed(store.read("plays_raw", dates), keys=rows)
-    store.write("plays_raw", flagged)
-    return {"enriched": rows.count()}
+    label = f"enrich-{run_stamp(now)}"
+    waiting = en.enrich_join(store.read("plays_raw", dates), store.read("artists_raw"), store.read("features_raw"))
+    rows, counts = store.counted("enrich_batch", waiting, enriched=F.count(F.lit(1)))
+    store.write("plays_enriched", mg.upsert_enriched(store.read("plays_enriched", dates), rows, now), label=label)
+    store.write("plays_raw", mg.mark_processed(store.read("plays_raw", dates), keys=rows), label=label)
+    return counts
 
 
 def hourly_run(
@@ -193,14 +191,10 @@ def hourly_run(
 ) -> dict:
     """Ingestion, then enrichment of everything pending (also after a skip).
 
-    One run at a time: a second one on the same store raises ``StoreInUse``.
+    The scheduler starts one run at a time on a store.
     """
-    with store.one_run():
-        summary = ingest_increment(
-            store, pages, artist_responses, feature_responses, run_ts, limit, archive_dir, quarantine_dir
-        )
-        summary.update(enrich_pending(store, run_ts))
-    return summary
+    summary = ingest_increment(store, pages, artist_responses, feature_responses, run_ts, limit, archive_dir, quarantine_dir)
+    return summary | enrich_pending(store, run_ts)
 
 
 def backfill_full_load(
@@ -213,71 +207,54 @@ def backfill_full_load(
 ) -> dict:
     """Bulk load of every accepted landed play: no cursor, no cap, late plays
     included; artist and feature tables refreshed for everything loaded."""
-    store.recover()
     pages = _landed_by(pages, run_ts)
-    rejected = quarantine_rejected(pages, quarantine_dir)
-    plays = store.stage(
-        "backfill_plays", collapse_plays(pg.accepted_items(pages)).select(*PLAY_KEY, *PLAY_COLUMNS)
-    )
-    artists = lk.lookup_artists(plays, artist_responses, run_ts)
-    store.write("artists_raw", mg.upsert_artists(store.read("artists_raw"), artists, run_ts))
+    rejected = quarantine_rejected(store, pages, quarantine_dir)
+    landed = collapse_plays(pg.accepted_items(pages)).select(*PLAY_KEY, *PLAY_COLUMNS)
+    plays, counts = store.counted("backfill_plays", landed, plays=F.count(F.lit(1)))
+    artists = store.once("backfill_artists", lk.lookup_artists(plays, artist_responses, run_ts))
     ids = plays.where(F.col("track_id").isNotNull()).select(F.col("track_id").alias("id")).distinct()
-    features = lk.latest_features_for(ids, feature_responses, run_ts)
-    store.write("features_raw", mg.upsert_features(store.read("features_raw"), features, run_ts))
-    dates = store.affected_dates(plays)
-    store.write("plays_raw", mg.upsert_plays(store.read("plays_raw", dates), plays, run_ts))
-    return {"plays": plays.count(), "rejected_pages": rejected}
+    features = store.once("backfill_features", lk.latest_features_for(ids, feature_responses, run_ts))
+    load(store, plays, artists, features, run_ts, f"backfill-{run_stamp(run_ts)}")
+    return counts | {"rejected_pages": rejected}
 
 
 def upsert_play_batch(store: TableStore, pages: DataFrame, run_ts, quarantine_dir: str | None = None) -> int:
     """Upsert the plays of a set of landed pages (copies collapsed within the
-    batch); pages with a bad play time are quarantined, not loaded."""
-    store.recover()
-    quarantine_rejected(pages, quarantine_dir)
-    plays = store.stage("play_batch", collapse_plays(pg.accepted_items(pages)).select(*PLAY_KEY, *PLAY_COLUMNS))
-    dates = store.affected_dates(plays)
-    if dates:
-        store.write("plays_raw", mg.upsert_plays(store.read("plays_raw", dates), plays, run_ts))
-    return len(dates)
+    batch); pages with a bad play time are quarantined, not loaded.  Returns
+    the number of play dates written."""
+    quarantine_rejected(store, pages, quarantine_dir)
+    plays = store.once("play_batch", collapse_plays(pg.accepted_items(pages)).select(*PLAY_KEY, *PLAY_COLUMNS))
+    return len(store.merge("plays_raw", plays, lambda stored: mg.upsert_plays(stored, plays, run_ts)))
 
 
 def upsert_artist_records(store: TableStore, responses: DataFrame, run_ts) -> None:
     """Upsert the latest landed record of every artist."""
-    store.recover()
-    latest = store.stage("artist_records", latest_artist_per_key(responses))
-    store.write("artists_raw", mg.upsert_artists(store.read("artists_raw"), latest, run_ts))
+    latest = store.once("artist_records", latest_artist_per_key(responses))
+    store.merge("artists_raw", latest, lambda stored: mg.upsert_artists(stored, latest, run_ts))
 
 
 def upsert_feature_records(store: TableStore, responses: DataFrame, run_ts) -> None:
     """Upsert the latest landed record of every track."""
-    store.recover()
-    latest = store.stage("feature_records", latest_feature_per_key(responses))
-    store.write("features_raw", mg.upsert_features(store.read("features_raw"), latest, run_ts))
+    latest = store.once("feature_records", latest_feature_per_key(responses))
+    store.merge("features_raw", latest, lambda stored: mg.upsert_features(stored, latest, run_ts))
 
 
 def reenrich_day(store: TableStore, day: dt.date, now) -> None:
     """Re-enrich every stored play of one play date with current dimensions,
     keeping first-enriched times; flags are not touched."""
-    store.recover()
-    plays = store.read("plays_raw", [day])
-    rows = store.stage("reenrich", en.enrich(plays, store.read("artists_raw"), store.read("features_raw")))
-    store.write("plays_enriched", mg.upsert_enriched(store.read("plays_enriched", [day]), rows, now))
+    rows = en.enrich(store.read("plays_raw", [day]), store.read("artists_raw"), store.read("features_raw"))
+    store.write("plays_enriched", mg.upsert_enriched(store.read("plays_enriched", [day]), store.once("reenrich", rows), now))
 
 
 def mark_all_processed(store: TableStore) -> None:
     """Flag every pending play processed, rewriting only dates that hold one."""
-    store.recover()
-    pending_dates = store.affected_dates(en.pending(store.read("plays_raw")))
-    if pending_dates:
-        store.write("plays_raw", mg.mark_processed(store.read("plays_raw", pending_dates)))
+    if dates := store.pending_dates():
+        store.write("plays_raw", mg.mark_processed(store.read("plays_raw", dates)))
 
 
 def rebuild_enriched(store: TableStore, now) -> None:
-    """Replace the whole wide table with a rebuild from all stored plays; the
-    new table is complete in staging before the old one is replaced."""
-    store.recover()
+    """Replace the whole wide table with a rebuild from all stored plays."""
     rows = en.rebuild_enriched(
         store.read("plays_raw"), store.read("artists_raw"), store.read("features_raw"), store.read("plays_enriched"), now
     )
     store.write("plays_enriched", rows, whole=True)
-

@@ -100,7 +100,7 @@ def hourly_run(spark: SparkSession, source_dir: str, run_ts: dt.datetime | str =
 STOP_POINTS = [
     f"{phase}:{table}"
     for table in ("artists_raw", "features_raw", "plays_raw", "plays_enriched")
-    for phase in ("staged", "published")
+    for phase in ("during", "after")
 ]
 
 
@@ -120,9 +120,9 @@ def interrupted_hourly_run(
 
 
 def recover_interrupted_run(spark: SparkSession, source_dir: str, run_ts: dt.datetime | str = RUN_TS) -> DataFrame:
-    """An hourly run stopped right after the raw plays were staged (the cursor
-    source is half written), then rerun; returns the wide table."""
-    return interrupted_hourly_run(spark, source_dir, "staged:plays_raw", run_ts).read("plays_enriched")
+    """An hourly run stopped in the middle of writing the raw plays, from which
+    cursors come, then rerun; returns the wide table."""
+    return interrupted_hourly_run(spark, source_dir, "during:plays_raw", run_ts).read("plays_enriched")
 
 
 def upsert_plays(
@@ -185,7 +185,7 @@ def export_increment_csv(spark: SparkSession, source_dir: str, run_ts: dt.dateti
     dataset read back with its declared types."""
     store = TableStore(spark, new_work_dir(spark, "archive"))
     pages, artists, features = landed_inputs(spark, source_dir)
-    batch = store.stage("plays_batch", cap_increment(pages, landed.stored_plays(spark, source_dir), run_ts))
+    batch = store.once("plays_batch", cap_increment(pages, landed.stored_plays(spark, source_dir), run_ts))
     found = lookup_artists(batch, artists, run_ts), lookup_features(batch, features, run_ts)
     paths = jobs.archive_batches(batch, *found, f"{store.root}/_archive", run_ts)
     return archive.read_csv(spark, paths["plays"], PLAYS_CSV_SCHEMA)

@@ -126,13 +126,13 @@ def _stream_ingest_enrich_values_sql() -> str:
 new_art AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist_id
                  ORDER BY fetched_at DESC, response_id DESC, position DESC) AS _w2
-                 FROM artist_recs WHERE artist_id IN (SELECT artist_id FROM latest_plays)) WHERE _w2 = 1
+                 FROM artist_recs) WHERE _w2 = 1
 ),
 artists AS (
   SELECT artist_id, genres FROM stored_artists WHERE artist_id NOT IN (SELECT artist_id FROM new_art)
   UNION ALL SELECT artist_id, {genres_text_sql('genres')} FROM new_art
 ),
-new_feat AS (SELECT * FROM feature_latest WHERE id IN (SELECT track_id FROM latest_plays)),
+new_feat AS (SELECT * FROM feature_latest),
 features AS (
   SELECT id, {MEASURE_LIST} FROM stored_features WHERE id NOT IN (SELECT id FROM new_feat)
   UNION ALL SELECT id, {MEASURE_LIST} FROM new_feat

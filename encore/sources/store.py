@@ -1,38 +1,32 @@
-"""The four stored tables on Parquet, with staged, restartable writes.
+"""The four stored tables on Parquet, as write-once versions.
 
 Layout under a store root (a shared folder)::
 
-    plays_raw/play_date=YYYY-MM-DD/...      raw plays, partitioned by UTC play date
-    plays_enriched/play_date=.../...        the wide table, same partitioning
-    artists_raw/...                         one row per artist
-    features_raw/...                        one row per track
-    _staging/<table>/<write id>/            complete copies of each write
-    _log/                                   one JSON record per staged / published write
-    _tags/                                  markers of tagged writes and completed runs
-    _locks/                                 one file per active run
-    listener_day_marks/play_date=.../...    per listener and day: latest play, count
-
-Parquet has no transactions, and overwriting a path that the same plan reads
-destroys the input.  So every write first materialises its result in a
-fresh staging folder (which also cuts the lineage to the table), records it
-in the log, and only then overwrites the table from the staged copy.  Fact
-tables are overwritten with dynamic partition overwrite, so only the play
-dates a batch touches are rewritten.  A write that stopped after staging is
-completed by :meth:`TableStore.recover`, which every job calls before
-reading a table; a write that stopped during staging left no log record and
-is simply redone by the rerun.
+    plays_raw/00000012-ingest-20240402000000/play_date=YYYY-MM-DD/...
+    plays_enriched/.../play_date=.../       the wide table, also by UTC play date
+    artists_raw/.../part=7/...              artists, by a hash of their id
+    features_raw/.../part=7/...             tracks, likewise
+    listener_day_marks/<plays version>~.../ per listener and day: latest play, counts
+    _work/                                  results that one run computes once and reads again
+
+Each write makes a new version, a folder that holds only the parts (dates or hashes) that
+changed and is never touched again.  A reader takes each part from the newest version that
+has it and whose write completed, as Spark's ``_SUCCESS`` file shows.  So a table can be read
+at every moment, also while it is written and after a write that stopped half-way, and a job
+may write the table that it reads.
+
+Versions of which nothing is read any more are listed by :meth:`TableStore.superseded`.  The
+store deletes none of them: readers may still be using them, so when they go is a matter of
+the storage's own retention rules.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import time
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,294 +34,193 @@ from encore.functions.timeparse import utc_date
 from encore.schemas import STORED
 from encore.session import hadoop_path, prepare
 
-PARTITION = "play_date"
-
-# A derived index kept beside the raw plays: per listener and play date, the
-# latest play and the number of plays.  Cursors read this small table instead
-# of scanning every stored play.
+#: Derived from the raw plays, so that cursors and enrichment needn't scan them.
 MARKS = "listener_day_marks"
 MARKS_SCHEMA = T.StructType(
     [
         T.StructField("listener_id", T.LongType(), True),
         T.StructField("high_water", T.TimestampType(), True),
         T.StructField("plays", T.LongType(), True),
+        T.StructField("pending", T.LongType(), True),
     ]
 )
-_TABLES = {**STORED, MARKS: (MARKS_SCHEMA, ["listener_id", PARTITION], True)}
-_DATE_SOURCE = {MARKS: "high_water"}
+#: Ends the name of a version that replaces its whole table.
+WHOLE = "-whole"
 
 
 class StopRequested(RuntimeError):
-    """Raised by a store configured to stop at a given write (fault injection)."""
-
-
-class StoreInUse(RuntimeError):
-    """Another run is active on the store."""
+    """Raised by a store that was told to stop at a given write."""
 
 
 class TableStore:
     """Reads and writes the four stored tables under ``root``.
 
-    ``stop_at`` injects a stop for recovery drills: ``"staged:<table>"``
-    stops after that table's write is staged, ``"published:<table>"`` after
-    it is published.
+    ``dimension_parts`` is the number of parts of the artist and feature tables; a store
+    keeps the number it was made with.  For recovery drills, ``stop_at`` names a write to
+    stop at: ``"during:<table>"`` fails in its tasks, ``"after:<table>"`` once it is complete.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stop_at: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, stop_at: str | None = None, dimension_parts: int = 16):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self.stop_at = stop_at
+        self.dimension_parts = dimension_parts
 
-    # -- paths ---------------------------------------------------------------
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def _log_path(self) -> str:
-        return f"{self.root}/_log"
-
-    def _fs(self, path: str):
-        return hadoop_path(self.spark, path)
-
-    def exists(self, table: str) -> bool:
-        fs, p = self._fs(self.path(table))
-        return fs.exists(p)
-
-    # -- schema helpers ------------------------------------------------------
     @staticmethod
     def schema(table: str) -> T.StructType:
-        return _TABLES[table][0]
+        return STORED[table][0]
 
     @staticmethod
-    def key(table: str) -> list[str]:
-        return _TABLES[table][1]
+    def by_date(table: str) -> bool:
+        """Whether a table is kept by play date (else by a hash of its key)."""
+        return STORED[table][2]
+
+    def part_name(self, table: str) -> str:
+        return "play_date" if self.by_date(table) else "part"
+
+    def part_of(self, table: str) -> Column:
+        """The part of ``table`` to which a row belongs."""
+        if self.by_date(table):
+            return utc_date(F.col("played_at"))
+        return F.pmod(F.xxhash64(STORED[table][1][0]), F.lit(self.dimension_parts)).cast("int")
+
+    # -- versions --------------------------------------------------------------
+    def _versions(self, table: str) -> dict[str, dict[str, str]]:
+        """Complete versions, newest first, each with its parts' folders."""
+        fs, pattern = hadoop_path(self.spark, f"{self.root}/{table}/*/*")
+        found: dict[str, dict[str, str]] = {}
+        complete = set()
+        for entry in fs.globStatus(pattern) or []:
+            path = entry.getPath()
+            version, name = path.getParent().getName(), path.getName()
+            if name == "_SUCCESS":
+                complete.add(version)
+            elif "=" in name:
+                found.setdefault(version, {})[name.split("=", 1)[1]] = path.toString()
+        return {v: found.get(v, {}) for v in sorted(complete, reverse=True)}
+
+    def _current(self, table: str) -> dict[str, tuple[str, str]]:
+        """Per part of a table: the version that holds it now, and its folder."""
+        current: dict[str, tuple[str, str]] = {}
+        for version, parts in self._versions(table).items():
+            for part, path in parts.items():
+                current.setdefault(part, (version, path))
+            if version.endswith(WHOLE):
+                break
+        return current
+
+    def exists(self, table: str) -> bool:
+        return bool(self._versions(table))
+
+    def has_version(self, table: str, label: str) -> bool:
+        """Whether a write of ``table`` labelled ``label`` completed."""
+        return any(v.split("-", 1)[1].removesuffix(WHOLE) == label for v in self._versions(table))
+
+    def superseded(self, table: str) -> list[str]:
+        """Folders of which no reader takes anything any more, oldest first."""
+        live = {version for version, _ in self._current(table).values()}
+        versions = self._versions(table)
+        # The newest version stays, even without parts: it may say that the table is empty.
+        return [f"{self.root}/{table}/{v}" for v in reversed(versions) if v not in live and v != next(iter(versions))]
+
+    # -- reads -------------------------------------------------------------------
+    def _load(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read(self, table: str, parts: Iterable[dt.date | int] | None = None) -> DataFrame:
+        """The table, or only the given ``parts`` of it (see :meth:`part_of`)."""
+        wanted = None if parts is None else {str(p) for p in parts}
+        paths = [path for part, (_, path) in sorted(self._current(table).items()) if wanted is None or part in wanted]
+        return self._load(paths, self.schema(table))
+
+    # -- writes ------------------------------------------------------------------
+    def write(self, table: str, rows: DataFrame, whole: bool = False, label: str = "write") -> None:
+        """Make ``rows`` the content of the parts they belong to, or of the ``whole`` table.
+
+        ``label`` becomes part of the version's name, for example the run it belongs to.
+        """
+        fs, folder = hadoop_path(self.spark, f"{self.root}/{table}")
+        taken = [int(f.getPath().getName().split("-")[0]) for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        path = f"{self.root}/{table}/{max(taken, default=0) + 1:08d}-{label}{WHOLE if whole else ''}"
+        name = self.part_name(table)
+        # Few files per part, and several tasks for a large one.
+        rows = rows.select(*self.schema(table).fieldNames()).withColumn(name, self.part_of(table)).hint("rebalance", name)
+        if self.stop_at == f"during:{table}":
+            rows = rows.where(F.when(F.crc32(F.col(rows.columns[0]).cast("string")) % 2 == 0, F.raise_error(F.lit("stopped"))).otherwise(F.lit(True)))
+            try:
+                rows.write.partitionBy(name).parquet(path)
+            except Exception as error:
+                raise StopRequested(self.stop_at) from error
+        rows.write.partitionBy(name).parquet(path)
+        if self.stop_at == f"after:{table}":
+            raise StopRequested(self.stop_at)
+
+    def parts(self, table: str, rows: DataFrame) -> list[dt.date | int]:
+        """The parts of ``table`` that ``rows`` touch: dates of the calendar, or hashes."""
+        found = rows.select(self.part_of(table).alias("part")).distinct().collect()
+        return sorted(r["part"] for r in found if r["part"] is not None)
+
+    def merge(self, table: str, batch: DataFrame, merged: Callable[[DataFrame], DataFrame], label: str = "merge") -> list[dt.date | int]:
+        """Rewrite the parts that ``batch`` touches as ``merged(their rows)``; returns them."""
+        parts = self.parts(table, batch)
+        if parts:
+            self.write(table, merged(self.read(table, parts)), label=label)
+        return parts
 
-    @staticmethod
-    def partitioned(table: str) -> bool:
-        return _TABLES[table][2]
-
-    def _disk_schema(self, table: str) -> T.StructType:
-        s = self.schema(table)
-        if self.partitioned(table):
-            s = T.StructType(s.fields + [T.StructField(PARTITION, T.DateType(), True)])
-        return s
-
-    def _with_partition(self, table: str, df: DataFrame) -> DataFrame:
-        cols = self.schema(table).fieldNames()
-        df = df.select(*cols)
-        if self.partitioned(table):
-            df = df.withColumn(PARTITION, utc_date(F.col(_DATE_SOURCE.get(table, "played_at"))))
-        return df
-
-    # -- reads ---------------------------------------------------------------
-    def read(self, table: str, dates: Iterable[dt.date] | DataFrame | None = None) -> DataFrame:
-        """The table with its declared columns; ``dates`` prunes partitions."""
-        df = self.spark.read.schema(self._disk_schema(table)).parquet(self.path(table))
-        if dates is not None and self.partitioned(table):
-            if isinstance(dates, DataFrame):
-                df = df.join(dates.select(F.col(PARTITION)).distinct(), PARTITION, "left_semi")
-            else:
-                df = df.where(F.col(PARTITION).isin(list(dates)))
-        return df.select(*self.schema(table).fieldNames())
-
-    # -- creation ------------------------------------------------------------
     def create_tables(self, seed: dict[str, DataFrame] | None = None) -> dict[str, bool]:
         """Create each table where absent (empty, or from ``seed``); existing
         tables and their rows are left untouched.  Returns which were created."""
-        created = {}
-        for table in STORED:
-            if self.exists(table):
-                created[table] = False
-                continue
+        created = {table: not self.exists(table) for table in STORED}
+        for table in (t for t, absent in created.items() if absent):
             rows = (seed or {}).get(table)
-            if rows is None:
-                rows = self.spark.createDataFrame([], self.schema(table))
-            writer = self._with_partition(table, rows).write.mode("ignore")
-            if self.partitioned(table):
-                writer = writer.partitionBy(PARTITION)
-            writer.parquet(self.path(table))
-            created[table] = True
-        if not self.exists(MARKS):
-            self._rebuild_marks()
+            self.write(table, self.spark.createDataFrame([], self.schema(table)) if rows is None else rows, whole=True, label="create")
         return created
 
-    # -- cursor index ----------------------------------------------------------
-    @staticmethod
-    def _marks_of(plays_with_date: DataFrame) -> DataFrame:
-        return plays_with_date.groupBy("listener_id", PARTITION).agg(
-            F.max("played_at").alias("high_water"), F.count("*").alias("plays")
-        )
+    def once(self, name: str, df: DataFrame) -> DataFrame:
+        """Compute an intermediate result (e.g. a run's batch) once and read it back: later
+        steps then see fixed data even if the tables it came from change."""
+        path = f"{self.root}/_work/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def _rebuild_marks(self) -> None:
-        """Build the marks index from the whole raw play table (once, for a
-        store that does not have it yet)."""
-        plays = self.spark.read.schema(self._disk_schema("plays_raw")).parquet(self.path("plays_raw"))
-        self.write(MARKS, self._marks_of(plays).select("listener_id", "high_water", "plays"), whole=True)
+    def counted(self, name: str, df: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+        """As :meth:`once`, with aggregates that Spark observes while it writes the rows."""
+        seen = Observation()
+        out = self.once(name, df.observe(seen, *[value.alias(key) for key, value in counts.items()]))
+        return out, {key: seen.get[key] or 0 for key in counts}
 
-    def high_water_marks(self) -> DataFrame:
-        """Per listener: the latest stored play and the stored play count."""
-        if not self.exists(MARKS):
-            self._rebuild_marks()
-        marks = self.spark.read.schema(self._disk_schema(MARKS)).parquet(self.path(MARKS))
-        return marks.groupBy("listener_id").agg(
-            F.max("high_water").alias("high_water"), F.sum("plays").alias("stored_plays")
-        )
-
-
-    # -- ledger ---------------------------------------------------------------
-    # One small JSON file per state change, written through the Hadoop
-    # FileSystem API (no Spark job): ``_log/<time>-<id>.json`` for staged and
-    # published writes, plus ``_tags/<tag>`` markers for tagged writes and
-    # completed runs, which are checked by existence.
-
-    def _write_text(self, path: str, text: str) -> None:
-        """Write a small file that is there whole or not at all."""
-        folder, _, name = path.rpartition("/")
-        fs, part = self._fs(f"{folder}/.{name}.{uuid.uuid4().hex[:8]}")
-        out = fs.create(part, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        fs.rename(part, self._fs(path)[1])
-
-    def _read_text(self, fs, p) -> str:
-        stream = fs.open(p)
-        try:
-            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+    # -- marks of the raw plays --------------------------------------------------
+    def _marked(self) -> dict[str, dict[str, str]]:
+        """Versions of the raw plays that have marks, with the folders of these by play date."""
+        return {name.split("~")[0]: parts for name, parts in self._versions(MARKS).items()}
 
-    @staticmethod
-    def _tag_name(table: str, tag: str) -> str:
-        return f"{table}@{tag}".replace("/", "_").replace(":", "_")
-
-    def _log(
-        self, table: str, stage: str, state: str, dynamic: bool, tag: str | None, companions: list | None = None
-    ) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        rec = {"table": table, "stage": stage, "state": state, "dynamic": dynamic, "tag": tag,
-               "companions": companions or [], "at": now.isoformat()}
-        name = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}-{state}.json"
-        # The tag comes first: a stop in between only repeats a publish, never a whole increment.
-        if tag is not None and state == "published":
-            marker = f"{self.root}/_tags/{self._tag_name(table, tag)}"
-            fs, p = self._fs(marker)
-            if not fs.exists(p):
-                self._write_text(marker, json.dumps(rec))
-        self._write_text(f"{self._log_path()}/{name}", json.dumps(rec))
-
-    def _log_records(self) -> list[dict]:
-        fs, p = self._fs(self._log_path())
-        if not fs.exists(p):
-            return []
-        # The log holds a few small records per run.
-        return [json.loads(self._read_text(fs, st.getPath())) for st in fs.listStatus(p)
-                if st.isFile() and not st.getPath().getName().startswith(".")]
-
-    def is_published(self, table: str, tag: str) -> bool:
-        """Whether a write of ``table`` labelled ``tag`` has been published."""
-        fs, p = self._fs(f"{self.root}/_tags/{self._tag_name(table, tag)}")
-        return bool(fs.exists(p))
-
-    def mark_done(self, tag: str) -> None:
-        """Record that a unit of work (for example one hourly run) completed."""
-        self._log("_runs", "", "published", False, tag)
-
-    def is_done(self, tag: str) -> bool:
-        return self.is_published("_runs", tag)
-
-    @contextmanager
-    def one_run(self, expires_hours: float = 6) -> Iterator[None]:
-        """Hold the store for one run; raises :class:`StoreInUse` while another holds it.
-
-        A run that was killed leaves its file behind, which stops counting after
-        ``expires_hours``.  Each run writes its own file before it looks for
-        others, so of two that start at once at most one goes on.
-        """
-        own = f"{uuid.uuid4().hex}"
-        self._write_text(f"{self.root}/_locks/{own}", "")
-        fs, path = self._fs(f"{self.root}/_locks/{own}")
-        try:
-            oldest = (time.time() - expires_hours * 3600) * 1000
-            files = [f for f in fs.listStatus(path.getParent()) if not f.getPath().getName().startswith(".")]
-            if others := [f for f in files if f.getPath().getName() != own and f.getModificationTime() > oldest]:
-                raise StoreInUse(f"{self.root} is held by {others[0].getPath().getName()}")
-            yield
-        finally:
-            fs.delete(path, False)
-
-    def _maybe_stop(self, point: str) -> None:
-        if self.stop_at == point:
-            raise StopRequested(point)
-
-    def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Materialise an intermediate result (e.g. a run's batch) and return
-        a DataFrame reading it back: later steps then see fixed data even if
-        the tables it came from change."""
-        path = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+    def marks(self) -> DataFrame:
+        """Per listener and play date: latest play, number of plays and of pending ones.
 
-    def _stage_table(self, table: str, rows: DataFrame) -> str:
-        stage = f"{self.root}/_staging/{table}/{uuid.uuid4().hex}"
-        writer = self._with_partition(table, rows).write.mode("errorifexists")
-        if self.partitioned(table):
-            writer = writer.partitionBy(PARTITION)
-        writer.parquet(stage)
-        return stage
-
-    def write(self, table: str, rows: DataFrame, whole: bool = False, tag: str | None = None) -> None:
-        """Replace ``table`` with ``rows``: for partitioned tables only the play
-        dates present in ``rows`` (unless ``whole``), else the whole table.
-        ``tag`` labels the write in the log (for example the run it belongs to).
-
-        A write of the raw plays also stages the marks index of the same play
-        dates (computed from the staged rows); both are recorded in one log
-        entry and published together, so recovery never leaves them apart.
+        Marks are kept per version of the raw plays.  Those of versions that have none yet
+        (all others were made by earlier calls) are computed from their plays.
         """
-        stage = self._stage_table(table, rows)
-        dynamic = self.partitioned(table) and not whole
-        companions = []
-        if table == "plays_raw":
-            staged = self.spark.read.schema(self._disk_schema(table)).parquet(stage)
-            marks = self._marks_of(staged).select("listener_id", "high_water", "plays")
-            companions.append({"table": MARKS, "stage": self._stage_table(MARKS, marks), "dynamic": dynamic})
-        self._log(table, stage, "staged", dynamic, tag, companions)
-        self._maybe_stop(f"staged:{table}")
-        self._publish(table, stage, dynamic)
-        for c in companions:
-            self._publish(c["table"], c["stage"], c["dynamic"])
-        self._log(table, stage, "published", dynamic, tag, companions)
-        self._maybe_stop(f"published:{table}")
-
-    def _publish(self, table: str, stage: str, dynamic: bool) -> None:
-        staged = self.spark.read.schema(self._disk_schema(table)).parquet(stage)
-        writer = staged.write.mode("overwrite")
-        if self.partitioned(table):
-            writer = writer.partitionBy(PARTITION).option(
-                "partitionOverwriteMode", "dynamic" if dynamic else "static"
+        current = self._current("plays_raw")
+        for version in sorted({v for v, _ in current.values()} - self._marked().keys()):
+            dates = {part: path for part, (v, path) in current.items() if v == version}
+            plays = self._load(list(dates.values()), self.schema("plays_raw")).withColumn("play_date", utc_date(F.col("played_at")))
+            marks = plays.groupBy("listener_id", "play_date").agg(
+                F.max("played_at").alias("high_water"), F.count("*").alias("plays"), F.count_if(~F.col("transformed")).alias("pending")
             )
-        writer.parquet(self.path(table))
-
-    def recover(self) -> list[str]:
-        """Complete every write that was staged but not published.  Call before
-        reading any table (in particular before computing a cursor)."""
-        records = self._log_records()
-        done = {r["stage"] for r in records if r["state"] == "published"}
-        open_writes = sorted((r for r in records if r["state"] == "staged" and r["stage"] not in done), key=lambda r: r["at"])
-        redone = []
-        for rec in open_writes:
-            self._publish(rec["table"], rec["stage"], rec["dynamic"])
-            for c in rec.get("companions", []):
-                self._publish(c["table"], c["stage"], c["dynamic"])
-            self._log(rec["table"], rec["stage"], "published", rec["dynamic"], rec["tag"], rec.get("companions"))
-            redone.append(rec["table"])
-        return redone
-
-    def affected_dates(self, df: DataFrame) -> list[dt.date]:
-        """Distinct UTC play dates of ``df`` (bounded by the calendar)."""
-        rows = df.select(utc_date(F.col("played_at")).alias("d")).distinct().collect()
-        return sorted(r["d"] for r in rows if r["d"] is not None)
+            path = f"{self.root}/{MARKS}/{version}~{uuid.uuid4().hex[:8]}"
+            marks.hint("rebalance", "play_date").write.partitionBy("play_date").parquet(path)
+        marked = self._marked()
+        paths = [marked[version][part] for part, (version, _) in sorted(current.items())]
+        return self._load(paths, MARKS_SCHEMA)
+
+    def high_water_marks(self) -> DataFrame:
+        """Per listener: the latest stored play and the stored play count."""
+        return self.marks().groupBy("listener_id").agg(F.max("high_water").alias("high_water"), F.sum("plays").alias("stored_plays"))
+
+    def pending_dates(self) -> list[dt.date]:
+        """Play dates with plays that wait for enrichment."""
+        waiting = self.marks().where(F.col("pending") > 0)
+        return sorted(r[0] for r in waiting.select(utc_date(F.col("high_water"))).distinct().collect())
 
     def counts(self) -> DataFrame:
         """Row count of each stored table."""

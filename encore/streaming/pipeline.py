@@ -29,10 +29,11 @@ from encore.operators import enrich as en
 from encore.operators import merge as mg
 from encore.operators import pages as pg
 from encore.operators.latest import latest_by
-from encore.operators.lookup import latest_features_for
+from encore.operators.lookup import latest_features_for, lookup_artists
 from encore.operators.responses import RECORD_ORDER, flatten_artists
 from encore.operators.sequences import sessionize
-from encore.schemas import MEASURES, PLAY_COLUMNS, PLAY_KEY
+from encore.plans import jobs
+from encore.schemas import PLAY_COLUMNS, PLAY_KEY
 from encore.session import hadoop_path, path_exists, prepare
 from encore.sources.store import TableStore
 
@@ -56,13 +57,19 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(stream_path(spark, path))
 
 
+#: Keeps the state of a stream on the executors' disks, not in their memory, with a copy in the checkpoint.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_to_end(
-    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
 ) -> StreamingQuery:
     """Process everything landed so far (``availableNow``) and stop; rerunning
     with the same checkpoint resumes after the last committed batch."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -133,12 +140,21 @@ def _state(spark: SparkSession, path: str, schema: T.StructType, before: int | N
     return spark.read.schema(schema).parquet(*newest.values()) if newest else spark.createDataFrame([], schema)
 
 
+def quarantine_handler(path: str) -> Callable[[DataFrame, int], None]:
+    """Write a micro-batch's rejected pages, with their reason, to quarantine."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rejected = pg.distinct_pages(pg.rejected_pages(batch))
+        pg.quarantine(rejected.withColumn("quarantined_at", F.current_timestamp()), path)
+
+    return handle
+
+
 def accepted_batch_items(pages: DataFrame, quarantine_dir: str | None) -> DataFrame:
     """Items of a micro-batch's distinct accepted pages; rejected pages are
     written to quarantine with their reason."""
     if quarantine_dir:
-        rejected = pg.distinct_pages(pg.rejected_pages(pages))
-        pg.quarantine(rejected.withColumn("quarantined_at", F.current_timestamp()), quarantine_dir)
+        quarantine_handler(quarantine_dir)(pages, 0)
     return pg.accepted_items(pages)
 
 
@@ -186,51 +202,23 @@ def stream_dedup_plays(spark: SparkSession, pages_path: str, out_root: str, max_
 
 
 # -- artist table refresh ----------------------------------------------------------
-ARTIST_WINNERS = T.StructType(
-    [
-        T.StructField("artist_id", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("response_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("artist_name", T.StringType()),
-        T.StructField("genres", T.ArrayType(T.StringType())),
-    ]
-)
-
-
-def artist_refresh_handler(store: TableStore, out_root: str) -> Callable[[DataFrame, int], None]:
-    """Keep the artist table current: each id takes its winning record so far.
+def stream_artist_refresh(
+    spark: SparkSession, responses_path: str, store: TableStore, out_root: str, max_files: int | None = None
+) -> DataFrame:
+    """Keep the artist table current: each artist takes its last record so far.
 
-    The winners table keeps the full winner order (fetched_at, response_id,
-    position) per id, so merging is a max and does not depend on how the
-    stream is cut into micro-batches, nor on a batch being replayed.
+    Spark's state holds that record with its order, so neither the cut into
+    micro-batches nor a record that lands late changes the outcome.
     """
-    path = f"{out_root}/artist_winners"
+    prepare(spark)
+    records = flatten_artists(read_stream(spark, responses_path, schemas.ARTIST_RESPONSE, max_files))
+    latest = latest_by(records.where(F.col("artist_id").isNotNull()), ["artist_id"], RECORD_ORDER, ["artist_name", "genres"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        recs = flatten_artists(batch).where(F.col("artist_id").isNotNull())
-        columns = ARTIST_WINNERS.fieldNames()
-        incoming = latest_by(recs, ["artist_id"], RECORD_ORDER, ["artist_name", "genres"]).select(*columns)
-        incoming = _stage(spark, incoming, f"{out_root}/_batches/artists/{epoch}")
-        parts = _parts_of(incoming, "artist_id")
-        known = _state(spark, path, ARTIST_WINNERS, epoch, parts)
-        merged = latest_by(known.unionByName(incoming), ["artist_id"], RECORD_ORDER, ["artist_name", "genres"])
-        _save_state(merged.select(*columns), path, epoch, "artist_id")
-        winners = _state(spark, path, ARTIST_WINNERS, epoch + 1, parts).join(incoming.select("artist_id"), "artist_id", "left_semi")
-        store.recover()
-        store.write("artists_raw", mg.upsert_artists(store.read("artists_raw"), winners.select(*columns), None))
-
-    return handle
+        batch = store.once("stream_artists", batch)
+        store.merge("artists_raw", batch, lambda stored: mg.upsert_artists(stored, batch, None), f"stream-{epoch}")
 
-
-def stream_artist_refresh(
-    spark: SparkSession, responses_path: str, store: TableStore, out_root: str, max_files: int | None = None
-) -> DataFrame:
-    prepare(spark)
-    handler = artist_refresh_handler(store, out_root)
-    stream = read_stream(spark, responses_path, schemas.ARTIST_RESPONSE, max_files)
-    run_to_end(stream, handler, f"{out_root}/_checkpoints/artists")
+    run_to_end(latest, handle, f"{out_root}/_checkpoints/artists", "update")
     return store.read("artists_raw")
 
 
@@ -377,41 +365,23 @@ def stream_session_windows(spark: SparkSession, pages_path: str, out_root: str,
 
 # -- continuous ingestion and enrichment ---------------------------------------------
 def ingest_enrich_handler(
-    store: TableStore,
-    artist_responses: DataFrame,
-    feature_responses: DataFrame,
-    out_root: str,
-    quarantine_dir: str | None = None,
-    now: dt.datetime | None = None,
+    store: TableStore, artist_responses: DataFrame, feature_responses: DataFrame, now: dt.datetime | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: upsert the batch's plays (no cursor, no cap, so late
-    plays are taken in), refresh the artists and tracks they refer to from
-    the latest landed records, enrich everything pending and flag it.
-    Rows written are stamped ``now``, or else the time of the micro-batch."""
+    """Per micro-batch of plays (each as last delivered): upsert them, refresh the artists
+    and tracks that they and all other pending plays refer to from the latest landed
+    records, enrich everything pending and flag it.  There is no cursor and no cap, so late
+    plays are taken in.  Rows written are stamped ``now``, or else the time of the micro-batch."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        store.recover()
         stamp = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        items = accepted_batch_items(batch, quarantine_dir)
-        plays = latest_by(items, PLAY_KEY, DELIVERY_ORDER, PLAY_COLUMNS).select(*PLAY_KEY, *PLAY_COLUMNS)
-        plays = _stage(spark, plays, f"{out_root}/_batches/plays/{epoch}")
-        dates = _dates_of(plays)
-        if dates:
-            ids = plays.where(F.col("artist_id").isNotNull()).select("artist_id").distinct()
-            recs = flatten_artists(artist_responses).join(ids, "artist_id", "left_semi")
-            artists = latest_by(recs, ["artist_id"], RECORD_ORDER, ["artist_name", "genres"])
-            store.write("artists_raw", mg.upsert_artists(store.read("artists_raw"), artists, stamp))
-            tracks = plays.where(F.col("track_id").isNotNull()).select(F.col("track_id").alias("id")).distinct()
-            feats = latest_features_for(tracks, feature_responses, None).select("id", *MEASURES)
-            store.write("features_raw", mg.upsert_features(store.read("features_raw"), feats, stamp))
-            store.write("plays_raw", mg.upsert_plays(store.read("plays_raw", dates), plays, stamp))
-        rows = store.stage("stream_enrich", en.enrich_join(
-            store.read("plays_raw"), store.read("artists_raw"), store.read("features_raw")))
-        pending_dates = store.affected_dates(rows)
-        if pending_dates:
-            store.write("plays_enriched", mg.upsert_enriched(store.read("plays_enriched", pending_dates), rows, stamp))
-            store.write("plays_raw", mg.mark_processed(store.read("plays_raw", pending_dates), keys=rows))
+        plays = store.once("stream_plays", batch.select(*PLAY_KEY, *PLAY_COLUMNS))
+        waiting = en.pending(store.read("plays_raw", store.pending_dates())).select("artist_id", "track_id")
+        ids = store.once("stream_ids", waiting.unionByName(plays.select("artist_id", "track_id")).distinct())
+        artists = store.once("stream_artists", lookup_artists(ids, artist_responses, None))
+        tracks = ids.where(F.col("track_id").isNotNull()).select(F.col("track_id").alias("id")).distinct()
+        features = store.once("stream_features", latest_features_for(tracks, feature_responses, None))
+        jobs.load(store, plays, artists, features, stamp, f"stream-{epoch}")
+        jobs.enrich_pending(store, stamp)
 
     return handle
 
@@ -426,8 +396,17 @@ def stream_ingest_enrich(
     max_files: int | None = None,
     now: dt.datetime | None = None,
 ) -> DataFrame:
+    """Read landed pages as a stream into the wide table; returns it.
+
+    Spark's state keeps the last delivered copy of every play, by delivery order.  A
+    micro-batch brings the plays that it touches as they stand after it, so an older page
+    that lands late changes nothing, and a replayed micro-batch brings the same plays again.
+    Rejected pages go to quarantine in a stream of their own.
+    """
     prepare(spark)
-    handler = ingest_enrich_handler(store, artist_responses, feature_responses, out_root, f"{out_root}/_quarantine", now)
-    stream = read_stream(spark, pages_path, schemas.WHOLE_PLAY_PAGE, max_files)
-    run_to_end(stream, handler, f"{out_root}/_checkpoints/ingest_enrich")
+    pages = read_stream(spark, pages_path, schemas.WHOLE_PLAY_PAGE, max_files)
+    run_to_end(pages, quarantine_handler(f"{out_root}/_quarantine"), f"{out_root}/_checkpoints/quarantine")
+    plays = latest_by(pg.accepted_items(pages), PLAY_KEY, DELIVERY_ORDER, PLAY_COLUMNS)
+    handler = ingest_enrich_handler(store, artist_responses, feature_responses, now)
+    run_to_end(plays, handler, f"{out_root}/_checkpoints/ingest_enrich", "update")
     return store.read("plays_enriched")

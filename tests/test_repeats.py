@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from conftest import source_dir
 from pyspark.sql import functions as F
 
@@ -12,7 +11,6 @@ from encore.operators import pages as pg
 from encore.plans import jobs
 from encore.session import new_work_dir
 from encore.sources import landed
-from encore.sources.store import StoreInUse, TableStore
 from encore.streaming import pipeline as sp
 
 
@@ -46,17 +44,6 @@ def test_sessions_after_a_stop_and_a_replay_equal_one_pass(spark):
     assert spark.read.parquet(f"{twice}/_quarantine").count() == rejected
 
 
-def test_a_second_run_is_refused_until_the_first_ends(spark):
-    store = TableStore(spark, new_work_dir(spark, "store"))
-    with store.one_run():
-        with pytest.raises(StoreInUse), TableStore(spark, store.root).one_run():
-            pass
-        with TableStore(spark, store.root).one_run(expires_hours=0):
-            pass
-    with store.one_run():
-        pass
-
-
 def test_archive_index_numbers_plays_by_listener_and_time(spark):
     start = dt.datetime(2024, 1, 1)
     rows = [(listener, start + dt.timedelta(minutes=m)) for listener in (-5, 3, 4, 90_000) for m in (2, 0, 1)]

@@ -10,6 +10,7 @@ from conftest import source_dir
 from encore import schemas
 from encore.session import new_work_dir
 from encore.sources import landed
+from encore.sources.store import TableStore
 from encore.streaming import pipeline as sp
 
 
@@ -93,3 +94,59 @@ def test_ingest_enrich_stream_over_two_landings_takes_late_plays(spark):
         # A restart per landing: the second run resumes from the checkpoint.
         out = sp.stream_ingest_enrich(spark, f"{root}/landing", artists, features, store, f"{root}/out", max_files=1)
     assert_same_rows(out.drop("updated_at"), duck_for(d), streams.STREAM_INGEST_ENRICH_VALUES_SQL)
+
+
+def _landed(spark, at, plays):
+    """A made-up page of plays ((time, track name) pairs) fetched at ``at``."""
+    items = [(t, ("t1", name, [("a1", "Artist")], ("Album",), 1000, 5), None) for t, name in plays]
+    page_id = int(at.timestamp())
+    return spark.createDataFrame([(page_id, 1, at, 0, items)], schemas.WHOLE_PLAY_PAGE)
+
+
+def test_an_older_page_that_lands_late_replaces_nothing(spark):
+    import datetime as dt
+
+    root = new_work_dir(spark, "stream-late")
+    store = TableStore(spark, f"{root}/store")
+    first, now = dt.datetime(2024, 3, 1, 12), dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    waiting = (2, first, "t2", "Stored", "a2", "Stored artist", None, first, False)
+    done = (3, first, "t1", "Done", "a1", "Artist", None, first, True)
+    store.create_tables({
+        "plays_raw": spark.createDataFrame([waiting, done], schemas.PLAYS_RAW),
+        "artists_raw": spark.createDataFrame([("a2", "Old", "{old}", first)], schemas.ARTISTS_RAW),
+    })
+    artists = spark.createDataFrame(
+        [(1, first, [("a1", "Artist", ["rock"]), ("a2", "New", ["new"])]), (2, first, [("a1", "Artist", ["folk"])])], schemas.ARTIST_RESPONSE
+    )
+    measures = (0.5, 0.25, 5, -6.0, 1, 0.1, 0.2, 0.0, 0.3, 0.4, 120.0, 200000, 4)
+    features = spark.createDataFrame([(1, first, [("t2", *measures), None])], schemas.FEATURE_RESPONSE)
+    landings = [
+        _landed(spark, dt.datetime(2024, 3, 2, 12), [("2024-03-02T10:00:00Z", "Newer"), ("2024-03-02T09:00:00Z", "Once")]),
+        _landed(spark, dt.datetime(2024, 3, 2, 11), [("2024-03-02T12:00:00+02:00", "Older"), ("2024-03-02T08:00:00Z", "Late")]),
+    ]
+    for k, page in enumerate(landings):
+        page.coalesce(1).write.parquet(f"{root}/landing/part={k}")
+        wide = sp.stream_ingest_enrich(spark, f"{root}/landing", artists, features, store, f"{root}/out", now=now)
+    found = {(r.listener_id, r.track_name): (r.genres, r.tempo, r.updated_at) for r in wide.collect()}
+    stamp = now.replace(tzinfo=None)
+    assert found == {
+        (1, "Newer"): ("{folk}", None, stamp), (1, "Once"): ("{folk}", None, stamp), (1, "Late"): ("{folk}", None, stamp),
+        # Pending from before the stream began: takes the latest landed records too.
+        (2, "Stored"): ("{new}", 120.0, stamp),
+    }
+    assert store.pending_dates() == []
+
+
+def test_a_replayed_micro_batch_of_plays_leaves_the_wide_table_as_it_is(spark):
+    import datetime as dt
+
+    from encore.plans import runs
+
+    d = source_dir("sf0.001")
+    store, now = runs.open_store(spark, d), dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
+    handle = sp.ingest_enrich_handler(store, landed.artist_responses(spark, d), landed.feature_responses(spark, d), now)
+    plays = store.read("plays_raw").limit(200).cache()
+    handle(plays, 0)
+    once = _rows(store.read("plays_enriched"))
+    handle(plays, 0)
+    assert _rows(store.read("plays_enriched")) == once
