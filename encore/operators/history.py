@@ -3,21 +3,20 @@
 ``artist_versions`` turns the stream of landed artist records into a history
 table with validity intervals (slowly changing dimension, type 2).
 
-``asof_join`` attaches to each left row the right row of the same key whose
-interval [valid_from, valid_to) contains the left row's time.  Spark has no
-native as-of join; a key-only join would pair every play of a hot artist
-with every version of it.  Instead each interval is expanded into the UTC
-days it covers and the join runs on (key, day), followed by the interval
-predicate.  A hot key's plays are spread over its days, and each (key, day)
-holds only the few intervals alive that day.
+``asof_join`` attaches to each left row the latest right row of the same key
+at or before the left row's time.  Spark has no native as-of join, and a
+key-only join would pair every play of a hot artist with every version of
+it.  Instead both sides are merged in time order and the last record seen is
+carried forward.  This runs per key and UTC day, so a hot key's rows spread
+over its days; what a day opens with is carried over from earlier days on a
+summary with one row per key and day.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.latest import latest_by
@@ -51,52 +50,49 @@ def artist_versions(responses: DataFrame) -> DataFrame:
     )
 
 
-def feature_intervals(responses: DataFrame) -> DataFrame:
-    """Each track's feature records as validity intervals.
+def artist_records_by_fetch(responses: DataFrame) -> DataFrame:
+    """Per artist and fetch time, the winning record: artist_id, fetched_at, artist_name, genres."""
+    recs = flatten_artists(responses).where(F.col("artist_id").isNotNull())
+    return latest_by(recs, ["artist_id", "fetched_at"], ["response_id", "position"], ["artist_name", "genres"]).drop("response_id", "position")
+
+
+def feature_records_by_fetch(responses: DataFrame) -> DataFrame:
+    """Per track and fetch time, the winning record: id, fetched_at and the measures.
 
-    Records are first collapsed per (track, fetched_at) to the winning record
-    (larger response_id, then later position) with a partial aggregation, so
-    a hot track repeated once per play in a response shrinks to one row per
-    lookup before any window runs.
+    A hot track, repeated once per play in a response, shrinks to one row per
+    lookup in the partial aggregation already.
     """
     recs = project_features(responses).where(F.col("id").isNotNull())
-    per_fetch = latest_by(recs, ["id", "fetched_at"], ["response_id", "position"], MEASURES)
-    w = Window.partitionBy("id").orderBy("fetched_at")
-    return per_fetch.select(
-        "id", *MEASURES, F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(w).alias("valid_to")
-    )
+    return latest_by(recs, ["id", "fetched_at"], ["response_id", "position"], MEASURES).drop("response_id", "position")
 
 
 def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    left_time: str,
-    values: Sequence[str],
-    horizon: Column,
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_time: str, right_time: str, values: Sequence[str]
 ) -> DataFrame:
-    """Left rows with ``values`` of the right interval of the same key that
-    contains ``left_time`` (NULL when none).  Right rows carry ``valid_from``
-    and ``valid_to`` (NULL = open); ``horizon`` bounds open intervals for the
-    day expansion and must be at or after every left time."""
-    tag = uuid.uuid4().hex[:6]
-    rk, rd, rf, rt = (f"_{n}{tag}" for n in ("rkey", "rday", "rfrom", "rto"))
-    days = F.sequence(F.to_date("valid_from"), F.to_date(F.coalesce(F.col("valid_to"), horizon)))
-    expanded = right.select(
-        F.col(right_key).alias(rk),
-        F.col("valid_from").alias(rf),
-        F.col("valid_to").alias(rt),
-        *[F.col(v).alias(f"_rv{tag}_{v}") for v in values],
-        F.explode(days).alias(rd),
-    )
-    ld = f"_l{tag}_day"
-    left_days = left.withColumn(ld, F.to_date(left_time))
-    cond = (
-        (F.col(left_key) == F.col(rk))
-        & (F.col(ld) == F.col(rd))
-        & (F.col(rf) <= F.col(left_time))
-        & (F.col(rt).isNull() | (F.col(left_time) < F.col(rt)))
+    """Left rows with ``values`` of the right row of the same key that is latest at or
+    before ``left_time`` (NULL when none, or when the key is NULL).
+
+    ``right`` has one row per key and time.  ``values`` must not be columns of ``left``.
+    """
+    found = F.struct(*values)
+    row_type, found_type = left.select(F.struct(*left.columns).alias("s")).schema[0].dataType, right.select(found.alias("s")).schema[0].dataType
+    rows = left.where(F.col(left_key).isNotNull()).select(
+        F.col(left_key).alias("key"), F.col(left_time).alias("at"), F.struct(*left.columns).alias("row"), F.lit(None).cast(found_type).alias("found")
     )
-    joined = left_days.join(expanded, cond, "left")
-    return joined.select(*left.columns, *[F.col(f"_rv{tag}_{v}").alias(v) for v in values])
+    records = right.select(F.col(right_key).alias("key"), F.col(right_time).alias("at"), F.lit(None).cast(row_type).alias("row"), found.alias("found"))
+    rows, records = (side.withColumn("day", F.to_date("at")) for side in (rows, records))
+
+    # What each day with left rows opens with: the last record of an earlier day.
+    last = records.groupBy("key", "day").agg(F.max_by("found", "at").alias("found"), F.lit(False).alias("wanted"))
+    wanted = rows.select("key", "day").distinct().select("key", "day", F.lit(None).cast(found_type).alias("found"), F.lit(True).alias("wanted"))
+    days = last.unionByName(wanted).groupBy("key", "day").agg(F.first("found", ignorenulls=True).alias("found"), F.max("wanted").alias("wanted"))
+    before = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = days.withColumn("found", F.last("found", ignorenulls=True).over(before)).where("wanted AND found IS NOT NULL")
+    openings = openings.select("key", F.col("day").cast("timestamp").alias("at"), F.lit(None).cast(row_type).alias("row"), "found", "day")
+
+    # At one instant an opening comes first, then the record, then the left rows.
+    merged = openings.withColumn("turn", F.lit(0)).unionByName(records.withColumn("turn", F.lit(1))).unionByName(rows.withColumn("turn", F.lit(2)))
+    so_far = Window.partitionBy("key", "day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = merged.withColumn("found", F.last("found", ignorenulls=True).over(so_far)).where("turn = 2").select("row.*", *[F.col(f"found.{v}") for v in values])
+    keyless = left.where(F.col(left_key).isNull()).select("*", *[F.lit(None).cast(found_type[v].dataType).alias(v) for v in values])
+    return matched.unionByName(keyless)

@@ -105,12 +105,16 @@ def feature_batch_rows(features: DataFrame, run_ts: dt.datetime | str) -> DataFr
     return features.select("id", *MEASURES, ts_lit(run_ts).alias("updated_at"))
 
 
-def upsert_features(target: DataFrame, features: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
+def merge_features(target: DataFrame, rows: DataFrame) -> DataFrame:
     """Write the 13 measures and updated_at; the four other columns are kept on
     update and NULL on insert."""
     keep = {c: F.lit(None).cast("string") for c in FEATURE_UNWRITTEN}
-    merged = merge_rows(target, feature_batch_rows(features, run_ts), ["id"], keep)
-    return _ordered(merged, FEATURES_RAW.fieldNames())
+    return _ordered(merge_rows(target, rows, ["id"], keep), FEATURES_RAW.fieldNames())
+
+
+def upsert_features(target: DataFrame, features: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
+    """As :func:`merge_features`, with every row stamped ``run_ts``."""
+    return merge_features(target, feature_batch_rows(features, run_ts))
 
 
 def upsert_enriched(target: DataFrame, rows: DataFrame, now: dt.datetime | str) -> DataFrame:

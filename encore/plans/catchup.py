@@ -1,40 +1,110 @@
-"""Catching up on missed hours: the hourly job replayed for every hour of a
-period, in order, as a scheduler that was down would do.
-
-Each run only sees pages and responses fetched by its run time (the jobs
-filter on ``fetched_at``), reads the tables the previous run wrote, and is
-recorded in the store's ledger when complete.  After a stop, calling
-``catch_up_runs`` again skips the completed runs and resumes with the first
-missing one; a run that stopped half way is completed by the store's
-recovery and its ingestion is not repeated.
-
-An hour in which no page landed, following a run in which no listener hit
-the cap, is recorded without running the job: every play that run could see
-was already taken in (the cursor only moves forward and the look-back only
-shrinks the window), nothing is left pending after an enrichment, and
-lookups only matter for new plays.  Such hours cost one small count.
+"""Catching up on missed hours: what the hourly job would have left behind had it run
+at every hour of a period, computed in one pass instead of hour by hour.
+
+An hourly run takes each listener's earliest plays after the cursor, ``limit`` at most, out
+of what had landed by then.  So a listener's plays form a queue that is served once an hour.
+One ordered pass per listener tells which run takes which play.  Everything else about a
+run depends on its time only: a play has the values of its last copy landed by then, and the
+genres and measures of the latest records landed by then.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import heapq
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.genres import genres_to_text
 from encore.functions.timeparse import as_utc, run_stamp, ts_lit
+from encore.operators import merge as mg
+from encore.operators import pages as pg
+from encore.operators.cursor import LOOKBACK_DAYS, RUN_LIMIT
+from encore.operators.history import artist_records_by_fetch, asof_join, feature_records_by_fetch
+from encore.operators.latest import latest_by
+from encore.operators.plays import COPY_ORDER
 from encore.plans import jobs
+from encore.schemas import MEASURES, PLAY_COLUMNS, PLAY_KEY
+from encore.session import ship_library
 from encore.sources.store import TableStore
 
+HOUR = 3600 * 1_000_000
+
+
+def serve(rows: Iterator[tuple[int, int, int, int | None]], limit: int, lookback: int) -> Iterator[tuple[int, int, int]]:
+    """Which run takes which play: (listener, play time, run time), all in microseconds.
+
+    ``rows`` are (listener, time of the first run that sees the play, play time, the
+    listener's cursor or None), sorted.  Plays at or before the cursor are never taken.  Without
+    a cursor, a run looks back ``lookback`` until it takes a first play.  Only plays that wait
+    are held in memory.
+    """
+    listener, run, cursor, waiting = None, 0, None, []
+
+    def runs_before(until: float) -> Iterator[tuple[int, int, int]]:
+        nonlocal run, cursor
+        while waiting and run < until:
+            after = run - lookback if cursor is None else cursor
+            taken = 0
+            while waiting and taken < limit:
+                played = heapq.heappop(waiting)
+                if played > after:
+                    yield listener, played, run
+                    cursor, taken = played, taken + 1
+            run += HOUR
+
+    for who, seen, played, mark in rows:
+        if who != listener:
+            yield from runs_before(float("inf"))
+            listener, run, cursor = who, seen, mark
+        elif seen > run:
+            yield from runs_before(seen)
+            run = seen
+        if cursor is None or played > cursor:
+            heapq.heappush(waiting, played)
+    yield from runs_before(float("inf"))
+
+
+def plays_by_run(
+    items: DataFrame, marks: DataFrame, start: dt.datetime | str, end: dt.datetime | str, limit: int = RUN_LIMIT
+) -> DataFrame:
+    """The plays (listener_id, played_at) that hourly runs from ``start`` to ``end`` take in,
+    each with its ``run_ts``.
 
-def hours(start: dt.datetime | str, end: dt.datetime | str) -> list[dt.datetime]:
-    """Run times start, start + 1 hour, ... up to and including end."""
-    t, stop = as_utc(start), as_utc(end)
-    out = []
-    while t <= stop:
-        out.append(t)
-        t += dt.timedelta(hours=1)
-    return out
+    ``items`` are those of accepted pages, ``marks`` the latest stored play per listener.
+    """
+    ship_library(items.sparkSession)
+    first = F.unix_micros(ts_lit(start))
+    late = F.greatest(F.lit(0), F.unix_micros(F.min("fetched_at")) - first)
+    seen = first + F.ceil(late / HOUR) * HOUR
+    plays = items.join(marks.select("listener_id", "high_water"), "listener_id", "left").where("high_water IS NULL OR played_at > high_water")
+    plays = plays.groupBy(*PLAY_KEY).agg(seen.alias("seen"), F.unix_micros(F.first("high_water")).alias("mark"))
+    plays = plays.select("listener_id", "seen", F.unix_micros("played_at").alias("played"), "mark")
+    last = int(as_utc(end).timestamp()) * 1_000_000
+
+    def queue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        found: list[tuple[int, int, int]] = []
+
+        def flushed() -> pa.RecordBatch:
+            columns = [pa.array(column, pa.int64()) for column in zip(*found, strict=True)]
+            found.clear()
+            return pa.RecordBatch.from_arrays(columns, ["listener_id", "played", "run"])
+
+        for taken in serve(rows, limit, LOOKBACK_DAYS * 24 * HOUR):
+            if taken[2] <= last:
+                found.append(taken)
+            if len(found) == 10_000:
+                yield flushed()
+        if found:
+            yield flushed()
+
+    order = ["listener_id", "seen", "played"]
+    taken = plays.where(F.col("seen") <= last).repartition("listener_id").sortWithinPartitions(*order).mapInArrow(queue, "listener_id long, played long, run long")
+    return taken.select("listener_id", F.timestamp_micros("played").alias("played_at"), F.timestamp_micros("run").alias("run_ts"))
 
 
 def catch_up_runs(
@@ -44,37 +114,57 @@ def catch_up_runs(
     feature_responses: DataFrame,
     start: dt.datetime | str,
     end: dt.datetime | str,
-    archive_dir: str | None = None,
     quarantine_dir: str | None = None,
-) -> list[dict]:
-    """Run the hourly job for every hour from ``start`` to ``end``; returns
-    each run's status (``done before`` for runs completed by an earlier call)."""
-    statuses = []
-    previous: dict | None = None
-    previous_ts: dt.datetime | None = None
-    for run_ts in hours(start, end):
-        tag = f"hourly:{run_stamp(run_ts)}"
-        if store.is_done(tag):
-            statuses.append({"run_stamp": run_stamp(run_ts), "status": "done before"})
-            previous = None
-            continue
-        if previous is not None and previous.get("capped") is False and not _landed_between(pages, previous_ts, run_ts):
-            summary = {"run_stamp": run_stamp(run_ts), "status": "nothing new", "capped": False}
-        else:
-            summary = jobs.hourly_run(
-                store, pages, artist_responses, feature_responses, run_ts,
-                archive_dir=archive_dir, quarantine_dir=quarantine_dir,
-            )
-            # A run found already loaded (resumed after a stop) does not say
-            # whether it hit the cap, so the next hour is never skipped.
-            summary.setdefault("capped", None)
-        store.mark_done(tag)
-        statuses.append(summary)
-        previous, previous_ts = summary, run_ts
-    return statuses
-
-
-def _landed_between(pages: DataFrame, after: dt.datetime, until: dt.datetime) -> bool:
-    """Whether any page was fetched in (after, until]."""
-    window = (F.col("fetched_at") > ts_lit(after)) & (F.col("fetched_at") <= ts_lit(until))
-    return not pages.where(window).select("page_id").isEmpty()
+) -> dict[str, int]:
+    """Bring all tables to where hourly runs from ``start`` to ``end`` would have left them;
+    returns the number of plays of each run that took any in, by run stamp.
+
+    The first run is an ordinary one, which also enriches what was pending before.  All
+    later ones are computed together, and each table is written once.  After a stop, a
+    repeated call goes on with the first table that is missing: plays come last, since the
+    queue starts from them.
+    """
+    label = f"catch-up-{run_stamp(end)}"
+    first = jobs.hourly_run(store, pages, artist_responses, feature_responses, start, quarantine_dir=quarantine_dir)
+    second = as_utc(start) + dt.timedelta(hours=1)
+    counts = {run_stamp(start): first["plays"]} if first.get("plays") else {}
+    if second > as_utc(end) or store.has_version("plays_raw", label):
+        return counts
+
+    landed = pages.where(F.col("fetched_at") <= ts_lit(end))
+    jobs.quarantine_rejected(store, landed, quarantine_dir)
+    items = pg.accepted_items(landed)
+    runs = store.once("catch_up_runs", plays_by_run(items, store.high_water_marks(), second, end))
+    counts |= {run_stamp(r["run_ts"]): r["count"] for r in runs.groupBy("run_ts").count().orderBy("run_ts").collect()}
+    copies = items.join(runs, PLAY_KEY).where("fetched_at <= run_ts")
+    plays = latest_by(copies, [*PLAY_KEY, "run_ts"], COPY_ORDER, PLAY_COLUMNS).drop(*COPY_ORDER)
+
+    # The latest records landed by each play's run.
+    artists = artist_records_by_fetch(artist_responses).select(
+        "artist_id", F.col("fetched_at").alias("artist_at"), F.col("artist_name").alias("name"), genres_to_text(F.col("genres")).alias("genres")
+    )
+    features = feature_records_by_fetch(feature_responses).withColumnRenamed("fetched_at", "features_at")
+    plays = asof_join(plays, artists, "artist_id", "artist_id", "run_ts", "artist_at", ["artist_at", "name", "genres"])
+    plays = store.once("catch_up_plays", asof_join(plays, features, "track_id", "id", "run_ts", "features_at", ["features_at", *MEASURES]))
+
+    if not store.has_version("plays_enriched", label):
+        stored_artists = store.read("artists_raw").select("artist_id", F.col("genres").alias("stored_genres"))
+        stored_features = store.read("features_raw").select(F.col("id").alias("track_id"), F.struct(*MEASURES).alias("stored"))
+        rows = plays.join(stored_artists, "artist_id", "left").join(stored_features, "track_id", "left").select(
+            *PLAY_KEY, *PLAY_COLUMNS,
+            F.when(F.col("artist_at").isNull(), F.col("stored_genres")).otherwise(F.col("genres")).alias("genres"),
+            *[F.when(F.col("features_at").isNull(), F.col(f"stored.{m}")).otherwise(F.col(m)).alias(m) for m in MEASURES],
+            "run_ts",
+        )
+        first_time = {"updated_at": F.col("run_ts")}
+        store.merge("plays_enriched", rows, lambda stored: mg.merge_rows(stored, rows, PLAY_KEY, first_time), label)
+    last_artists = latest_by(plays.where("artist_at IS NOT NULL"), ["artist_id"], ["run_ts"], ["name", "genres"]).select(
+        "artist_id", F.col("name").alias("artist_name"), "genres", F.col("run_ts").alias("updated_at")
+    )
+    store.merge("artists_raw", last_artists, lambda stored: mg.replace_rows(stored, last_artists, ["artist_id"]), label)
+    last_features = latest_by(plays.where("features_at IS NOT NULL"), ["track_id"], ["run_ts"], MEASURES)
+    last_features = last_features.select(F.col("track_id").alias("id"), *MEASURES, F.col("run_ts").alias("updated_at"))
+    store.merge("features_raw", last_features, lambda stored: mg.merge_features(stored, last_features), label)
+    done = plays.select(*PLAY_KEY, *PLAY_COLUMNS, F.col("run_ts").alias("updated_at"), F.lit(True).alias("transformed"))
+    store.merge("plays_raw", done, lambda stored: mg.replace_rows(stored, done, PLAY_KEY), label)
+    return counts

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.genres import genres_to_text
 from encore.operators import history as hi
+from encore.operators.latest import latest_by
 from encore.plans.landing import ARTIST_RECORDS_CTE, FEATURE_RECORDS_CTE
 from encore.plans.sql_fragments import MEASURE_LIST, genres_text_sql
 from encore.schemas import MEASURES
@@ -55,15 +56,12 @@ def enrich_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stored play with the genres and features known at the moment of the play."""
     prepare(spark)
     plays = landed.stored_plays(spark, source_dir).select("listener_id", "played_at", "track_id", "artist_id")
-    versions = hi.artist_versions(landed.artist_responses(spark, source_dir)).withColumn(
-        "genres_text", genres_to_text(F.col("genres"))
-    )
-    features = hi.feature_intervals(landed.feature_responses(spark, source_dir))
-    # Open intervals are expanded up to the latest play: one scalar aggregate.
-    horizon = plays.agg(F.max("played_at")).first()[0]
-    horizon_col = F.lit(horizon).cast("timestamp") if horizon is not None else F.current_timestamp()
-    with_genres = hi.asof_join(plays, versions, "artist_id", "artist_id", "played_at", ["genres_text"], horizon_col)
-    with_features = hi.asof_join(with_genres, features, "track_id", "id", "played_at", MEASURES, horizon_col)
+    versions = hi.artist_versions(landed.artist_responses(spark, source_dir)).withColumn("genres_text", genres_to_text(F.col("genres")))
+    # Of versions that began at one instant, the last.
+    versions = latest_by(versions, ["artist_id", "valid_from"], ["version"], ["genres_text"])
+    features = hi.feature_records_by_fetch(landed.feature_responses(spark, source_dir))
+    with_genres = hi.asof_join(plays, versions, "artist_id", "artist_id", "played_at", "valid_from", ["genres_text"])
+    with_features = hi.asof_join(with_genres, features, "track_id", "id", "played_at", "fetched_at", MEASURES)
     return with_features.select(
         "listener_id", "played_at", "track_id", "artist_id", F.col("genres_text").alias("genres"), *MEASURES
     )

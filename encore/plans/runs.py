@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from encore.operators.cursor import cap_increment
 from encore.operators.lookup import lookup_artists, lookup_features
-from encore.plans import jobs
+from encore.plans import catchup, jobs
 from encore.plans.increment import AFTER_CURSOR_CTE, ARTIST_RECS_BY_RUN, FEATURE_RECS_BY_RUN
 from encore.plans.landing import ARTIST_RECORDS_CTE, FEATURE_RECORDS_CTE
 from encore.plans.sql_fragments import LATEST_PLAYS_CTE, MEASURE_LIST, genres_text_sql
@@ -97,6 +97,15 @@ def hourly_run(spark: SparkSession, source_dir: str, run_ts: dt.datetime | str =
     return store.read("plays_enriched")
 
 
+def catch_up_runs(
+    spark: SparkSession, source_dir: str, start: str = "2024-03-01T01:00:00Z", end: str = "2024-04-02T00:00:00Z"
+) -> DataFrame:
+    """The wide table after an hourly run at every hour from ``start`` to ``end``."""
+    store = open_store(spark, source_dir)
+    catchup.catch_up_runs(store, *landed_inputs(spark, source_dir), start, end, quarantine_dir=f"{store.root}/_quarantine")
+    return store.read("plays_enriched")
+
+
 STOP_POINTS = [
     f"{phase}:{table}"
     for table in ("artists_raw", "features_raw", "plays_raw", "plays_enriched")
