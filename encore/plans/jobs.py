@@ -252,6 +252,40 @@ def mark_all_processed(store: TableStore) -> None:
         store.write("plays_raw", mg.mark_processed(store.read("plays_raw", dates)))
 
 
+def repair_enrichment_gaps(store: TableStore, artist_responses: DataFrame, feature_responses: DataFrame, run_ts: dt.datetime | str) -> dict:
+    """Fill genres and measures that no lookup had when a play was enriched.
+
+    A row with an artist but no genres takes the latest record landed by ``run_ts``, else the
+    artist table's row; a row with a track but no measure likewise.  Nothing else in the
+    wide table changes, and only dates on which a value is found are written.
+    """
+    no_genres = F.col("artist_id").isNotNull() & F.col("genres").isNull()
+    no_measures = F.col("track_id").isNotNull() & F.coalesce(*[F.col(m).cast("string") for m in MEASURES]).isNull()
+    wide = store.read("plays_enriched")
+    gaps, counts = store.counted("gaps", wide.where(no_genres | no_measures), gaps=F.count(F.lit(1)))
+    artists = store.once("gap_artists", lk.lookup_artists(gaps.where(no_genres), artist_responses, run_ts))
+    ids = gaps.where(no_measures).select(F.col("track_id").alias("id")).distinct()
+    features = store.once("gap_features", lk.latest_features_for(ids, feature_responses, run_ts))
+
+    known_artists = mg.upsert_artists(store.read("artists_raw"), artists, run_ts)
+    known_features = mg.upsert_features(store.read("features_raw"), features, run_ts)
+    found = en.enrich(gaps, known_artists, known_features).select(
+        *PLAY_KEY, F.col("genres").alias("found_genres"), F.struct(*MEASURES).alias("found")
+    )
+    filled = gaps.join(found, PLAY_KEY).withColumns(
+        {"genres": F.coalesce("genres", "found_genres")} | {m: F.when(no_measures, F.col(f"found.{m}")).otherwise(F.col(m)) for m in MEASURES}
+    )
+    better = (no_genres & F.col("found_genres").isNotNull()) | (no_measures & F.coalesce(*[F.col(f"found.{m}").cast("string") for m in MEASURES]).isNotNull())
+    gained = gaps.join(found, PLAY_KEY).where(better).select(*PLAY_KEY)
+    filled, repaired = store.counted("filled", filled.select(*wide.columns).join(gained, PLAY_KEY, "left_semi"), repaired=F.count(F.lit(1)))
+    if repaired["repaired"]:
+        label = f"repair-{run_stamp(run_ts)}"
+        store.merge("artists_raw", artists, lambda stored: mg.upsert_artists(stored, artists, run_ts), label)
+        store.merge("features_raw", features, lambda stored: mg.upsert_features(stored, features, run_ts), label)
+        store.merge("plays_enriched", filled, lambda stored: mg.replace_rows(stored, filled, PLAY_KEY), label)
+    return counts | repaired
+
+
 def rebuild_enriched(store: TableStore, now) -> None:
     """Replace the whole wide table with a rebuild from all stored plays."""
     rows = en.rebuild_enriched(

@@ -181,6 +181,13 @@ def rebuild_enriched_table(spark: SparkSession, source_dir: str, now: dt.datetim
     return store.read("plays_enriched")
 
 
+def repair_enrichment_gaps(spark: SparkSession, source_dir: str, run_ts: dt.datetime | str = RUN_TS) -> DataFrame:
+    """Fill what enrichment could not find at the time; returns the wide table."""
+    store = open_store(spark, source_dir)
+    jobs.repair_enrichment_gaps(store, landed.artist_responses(spark, source_dir), landed.feature_responses(spark, source_dir), run_ts)
+    return store.read("plays_enriched")
+
+
 PLAYS_CSV_SCHEMA = T.StructType(
     [T.StructField("index", T.LongType())]
     + [T.StructField("listener_id", T.LongType()), T.StructField("played_at", T.TimestampType())]
@@ -374,3 +381,19 @@ SELECT row_number() OVER (ORDER BY listener_id, played_at) - 1 AS index, {_PLAY_
        FALSE AS transformed, TIMESTAMP '2024-04-02 00:00:00' AS updated_at
 FROM capped"""
 )
+
+REPAIR_ENRICHMENT_GAPS_SQL = (
+    f"WITH {ARTIST_RECS_BY_RUN.strip()},{FEATURE_RECS_BY_RUN}"
+    + f""",
+landed AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, response_id DESC, position DESC) AS _w
+           FROM artist_recs WHERE artist_id IS NOT NULL) WHERE _w = 1),
+artists AS (SELECT artist_id, genres FROM stored_artists WHERE artist_id NOT IN (SELECT artist_id FROM landed)
+            UNION ALL SELECT artist_id, {genres_text_sql('genres')} FROM landed),
+features AS (SELECT id, {MEASURE_LIST} FROM stored_features WHERE id NOT IN (SELECT id FROM feature_latest)
+             UNION ALL SELECT id, {MEASURE_LIST} FROM feature_latest),
+se AS ({_STORED_ENRICHED})
+SELECT {', '.join('se.' + c.strip() for c in _PLAY_COLS.split(','))}, coalesce(se.genres, a.genres) AS genres,
+       {', '.join(f'CASE WHEN coalesce({", ".join("se." + m + "::VARCHAR" for m in _MEAS)}) IS NULL THEN f.{m} ELSE se.{m} END AS {m}' for m in _MEAS)},
+       se.updated_at
+FROM se LEFT JOIN artists a ON se.artist_id = a.artist_id LEFT JOIN features f ON se.track_id = f.id"""
+)

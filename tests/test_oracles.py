@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_for, source_dir
-from encore.analytics import listening
+from encore.analytics import audience, listening
 from encore.plans import enrichment, history, increment, landing, monitoring, runs, streams
 
 READ_ONLY = [
@@ -50,6 +50,10 @@ READ_ONLY = [
     (listening.listening_streaks, listening.LISTENING_STREAKS_SQL),
     (listening.artist_daily_rank, listening.ARTIST_DAILY_RANK_SQL),
     (listening.tempo_histogram, listening.TEMPO_HISTOGRAM_SQL),
+    (audience.listener_retention, audience.LISTENER_RETENTION_SQL),
+    (audience.monthly_listener_recap, audience.MONTHLY_LISTENER_RECAP_SQL),
+    (audience.skip_rate_per_track, audience.SKIP_RATE_PER_TRACK_SQL),
+    (audience.related_artists, audience.RELATED_ARTISTS_SQL),
     (history.artist_genre_history, history.ARTIST_GENRE_HISTORY_SQL),
     (history.enrich_as_of, history.ENRICH_AS_OF_SQL),
     (monitoring.ingestion_lag_per_listener, monitoring.INGESTION_LAG_PER_LISTENER_SQL),
@@ -70,6 +74,7 @@ WRITING = [
     (runs.upsert_enriched, runs.UPSERT_ENRICHED_SQL),
     (runs.mark_processed, runs.MARK_PROCESSED_SQL),
     (runs.rebuild_enriched_table, enrichment.REBUILD_ENRICHED_FULL_SQL),
+    (runs.repair_enrichment_gaps, runs.REPAIR_ENRICHMENT_GAPS_SQL),
     (runs.export_increment_csv, runs.EXPORT_INCREMENT_CSV_SQL),
     (streams.stream_dedup_plays, streams.STREAM_DEDUP_PLAYS_SQL),
     (streams.stream_artist_refresh, streams.STREAM_ARTIST_REFRESH_SQL),
