@@ -38,10 +38,10 @@ PRIOR_CONTENT = {
 }
 
 
-def open_store(spark: SparkSession, source_dir: str, stop_at: str | None = None, root: str | None = None) -> TableStore:
+def open_store(spark: SparkSession, source_dir: str) -> TableStore:
     """A new store seeded with the source folder's stored tables."""
     prepare(spark)
-    store = TableStore(spark, root or new_work_dir(spark, "store"), stop_at=stop_at)
+    store = TableStore(spark, new_work_dir(spark, "store"))
     store.create_tables(seed={t: landed.read_table(spark, source_dir, s) for t, s in PRIOR_CONTENT.items()})
     return store
 
@@ -117,7 +117,8 @@ def interrupted_hourly_run(
     spark: SparkSession, source_dir: str, stop_at: str, run_ts: dt.datetime | str = RUN_TS
 ) -> TableStore:
     """Run the hourly job, stop it at ``stop_at``, then rerun it to completion."""
-    store = open_store(spark, source_dir, stop_at=stop_at)
+    store = open_store(spark, source_dir)
+    store.stop_at = stop_at
     inputs = landed_inputs(spark, source_dir)
     try:
         jobs.hourly_run(store, *inputs, run_ts)
