@@ -197,22 +197,30 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _apart(grouped: DataFrame, tagged: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of a bucket's members in different groups that can reach the threshold.
 
-    The largest group of a bucket only meets the others.  Members are dealt to blocks,
-    and each two blocks that have to meet make a cell.  Equal members have equal tags,
-    so common tags are never fewer than common members.
+    The largest group of a bucket only meets the others, and it does so once for all
+    buckets in which it is the largest.  Members are dealt to blocks, and each two blocks
+    that have to meet make a cell.  Equal members have equal tags, so common tags are never
+    fewer than common members.
     """
-    members = grouped.join(tagged.select("id", "n"), "id").withColumn("weight", F.col("n") + PER_DOCUMENT)
-    sizes = members.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
-    buckets = sizes.groupBy("key").agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("total")).where("total > main.weight")
-    buckets = buckets.select(
-        "key", F.col("main.component").alias("main"),
-        F.ceil((F.col("total") - F.col("main.weight")) / BLOCK).alias("others"), F.ceil(F.col("main.weight") / BLOCK).alias("mains"),
-    )
-    dealt = members.join(buckets, "key").selectExpr(
-        "key", "id", "component", "others", "IF(component = main, others + pmod(xxhash64(id), mains), pmod(xxhash64(id), others)) AS own",
-        "explode(sequence(0L, IF(component = main, 0L, mains) + others - 1)) AS met",
-    )
-    cells = dealt.selectExpr("xxhash64(key, least(own, met), greatest(own, met)) AS cell", "id", "component", "own <= met AS left", "own >= met AS right")
+    members = grouped.join(tagged.select("id", (F.col("n") + PER_DOCUMENT).alias("weight")), "id")
+    groups = members.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
+    largest = groups.groupBy("key").agg(F.max_by("component", F.struct("weight", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    others = members.join(largest, "key").where("component != main")
+
+    def blocks(rows: DataFrame, by: str, name: str) -> DataFrame:
+        return rows.groupBy(by).agg(F.ceil(F.sum("weight") / BLOCK).alias(name))
+
+    among = others.where("groups > 2").join(blocks(others, "key", "blocks"), "key").selectExpr(
+        "key", "id", "component", "pmod(xxhash64(id), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS met"
+    ).selectExpr("xxhash64(key, least(own, met), greatest(own, met)) AS cell", "id", "component", "own <= met AS left", "own >= met AS right")
+
+    others = others.select("main", "id", "component", "weight").distinct()
+    mains = members.select(F.col("component").alias("main"), "id", "component", "weight").distinct().join(others.select("main").distinct(), "main", "left_semi")
+    sizes = blocks(others, "main", "theirs").join(blocks(mains, "main", "ours"), "main")
+    across = others.withColumn("left", F.lit(True)).unionByName(mains.withColumn("left", F.lit(False))).join(sizes, "main").selectExpr(
+        "main", "id", "component", "left", "pmod(xxhash64(id), IF(left, theirs, ours)) AS own", "explode(sequence(0L, IF(left, ours, theirs) - 1)) AS met"
+    ).selectExpr("xxhash64(main, IF(left, own, met), IF(left, met, own), 'main') AS cell", "id", "component", "left", "NOT left AS right")
+    cells = among.unionByName(across)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
