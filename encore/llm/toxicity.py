@@ -1,8 +1,9 @@
 """Score texts for toxicity by how well two zstandard dictionaries compress them.
 
-One dictionary holds ordinary text.  The other holds the same and, on top, the words
-that set toxic texts apart.  A window of text that gets shorter with the second one
-has such wording, or wording that shares long stretches with it.  A logistic curve
+One dictionary is trained on passages of ordinary texts, the other on passages of toxic
+ones, cut down to the words that set them apart.  A window of text that gets shorter with
+both than with the ordinary one alone has toxic wording, or wording that shares long
+stretches with it.  A logistic curve
 over a document's windows, fitted on texts that trained neither dictionary, turns
 the differences into a score.
 """
@@ -10,9 +11,10 @@ the differences into a score.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,10 @@ from pyspark.sql import functions as F
 from encore.llm.tables import documents, python_ready
 from encore.llm.words import LOWER, slices, split_words
 
-#: Labelled texts used to fit a model, and the most characters taken of each.
-TRAINING_ROWS = 8000
-TRAINING_CHARS = 10_000
+#: The most labelled texts used to fit a model.
+TRAINING_ROWS = 4000
 WINDOW = 16
-ORDINARY_BYTES = 32 << 10
+ORDINARY_BYTES, TOXIC_BYTES = 32 << 10, 2 << 10
 #: Words are grouped by so many first letters, so that inflected forms count together.
 STEM = 5
 LEVEL = 6
@@ -38,8 +39,8 @@ def _words(text: str) -> list[str]:
     return re.findall(r"[^ \t-\r]+", text.lower())
 
 
-def _telling_words(toxic: list[list[str]], ordinary: list[list[str]]) -> list[str]:
-    """Words whose stem is far commoner in toxic texts, rarest first.
+def _telling_stems(toxic: list[list[str]], ordinary: list[list[str]]) -> set[str]:
+    """First letters of words that are far commoner in toxic texts.
 
     A stem counts once for each pair of neighbours, so that copies of one text
     don't make its words look common.
@@ -54,29 +55,38 @@ def _telling_words(toxic: list[list[str]], ordinary: list[list[str]]) -> list[st
 
     bad, good = places(toxic), places(ordinary)
     n_bad, n_good = sum(map(len, bad.values())) or 1, sum(map(len, good.values())) or 1
-    telling = {s for s, p in bad.items() if len(s) >= STEM - 1 and len(p) >= 8 and len(p) / n_bad > 8 * (len(good.get(s, ())) + 2) / n_good}
-    counts = Counter(word for words in toxic for word in words if word[:STEM] in telling)
-    return [word for word, _ in reversed(counts.most_common(150))]
+    return {s for s, p in bad.items() if len(s) >= STEM - 1 and len(p) >= 8 and len(p) / n_bad > 8 * (len(good.get(s, ())) + 2) / n_good}
+
+
+def _dictionary(texts: list[list[str]], size: int, words: int) -> bytes:
+    """A dictionary trained on all passages of so many ``words``; all of the text where it is too little to train on."""
+    import zstandard
+
+    passages = [(" " + " ".join(text[i : i + words])).encode() for text in texts for i in range(0, len(text), words)]
+    try:
+        return zstandard.train_dictionary(size, passages).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(passages)[-size:]
 
 
 @dataclass
 class ToxicityModel:
     ordinary: bytes  # dictionary of ordinary text
-    toxic: bytes  # the same with toxic wording at its end
+    toxic: bytes  # dictionary of toxic wording
     weights: np.ndarray = field(default_factory=lambda: np.zeros(5))
 
     def _compressor(self, content: bytes):
         import zstandard
 
         options = zstandard.ZstdCompressionParameters.from_level(LEVEL, min_match=LEAST_MATCH, write_content_size=0, write_dict_id=0)
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary = zstandard.ZstdCompressionDict(content.rjust(8, b" "), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=options)
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=options)
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Per text: the largest saving of a window, savings over 2 bytes by text length, length, and a constant."""
         if not hasattr(self, "_pair"):
-            self._pair = self._compressor(self.ordinary).compress, self._compressor(self.toxic).compress
+            self._pair = self._compressor(self.ordinary).compress, self._compressor(self.ordinary + self.toxic).compress
         ordinary, toxic = self._pair
         words = split_words(texts)
         raw, n = LOWER[words.data].tobytes(), words.counts()
@@ -113,32 +123,25 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn from at most ``rows`` rows (text, toxic), chosen by a hash of the text.
+def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
+    """Learn from the texts (doc_id, text) of at most ``rows`` labels (doc_id, toxic).
 
-    Two thirds of them train the dictionaries, the others the curve.  With no toxic
-    or no ordinary text to learn from, every score is the share of toxic rows.
+    Labels are chosen by a hash of doc_id before any text is read; those that are null, or
+    of unknown documents, are left out.  Two thirds of the texts train the dictionaries, the
+    others the curve.  With no toxic or no ordinary text to learn from, every score is the
+    share of toxic rows.
     """
-    import zstandard
-
-    labelled = labelled.where("toxic IS NOT NULL")
-    # A first choice by hash leaves little more than is wanted, however many rows there are.
-    share = int(1.2 * rows / max(1, labelled.count()) * 1_000_000) + 1
-    sample = (
-        labelled.where(F.pmod(F.xxhash64("text", "toxic"), F.lit(1_000_000)) < share).select(F.substring(F.coalesce("text", F.lit("")), 1, TRAINING_CHARS).alias("text"), "toxic")
-        .orderBy(F.xxhash64("text"), "toxic").limit(rows).toPandas()
-    )
+    chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
+    sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = sample.toPandas().sort_values(["doc_id", "text"])
     texts, toxic = sample["text"].tolist(), sample["toxic"].to_numpy(np.int64)
-    part = np.arange(len(texts)) % 3 > 0
+    part = np.array([crc32(f"part {i}".encode()) % 3 > 0 for i in sample["doc_id"]], bool)
     words = [_words(t) if p else [] for t, p in zip(texts, part, strict=True)]
     bad = [w for w, t in zip(words, toxic, strict=True) if t == 1]
     good = [w for w, t in zip(words, toxic, strict=True) if t != 1]
-    passages = [(" " + " ".join(w[i : i + 20])).encode() for w in good for i in range(0, min(len(w), 400), 20)]
-    try:
-        ordinary = zstandard.train_dictionary(ORDINARY_BYTES, passages).as_bytes()
-    except zstandard.ZstdError:  # too little text to choose from: take it all
-        ordinary = b"".join(passages)[-ORDINARY_BYTES:].rjust(8, b" ")
-    model = ToxicityModel(ordinary, ordinary + (" " + " ".join(_telling_words(bad, good))).encode())
+    telling = _telling_stems(bad, good)
+    told = [[w for w in text[i : i + WINDOW] if w[:STEM] in telling] for text in bad for i in range(0, len(text), WINDOW)]
+    model = ToxicityModel(_dictionary(good, ORDINARY_BYTES, 20), _dictionary([t for t in told if t], TOXIC_BYTES, WINDOW))
     rest = np.flatnonzero(~part)
     if len(rest):
         model.weights = _logistic(model.features(pa.array([texts[i] for i in rest])), toxic[rest])
@@ -163,5 +166,5 @@ def toxicity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = documents(spark, source_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    model = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit(docs, labels)
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import sys
@@ -121,10 +122,19 @@ def test_toxicity_is_learnt_from_labels(spark):
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(1600)]
     df = frame(spark, rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(df.where("doc_id < 1200"))
+    model = toxicity.fit(df.select("doc_id", "text"), df.where("doc_id < 1200"))
     scored = toxicity.score_toxicity(df.where("doc_id >= 1200"), model).collect()
     assert len(scored) == 400
     assert sum((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in scored) >= 370
     odd = toxicity.score_toxicity(frame(spark, [(1, None), (2, ""), (None, "x" * 100_000)]), model).collect()
     assert all(0 <= r.score <= 1 for r in odd) and len(odd) == 3
-    assert toxicity.fit(df.where("false")).score(toxicity.pa.array(["text"]))[0] == 0.5
+    assert toxicity.fit(df, df.where("false")).score(toxicity.pa.array(["text"]))[0] == 0.5
+
+
+def test_toxicity_of_held_out_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic IS NOT NULL")
+    scored = toxicity.toxicity_report(spark, folder).where("held_out").join(labels, "doc_id").groupBy("toxic", "predicted").count().collect()
+    n = {(r.toxic, r.predicted): r["count"] for r in scored}
+    assert n[1, 1] / (n[1, 1] + n[1, 0]) >= 0.45
+    assert n.get((0, 1), 0) / (n.get((0, 1), 0) + n[0, 0]) <= 0.04
