@@ -1 +1 @@
-"""Readers of landed payloads, the staged table store and the CSV archive."""
+"""Readers of landed payloads, the versioned table store and the CSV archive."""
