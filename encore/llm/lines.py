@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tables import documents, saved
+from encore.llm.tables import documents, let, saved
 
 #: Shorter lines only go where they repeat exactly: one edit can make another word of them.
 LEAST_CHARS = 20
@@ -23,15 +23,15 @@ PAIRED = 32
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
-def _row_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a key per row: doc_id (null comes last) and a hash of the text."""
+def _row_key() -> list[Column]:
+    """The key of a document: doc_id (null comes last) and a hash of the text."""
     last = F.lit((1 << 63) - 1)
-    return docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), last), "_digest": F.xxhash64("text")})
+    return [F.coalesce(F.col("doc_id").cast("long"), last).alias("_id"), F.xxhash64("text").alias("_digest")]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line that has a word: its place (_id, _digest, pos), text and hash."""
-    rows = _row_keys(docs.select("doc_id", "text")).select("_id", "_digest", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
+    rows = docs.select(*_row_key(), F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
     return rows.where(F.col("line").rlike(NOT_BLANK)).withColumn("h", F.xxhash64("line"))
 
 
@@ -98,30 +98,49 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _with_repeats(docs: DataFrame) -> DataFrame:
-    """The documents with ``_gone``: positions of their repeated lines, null if there are none."""
-    gone = repeated_lines(docs).groupBy("_id", "_digest").agg(F.collect_set("pos").alias("_gone"))
-    return _row_keys(docs).join(gone, ["_id", "_digest"], "left")
+    """Each document as a struct ``doc``, with ``gone``: sorted positions of its repeated lines, null if there are none."""
+    gone = repeated_lines(docs).groupBy("_id", "_digest").agg(F.sort_array(F.collect_set("pos")).alias("gone"))
+    return docs.select(*_row_key(), F.struct("*").alias("doc")).join(gone, ["_id", "_digest"], "left").select("doc", "gone")
+
+
+def _without(lines: Column, gone: Column) -> Column:
+    """The lines whose positions aren't in ``gone``: sorted together, a line to drop stands behind its position."""
+    none = F.lit(None).cast("string").alias("line")
+    marks = F.transform(gone, lambda i: F.struct(i.alias("i"), F.lit(0).alias("is_line"), none))
+    places = F.transform(lines, lambda line, i: F.struct(i.alias("i"), F.lit(1).alias("is_line"), line.alias("line")))
+
+    def kept(rows: Column) -> Column:
+        stays = F.filter(rows, lambda row, k: (row["is_line"] == 1) & ~F.get(rows, k - 1)["i"].eqNullSafe(row["i"]))
+        return F.transform(stays, lambda row: row["line"])
+
+    return let(F.sort_array(F.concat(marks, places)), kept)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines; those left without a word are dropped.
 
     Documents without repeated lines stay as they are, null and empty texts
-    included.  ``n_chars``, if there is such a column, follows the new text.
+    included.  ``n_chars``, if there is such a column, follows the new text; all
+    other columns stay, whatever their names.  Rows with the same doc_id and text
+    count as one document: each keeps the lines that this document keeps.
     """
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    found = _with_repeats(docs).withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-    found = found.where(F.col("_gone").isNull() | F.col("text").rlike(NOT_BLANK))
+    text = F.array_join(_without(F.split("doc.text", "\n", -1), F.col("gone")), "\n")
+    changed = F.col("gone").isNotNull()
+    found = _with_repeats(docs).select("doc", "gone", F.when(changed, text).otherwise(F.col("doc.text")).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        found = found.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(length))
-    return found.select(docs.columns)
+        new["n_chars"] = F.when(changed, length).otherwise(F.col("doc.n_chars"))
+    return found.where(~changed | F.col("text").rlike(NOT_BLANK)).select(
+        *[new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns]
+    )
 
 
 def repeated_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per document: its lines, how many of them repeat an earlier one, and their positions."""
-    lines = F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long")
-    gone = F.coalesce("_gone", F.array().cast("array<int>"))
-    return _with_repeats(documents(spark, source_dir)).select(
-        "doc_id", lines.alias("n_lines"), F.size(gone).cast("long").alias("n_removed"), F.sort_array(gone).alias("removed_lines")
+    """Per document: its lines (none for a null text), how many of them repeat an earlier one, and their positions."""
+    text = F.col("doc.text")
+    lines = F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n", -1))).cast("long")
+    gone = F.coalesce("gone", F.array().cast("array<int>"))
+    return _with_repeats(documents(spark, source_dir).select("doc_id", "text")).select(
+        "doc.doc_id", lines.alias("n_lines"), F.size(gone).cast("long").alias("n_removed"), gone.alias("removed_lines")
     )

@@ -16,6 +16,8 @@ from encore.llm.tables import documents, let
 
 #: Characters looked at on either side of a span for words that confirm or deny it.
 CONTEXT = 40
+#: Characters of the blocks in which that context is looked up, so that a long text isn't read anew for every span.
+BLOCK = 1000
 #: Spans that score less are dropped, except those of kinds that need no context.
 THRESHOLD = 0.5
 
@@ -85,38 +87,50 @@ BASE = tuple(kind.name for kind in KINDS if kind.always)
 DENIALS = "example|sample|version|isbn|order|invoice"
 
 
+def _running_sum(values: Column) -> Column:
+    """Sums of the array up to each place, in as many passes as its size has binary digits."""
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(
+        steps, values, lambda sums, step: F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0)))
+    )
+
+
+def _part(blocks: Column, start: Column, length: Column) -> Column:
+    """At most ``length`` characters from ``start`` on, of a text cut into blocks of BLOCK characters."""
+    block = F.floor(start / BLOCK).cast("int")
+    return F.substring(F.concat_ws("", F.get(blocks, block), F.get(blocks, block + 1)), start - block * BLOCK + 1, length)
+
+
 def _kind_spans(text: Column, rank: int, kind: Kind) -> Column:
-    """Spans of one kind: the text between matches and the matches themselves give the positions."""
+    """Spans of one kind: the text between matches and the matches themselves give the positions.
+
+    The time grows in proportion to the text and to its number of matches, but for a logarithm.
+    """
     pieces, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
 
-    def score(start: Column, end: Column) -> Column:
-        before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
-        near = F.lower(F.concat_ws(" ", before, F.substring(text, end + 1, F.lit(CONTEXT))))
+    def score(blocks: Column, start: Column, end: Column) -> Column:
+        before = _part(blocks, F.greatest(start - CONTEXT, F.lit(0)), F.least(start, F.lit(CONTEXT)))
+        near = F.lower(F.concat_ws(" ", before, _part(blocks, end, F.lit(CONTEXT))))
         raised = F.when(near.rlike(rf"\b(?:{kind.hints})\b"), 0.3).otherwise(0.0)
         lowered = F.when(near.rlike(rf"\b(?:{DENIALS})\b"), 0.2).otherwise(0.0)
         return F.least(F.lit(1.0), F.lit(kind.score) + raised - lowered)
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["piece"])
-        end = start + F.coalesce(F.char_length(piece["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    located = F.aggregate(
-        F.arrays_zip(pieces.alias("piece"), found.alias("found")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans")),
-        step,
-        lambda state: state["spans"],
-    )
+    lengths = F.zip_with(pieces, found, lambda piece, match: F.char_length(piece) + F.coalesce(F.char_length(match), F.lit(0)))
+    located = F.zip_with(found, let(lengths, _running_sum), lambda match, end: F.struct(match.alias("found"), end.alias("end")))
     valid = F.filter(located, lambda s: s["found"].isNotNull() & (kind.valid(s["found"]) if kind.valid else F.lit(True)))
-    scored = F.transform(
-        valid,
-        lambda s: F.struct(
-            s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"),
-            F.lit(kind.name).alias("kind"), score(s["start"], s["end"]).alias("score"),
-        ),
-    )
-    kept = scored if kind.always else F.filter(scored, lambda s: s["score"] >= THRESHOLD)
+
+    def scored(blocks: Column) -> Column:
+        def span(s: Column) -> Column:
+            start = s["end"] - F.char_length(s["found"])
+            return F.struct(
+                start.alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"),
+                F.lit(kind.name).alias("kind"), score(blocks, start, s["end"]).alias("score"),
+            )
+
+        return F.transform(valid, span)
+
+    spans = let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), scored)
+    kept = spans if kind.always else F.filter(spans, lambda s: s["score"] >= THRESHOLD)
     return F.when(text.rlike(kind.pattern), kept).otherwise(F.array().cast(SPANS))
 
 
@@ -124,7 +138,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "found")
     """The documents with an array of spans (start, rank, end, kind, score), ordered by start, then kind.
 
     Spans of email, ip, card and phone stay whatever their score; the other
-    kinds need context words or a checksum to reach the threshold.
+    kinds need context words or a checksum to reach the threshold.  All rows stay,
+    repeated ones included; a column that is already named ``into`` is replaced.
     """
     whole = F.coalesce(docs[text], F.lit(""))
     spans = [_kind_spans(whole, rank, kind) for rank, kind in enumerate(KINDS)]

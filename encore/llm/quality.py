@@ -23,6 +23,7 @@ WINDOW = 8
 
 #: Rows of the sample on which rules are timed; the verdict doesn't depend on it.
 SAMPLE_ROWS = 2000
+SAMPLE_PARTS = 8
 
 
 def words(text: Column) -> Column:
@@ -73,16 +74,19 @@ def repeated_words(word_list: Column, window: int = WINDOW) -> Column:
 
 
 def with_metrics(docs: DataFrame) -> DataFrame:
-    """The documents with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
-    text = F.coalesce(docs["text"], F.lit(""))
-    found = docs.select("*", words(docs["text"]).alias("_words"))
+    """The documents with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
+
+    All rows stay, repeated ones included; columns that already have these names are replaced.
+    """
+    found = docs.select(F.struct("*").alias("doc"), words(docs["text"]).alias("words"))
+    text = F.coalesce("doc.text", F.lit(""))
     return found.select(
-        *[c for c in docs.columns if c not in METRICS],
-        F.size("_words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        *[F.col("doc").getField(c).alias(c) for c in docs.columns if c not in METRICS],
+        F.size("words").cast("long").alias("n_words"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        duplicate_lines(docs["text"]).alias("n_dup_lines"),
-        repeated_words(F.col("_words")).alias("n_repeat_words"),
+        duplicate_lines(text).alias("n_dup_lines"),
+        repeated_words(F.col("words")).alias("n_repeat_words"),
     )
 
 
@@ -106,8 +110,10 @@ RULES: dict[str, Callable[[Column], Column]] = {
 
 
 def cascade_order(docs: DataFrame, rules: Mapping[str, Callable[[Column], Column]] = RULES, rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of the rules by rejections per second on a sample of ``rows`` rows, highest first."""
-    sample = saved(docs.select("text").limit(rows), "quality-sample")
+    """Names of the rules by rejections per second on a sample of about ``rows`` rows, highest first."""
+    total = docs.count()
+    sample = docs.select("text").sample(min(1.0, rows / max(total, 1)), seed=1)
+    sample = saved(sample.repartition(SAMPLE_PARTS), "quality-sample")
     text = F.coalesce(F.col("text"), F.lit(""))
     worth = {}
     for name, rule in {"": lambda _: F.lit(False), **rules}.items():
