@@ -311,7 +311,7 @@ FROM latest_features l LEFT JOIN stored_features s ON l.id = s.id"""
 )
 
 
-def _upsert_into_enriched(rows_cte: str, now: str = "TIMESTAMP '2024-04-02 00:00:00'") -> str:
+def upsert_into_enriched(rows_cte: str, now: str = "TIMESTAMP '2024-04-02 00:00:00'") -> str:
     return f"""{rows_cte},
 se AS ({_STORED_ENRICHED})
 SELECT r.*, CASE WHEN se.listener_id IS NOT NULL THEN se.updated_at ELSE {now} END AS updated_at
@@ -321,28 +321,28 @@ SELECT * FROM se WHERE NOT EXISTS (
   SELECT 1 FROM rows r WHERE r.listener_id = se.listener_id AND r.played_at = se.played_at)"""
 
 
-_ENRICH_ROWS = f"""
+ENRICH_ROWS = f"""
 SELECT p.listener_id, p.played_at, p.track_id, p.track_name, p.artist_id, p.artist_name, p.album_name,
        a.genres, {', '.join('f.' + m for m in _MEAS)}
 FROM plays p LEFT JOIN artists a ON p.artist_id = a.artist_id LEFT JOIN features f ON p.track_id = f.id"""
 
-ENRICH_PENDING_SQL = _upsert_into_enriched(
+ENRICH_PENDING_SQL = upsert_into_enriched(
     f"""WITH plays AS (SELECT {_PLAY_COLS.replace('played_at', "timezone('UTC', played_at) AS played_at")}
                   FROM stored_plays WHERE transformed = FALSE),
 artists AS (SELECT artist_id, genres FROM stored_artists),
 features AS (SELECT id, {MEASURE_LIST} FROM stored_features),
-rows AS ({_ENRICH_ROWS})"""
+rows AS ({ENRICH_ROWS})"""
 )
 
-UPSERT_ENRICHED_SQL = _upsert_into_enriched(
+UPSERT_ENRICHED_SQL = upsert_into_enriched(
     f"""WITH plays AS (SELECT {_PLAY_COLS.replace('played_at', "timezone('UTC', played_at) AS played_at")}
                   FROM stored_plays WHERE CAST(timezone('UTC', played_at) AS DATE) = DATE '2024-02-20'),
 artists AS (SELECT artist_id, genres FROM stored_artists),
 features AS (SELECT id, {MEASURE_LIST} FROM stored_features),
-rows AS ({_ENRICH_ROWS})"""
+rows AS ({ENRICH_ROWS})"""
 )
 
-HOURLY_RUN_SQL = _upsert_into_enriched(
+HOURLY_RUN_SQL = upsert_into_enriched(
     "WITH "
     + AFTER_CURSOR_CTE
     + ","
@@ -369,7 +369,7 @@ plays AS (
   FROM stored_plays WHERE transformed = FALSE
   UNION ALL SELECT {_PLAY_COLS} FROM capped
 ),
-rows AS ({_ENRICH_ROWS})"""
+rows AS ({ENRICH_ROWS})"""
 )
 
 RECOVER_INTERRUPTED_RUN_SQL = HOURLY_RUN_SQL

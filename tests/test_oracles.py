@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_for, source_dir
-from encore.analytics import audience, listening
-from encore.plans import enrichment, history, increment, landing, monitoring, runs, streams
+from encore.analytics import audience, dashboard, listening
+from encore.plans import enrichment, history, increment, landing, monitoring, recovery, runs, streams
 
 READ_ONLY = [
     (landing.flatten_plays, landing.FLATTEN_PLAYS_SQL),
@@ -54,6 +54,8 @@ READ_ONLY = [
     (audience.monthly_listener_recap, audience.MONTHLY_LISTENER_RECAP_SQL),
     (audience.skip_rate_per_track, audience.SKIP_RATE_PER_TRACK_SQL),
     (audience.related_artists, audience.RELATED_ARTISTS_SQL),
+    (dashboard.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
+    (recovery.unfetched_history, recovery.UNFETCHED_HISTORY_SQL),
     (history.artist_genre_history, history.ARTIST_GENRE_HISTORY_SQL),
     (history.enrich_as_of, history.ENRICH_AS_OF_SQL),
     (monitoring.ingestion_lag_per_listener, monitoring.INGESTION_LAG_PER_LISTENER_SQL),
@@ -75,6 +77,8 @@ WRITING = [
     (runs.mark_processed, runs.MARK_PROCESSED_SQL),
     (runs.rebuild_enriched_table, enrichment.REBUILD_ENRICHED_FULL_SQL),
     (runs.repair_enrichment_gaps, runs.REPAIR_ENRICHMENT_GAPS_SQL),
+    (recovery.recover_missed_plays, recovery.RECOVER_MISSED_PLAYS_SQL),
+    (recovery.identify_local_files, recovery.IDENTIFY_LOCAL_FILES_SQL),
     (runs.export_increment_csv, runs.EXPORT_INCREMENT_CSV_SQL),
     (streams.stream_dedup_plays, streams.STREAM_DEDUP_PLAYS_SQL),
     (streams.stream_artist_refresh, streams.STREAM_ARTIST_REFRESH_SQL),
