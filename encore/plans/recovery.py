@@ -1,5 +1,5 @@
 """Jobs that mend the listening history: plays that hourly runs never reach, stretches that
-were never fetched, and plays of local files without ids."""
+were never fetched, plays of local files without ids, and tables that were lost."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.functions.timeparse import cursor_or_lookback, run_stamp, ts_lit
 from encore.operators import coverage
@@ -15,13 +16,14 @@ from encore.operators import lookup as lk
 from encore.operators import merge as mg
 from encore.operators import pages as pg
 from encore.operators.cursor import LOOKBACK_DAYS
+from encore.operators.latest import latest_by
 from encore.operators.plays import collapse_plays
 from encore.plans import jobs, runs
 from encore.plans.increment import AFTER_CURSOR_CTE, ARTIST_RECS_BY_RUN, FEATURE_RECS_BY_RUN
 from encore.plans.sql_fragments import ITEMS_CTE, MEASURE_LIST, genres_text_sql
-from encore.schemas import PLAY_COLUMNS, PLAY_KEY
+from encore.schemas import FEATURES_RAW, MEASURES, PLAY_COLUMNS, PLAY_KEY, measure_type
 from encore.session import prepare
-from encore.sources import landed
+from encore.sources import archive, landed
 from encore.sources.store import TableStore
 
 
@@ -167,3 +169,35 @@ SELECT listener_id, e AS gap_start, (SELECT min(s) FROM known k WHERE k.listener
        epoch_us(e) // 1000 AS refetch_after_ms
 FROM ends WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.listener_id = ends.listener_id AND k.s <= ends.e AND k.e > ends.e)"""
 )
+
+
+ARTISTS_CSV_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("index", "artist_id", "artist_name", "genres")] + [T.StructField("updated_at", T.TimestampType())]
+)
+FEATURES_CSV_SCHEMA = T.StructType(
+    [T.StructField("index", T.StringType()), T.StructField("id", T.StringType())]
+    + [T.StructField(m, measure_type(m)) for m in MEASURES]
+    + [T.StructField("updated_at", T.TimestampType())]
+)
+
+
+def restore_tables(store: TableStore, archive_dir: str) -> None:
+    """Rebuild the three raw tables from nothing but the CSV archives of past runs.
+
+    Runs count in the order of their stamps: a later one replaces all columns of a key, as
+    its upsert did.  All runs are read in one pass, and each key keeps its latest row.
+    Restored plays are pending, so the next enrichment makes their wide rows anew.  The
+    plays are written last; until then a rerun starts over.
+    """
+
+    def newest(dataset: str, schema: T.StructType, key: list[str]) -> DataFrame:
+        values = [c for c in schema.fieldNames() if c not in ("index", *key)]
+        return latest_by(archive.read_runs(store.spark, archive_dir, dataset, schema), key, ["run_stamp"], values)
+
+    artists = newest("artists_raw", ARTISTS_CSV_SCHEMA, ["artist_id"]).withColumn("genres", F.from_json("genres", "array<string>"))
+    features = newest("audio_features_raw", FEATURES_CSV_SCHEMA, ["id"]).drop("run_stamp")
+    no_features = store.spark.createDataFrame([], FEATURES_RAW)
+    plays = newest("recent_plays_raw", runs.PLAYS_CSV_SCHEMA, PLAY_KEY)
+    store.write("artists_raw", mg.artist_batch_rows(artists.withColumnRenamed("updated_at", "fetched_at"), None), whole=True, label="restore")
+    store.write("features_raw", mg.merge_features(no_features, features), whole=True, label="restore")
+    store.write("plays_raw", plays, whole=True, label="restore")

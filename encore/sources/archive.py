@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.session import hadoop_path
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _CSV_OPTIONS = {
@@ -48,7 +50,7 @@ def write_csv(df: DataFrame, archive_dir: str, dataset: str, stamp: str) -> str:
 _EMPTY_MARKER = "\u0000empty\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     reader = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST")
     for k, v in _CSV_OPTIONS.items():
         if k != "emptyValue":
@@ -58,3 +60,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.withColumns(
         {c: F.when(F.col(c) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(c)) for c in strings}
     )
+
+
+def read_runs(spark: SparkSession, archive_dir: str, dataset: str, schema: T.StructType) -> DataFrame:
+    """One dataset of every archived run, each row with its run's stamp (``run_stamp``).
+
+    Datasets that a stopped run left incomplete are passed over.
+    """
+    fs, pattern = hadoop_path(spark, dataset_path(archive_dir, dataset, "*") + "/_SUCCESS")
+    paths = [entry.getPath().getParent().toString() for entry in fs.globStatus(pattern) or []]
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("run_stamp", F.lit(""))
+    stamp = F.regexp_extract("_metadata.file_path", r"_([0-9]{14})/[^/]*$", 1)
+    return read_csv(spark, paths, schema).select("*", stamp.alias("run_stamp"))

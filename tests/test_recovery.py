@@ -6,10 +6,13 @@ import datetime as dt
 
 import pytest
 from conftest import source_dir
+from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.operators.coverage import unfetched_history
-from encore.plans import recovery, runs
+from encore.plans import jobs, recovery, runs
+from encore.session import new_work_dir
+from encore.sources.store import TableStore
 
 DAY = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -59,3 +62,39 @@ def test_repeating_a_job_changes_nothing(spark, job):
     assert run("2024-04-02T00:00:00Z") > 0
     before = tables()
     assert run("2024-04-02T01:00:00Z") == 0 and tables() == before
+
+
+def rows(df, without=()):
+    return sorted(map(repr, df.drop(*without).collect()))
+
+
+def test_archives_give_back_what_the_runs_loaded(spark):
+    inputs, archives = runs.landed_inputs(spark, source_dir("sf0.001")), new_work_dir(spark, "archives")
+    store, restored = (TableStore(spark, new_work_dir(spark, "store")) for _ in range(2))
+    store.create_tables()
+    for day in ("2024-03-10T00:00:00Z", "2024-04-02T00:00:00Z"):
+        jobs.ingest_increment(store, *inputs, day, archive_dir=archives)
+    recovery.restore_tables(restored, archives)
+    for table in ("plays_raw", "artists_raw", "features_raw"):
+        assert rows(restored.read(table)) == rows(store.read(table)) != []
+
+
+def test_a_later_run_wins_and_texts_come_back_unchanged(spark):
+    texts = ['a,"b"', "", None, " outer ", "back\\slash\\", "two\nlines\r\n", '""', "NULL", "\\N", "\\"]  # made up to break CSV
+    archives, store = new_work_dir(spark, "archives"), TableStore(spark, new_work_dir(spark, "store"))
+    plays = "listener_id long, played_at timestamp, track_id string, track_name string, artist_id string, artist_name string, album_name string"
+    no_artists = spark.createDataFrame([], "artist_id string, artist_name string, genres array<string>")
+    no_features = spark.createDataFrame([], schemas.FEATURES_RAW).withColumns({"listener_id": F.lit(0), "played_at": F.current_timestamp()})
+    for stamp, names in (("2024-03-02T00:00:00Z", texts), ("2024-03-01T00:00:00Z", ["older"] * len(texts))):
+        batch = [(i, at(0) + dt.timedelta(microseconds=i), "t", name, None, "", name) for i, name in enumerate(names)]
+        jobs.archive_batches(spark.createDataFrame(batch, plays), no_artists, no_features, archives, stamp)
+    recovery.restore_tables(store, archives)
+    found = sorted((r.listener_id, r.track_name, r.artist_id, r.artist_name, r.album_name, r.updated_at.day, r.transformed) for r in store.read("plays_raw").collect())
+    assert found == [(i, name, None, "", name, 2, False) for i, name in enumerate(texts)]
+    assert store.read("artists_raw").count() == store.read("features_raw").count() == 0
+
+
+def test_no_archives_restore_empty_tables(spark):
+    store = TableStore(spark, new_work_dir(spark, "store"))
+    recovery.restore_tables(store, new_work_dir(spark, "archives"))
+    assert store.read("plays_raw").count() == 0
