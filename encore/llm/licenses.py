@@ -1,8 +1,10 @@
 """Find licence notices in texts: set phrases, and templates with optional and replaceable parts.
 
-A template is a line of plain words with markup: ``[[words]]`` may be left out,
+A template is plain wording with markup: ``[[words]]`` may be left out,
 ``{{n}}`` stands for up to n words of any kind.  It is compiled into an automaton
-over words; a text is accepted where all mandatory words follow in order.
+over words; a text is accepted where all mandatory words follow in order.  Where
+several templates accept the words from one place on, the longest match counts, so
+a licence isn't taken for a shorter one that begins alike.
 
 Words are runs of digits, letters a-z and characters beyond ASCII, after A-Z are
 lower-cased.  A null text counts as empty.
@@ -17,26 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.llm.license_templates import TEMPLATES
 from encore.llm.tables import documents, python_ready
-from encore.llm.words import NOT_ALPHANUMERIC, slices, split_words
+from encore.llm.words import NOT_ALPHANUMERIC, Words, slices, split_words
 
 #: Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Wording of common licence notices.  Each begins with a mandatory word.
-TEMPLATES = [
-    ("mit", "released under [[the terms of]] the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files [[the software]] to deal in the software without restriction"),
-    ("apache-2", "licensed under the apache license version 2 0 [[the license]] [[you may not use this file except in compliance with the license]]"),
-    ("cc-by-nc", "licensed under [[a]] [[the]] [[creative commons]] cc by nc [[{{1}} 0]] [[{{1}} license]]"),
-    ("cc-by-nc", "creative commons attribution noncommercial [[{{2}}]] license"),
-    ("cc-by-sa", "licensed under [[a]] [[the]] [[creative commons]] cc by sa [[{{1}} 0]]"),
-    ("gpl-3", "licensed under the [[terms of the]] gnu general public license [[as published by the free software foundation]] [[either]] version 3"),
-    ("gpl-2", "licensed under the [[terms of the]] gnu general public license [[as published by the free software foundation]] [[either]] version 2"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
-]
-
 MATCHES = "n_words long, places array<struct<word:long,label:string>>, notices array<struct<word:long,length:long,label:string>>"
 
 
@@ -62,6 +51,10 @@ class Automaton:
                     self.words.append(None)
             else:
                 self.words.append(word_hash(part))
+        #: The words before the first part that may be absent or replaced.
+        self.lead = self.words[: min([*self.skips, len(self.words)])]
+        if not self.lead:
+            raise ValueError(f"a template must begin with a word that has to stand: {template!r}")
 
     def _closure(self, states: set[int]) -> set[int]:
         todo = list(states)
@@ -84,6 +77,15 @@ class Automaton:
         return best
 
 
+def _standing(words: Words, hashes: np.ndarray, phrase: list[int]) -> list[int]:
+    """Where the words of ``phrase`` stand in a row within one text."""
+    at = np.flatnonzero(hashes == np.uint64(phrase[0]))
+    at = at[at + len(phrase) <= words.first[words.doc[at] + 1]]
+    for k, word in enumerate(phrase[1:], 1):
+        at = at[hashes[at + k] == np.uint64(word)]
+    return at.tolist()
+
+
 def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:
     """Per row: doc_id, n_words, places (start and label of each phrase) and notices (start, length and label of each template match)."""
 
@@ -96,18 +98,18 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases:
             places: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             notices: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for phrase, label in wanted:
-                at = np.flatnonzero(hashes == np.uint64(phrase[0]))
-                at = at[at + len(phrase) <= first[words.doc[at] + 1]]
-                for k, word in enumerate(phrase[1:], 1):
-                    at = at[hashes[at + k] == np.uint64(word)]
-                for i in at.tolist():
+                for i in _standing(words, hashes, phrase):
                     places[words.doc[i]].append({"word": i - int(first[words.doc[i]]), "label": label})
-            starts = {begin: np.flatnonzero(hashes == np.uint64(begin)).tolist() for begin in {a.words[0] for a, _ in automata}}
+            longest: dict[int, tuple[int, set[str]]] = {}
             for automaton, label in automata:
-                for i in starts[automaton.words[0]]:
-                    doc = words.doc[i]
-                    if length := automaton.match(hashes[i : min(first[doc + 1], i + len(automaton.words))]):
-                        notices[doc].append({"word": i - int(first[doc]), "length": length, "label": label})
+                for i in _standing(words, hashes, automaton.lead):
+                    length = automaton.match(hashes[i : first[words.doc[i] + 1]])
+                    best, labels = longest.get(i, (1, set()))
+                    if length >= best:
+                        longest[i] = length, {label} | (labels if length == best else set())
+            for i, (length, labels) in sorted(longest.items()):
+                doc = words.doc[i]
+                notices[doc] += [{"word": i - int(first[doc]), "length": length, "label": label} for label in sorted(labels)]
             kind = dict(zip(("places", "notices"), (pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())])), pa.list_(pa.struct([("word", pa.int64()), ("length", pa.int64()), ("label", pa.string())]))), strict=True))
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": batch.column("doc_id"), "n_words": words.counts(), "places": pa.array(places, kind["places"]), "notices": pa.array(notices, kind["notices"])}

@@ -84,6 +84,38 @@ def test_licence_phrases_and_templates(spark):
     }
 
 
+def longest_match(template, words):
+    """Length of the longest beginning of ``words`` that the template accepts, by a regular expression."""
+    pattern = ""
+    for part in re.findall(r"\[\[|\]\]|\{\{\d+\}\}|\w+", template.lower()):
+        marks = {"[[": "(?:", "]]": ")?"}
+        pattern += marks.get(part) or (rf"(?:\S+ ){{0,{part[2:-2]}}}" if part[0] == "{" else part + " ")
+    return max((n for n in range(1, len(words) + 1) if re.fullmatch(pattern, "".join(w + " " for w in words[:n]))), default=0)
+
+
+def test_templates_accept_what_regular_expressions_do(spark):
+    rng = random.Random(5)
+    templates = [("x", "a b [[c]] {{2}} a"), ("y", "a [[b [[c a]]]] c"), ("z", "b {{1}} [[a a]] b c"), ("w", "a b c a")]
+    rows = [(i, " ".join(rng.choices("abc", k=rng.randrange(12)))) for i in range(300)]
+    for r in licenses.scan(frame(spark, rows), templates).collect():
+        text, expected = dict(rows)[r.doc_id].split(), set()
+        for at in range(len(text)):
+            lengths = {label: longest_match(template, text[at:]) for label, template in templates}
+            expected |= {(at, n, label) for label, n in lengths.items() if n and n == max(lengths.values())}
+        assert {(n.word, n.length, n.label) for n in r.notices} == expected
+
+
+def test_whole_licences_are_told_apart(spark):
+    filled = {}
+    for k, (label, template) in enumerate(licenses.TEMPLATES):
+        # Every optional part stands, and made-up names fill what may be replaced.
+        filled[k] = label, re.sub(r"\{\{\d+\}\}", "Example", re.sub(r"\[\[|\]\]", " ", template))
+    header = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"
+    filled[100], filled[101] = ("gpl-3", header), ("gpl-2", header.replace("either version 3", "either version 2"))
+    found = licenses.scan(frame(spark, [(k, "Copyright Example. " + text) for k, (_, text) in filled.items()])).collect()
+    assert {r.doc_id: {n.label for n in r.notices} for r in found} == {k: {label} for k, (label, _) in filled.items()}
+
+
 def test_leaks_are_found_whole_or_nearly_and_nothing_else(spark):
     rng = random.Random(7)
     vocabulary = [f"term{i}" for i in range(3000)] + ["the", "of"] * 300
