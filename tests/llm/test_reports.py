@@ -8,8 +8,11 @@ import random
 import re
 import sys
 import time
+from itertools import accumulate, combinations
 from pathlib import Path
+from zlib import crc32
 
+import numpy as np
 import pytest
 
 sys.path.insert(0, str(Path(__file__).parent))
@@ -17,7 +20,7 @@ from test_texts import spans
 from texts import frame, words
 
 import corpus_pipeline
-from encore.llm import licenses, lines, personal_data, quality
+from encore.llm import contamination, licenses, lines, near_duplicates, packing, passages, personal_data, quality, token_files
 
 LINE = "a line that stands in several documents of this table"
 
@@ -83,6 +86,69 @@ def test_repeated_line_report(spark, tables):
     assert found == expected
 
 
+def test_near_duplicate_report(spark, tables):
+    folder, rows = tables
+    sets = {}
+    for i, text in rows:
+        w = [word.translate({c: c + 32 for c in range(65, 91)}) for word in words(text)]
+        sets[i] = {tuple(w[k : k + 2]) for k in range(max(1, len(w) - 1))} if w else set()
+    group = {i: i for i in sets}
+    for a, b in combinations(sets, 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicate_report(spark, folder).collect()}
+    assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+def test_repeated_passage_report(spark, tables):
+    folder, rows = tables
+    seen, expected = set(), {}
+    for i, text in rows:
+        w, gone = words(text), set()
+        for k in range(len(w) - 19):
+            window = tuple(w[k : k + 20])
+            gone |= set(range(k, k + 20)) if window in seen else set()
+            seen.add(window)
+        left = " ".join(word for k, word in enumerate(w) if k not in gone)
+        expected[i] = (len(w), len(gone), hashlib.sha256(left.encode()).hexdigest())
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in passages.repeated_passage_report(spark, folder).collect()} == expected
+
+
+def test_leak_report_names_the_one_document_with_an_item(spark, tables):
+    folder, _ = tables
+    assert {r.doc_id for r in contamination.leak_report(spark, folder).collect()} == {44}
+
+
+def token_ids(rows, name):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("needs TOKENIZER_DIR")
+    tokenizer = pytest.importorskip("tokenizers").Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}.json")
+    return {i: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4") for i, text in rows}
+
+
+def test_token_file_report(spark, tables):
+    folder, rows = tables
+    ids = token_ids(rows, "byte_bpe_50k")
+    starts = dict(zip(sorted(ids), accumulate([0, *(len(ids[i]) for i in sorted(ids))])))
+    found = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.token_file_report(spark, folder).collect()}
+    assert found == {i: (starts[i], len(own), crc32(own.tobytes())) for i, own in ids.items()}
+
+
+def test_packing_report(spark, tables):
+    folder, rows = tables
+    ids, at, filled = token_ids(rows, "word_bpe_49k"), {}, {}
+    for r in sorted(packing.packing_report(spark, folder).collect(), key=lambda r: (r.doc_id, r.start)):
+        assert r.start == at.get(r.doc_id, 0) and r.doc_tokens == len(ids[r.doc_id])
+        at[r.doc_id] = r.start + r.length
+        assert r.ids_crc32 == crc32(ids[r.doc_id][r.start : at[r.doc_id]].tobytes())
+        filled.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert at == {i: len(own) for i, own in ids.items()}
+    for pieces in filled.values():
+        ends = list(accumulate(length for _, length in sorted(pieces)))
+        assert [offset for offset, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 4096
+
+
 def test_pipeline_packs_what_all_stages_keep(spark, tables):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("needs TOKENIZER_DIR")
