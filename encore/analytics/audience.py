@@ -6,8 +6,6 @@ Dates, weeks and months are UTC.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -91,87 +89,75 @@ def skip_rates(plays: DataFrame) -> DataFrame:
     )
 
 
-#: Artists in a block; the listeners that two blocks share are counted as one matrix.
-BLOCK = 1000
-#: Rows and listeners taken into one matrix product.
-ROWS, COLUMNS = 200_000, 4096
+#: Most artists in a block, and about as many rows as a block should have.
+BLOCK, ROWS = 100_000, 2_000_000
+#: Pairs of artists counted at a time.
+PAIRS = 2_000_000
 
 
-def _shared(cells: Iterator[pa.RecordBatch], k: int, min_common: int, size: int) -> Iterator[pa.RecordBatch]:
-    """For each artist of a cell's blocks, its ``k`` closest artists of the other block.
+def _closest(cell: tuple[int, int], own: pa.Table, other: pa.Table, widest: list[int], k: int, min_common: int) -> pa.Table:
+    """For each artist of a block, its ``k`` closest artists of an ``other`` block (or of its own).
 
-    Rows are sorted by cell and listener.  Each cell has one matrix of common listeners, to
-    which the listeners are added piece by piece.
+    Both tables have a row (place, listener_id) per artist and listener.  Artists who share
+    none but the ``widest`` listeners are not paired, so these must be fewer than ``min_common``.
     """
-    common, sizes, cell = np.zeros((size, size), np.float32), np.zeros((2, size)), None
-    waiting: list[pa.RecordBatch] = []
-
-    def add(rows: pa.Table) -> None:
-        listener, place, listeners, left, right = (rows[c].to_numpy() for c in ("listener_id", "place", "listeners", "left", "right"))
-        sizes[0, place[left]], sizes[1, place[right]] = listeners[left], listeners[right]
-        _, column = np.unique(listener, return_inverse=True)
-        for start in range(0, int(column.max()) + 1, COLUMNS):
-            own = (column >= start) & (column < start + COLUMNS)
-            sides = np.zeros((2, size, COLUMNS), np.float32)
-            for side, at in enumerate((own & left, own & right)):
-                sides[side, place[at], column[at] - start] = 1
-            np.add(common, sides[0] @ sides[1].T, out=common)
-
-    def closest() -> Iterator[pa.RecordBatch]:
-        first, second = cell
-        for a, b, counts, own, other in ((first, second, common, *sizes), (second, first, common.T, *sizes[::-1])):
-            similar = np.where(counts >= min_common, counts / np.maximum(own[:, None] + other - counts, 1), -1)
-            if a == b:
-                np.fill_diagonal(similar, -1)
-            best = np.argsort(-similar, axis=1, kind="stable")[:, :k]
-            x, y = np.nonzero(np.take_along_axis(similar, best, axis=1) > 0)
-            z = best[x, y]
-            columns = [np.full(len(x), a), x, np.full(len(x), b), z, counts[x, z].astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["block", "place", "other_block", "other_place", "common"])
-            if a == b:
-                break
-
-    def flush(end: bool) -> None:
-        """Add the listeners that are complete: all but the last, or all at the ``end`` of a cell."""
-        rows = pa.Table.from_batches(waiting)
-        listener = rows["listener_id"].to_numpy()
-        cut = len(rows) if end else int(np.searchsorted(listener, listener[-1]))
-        waiting[:] = rows.slice(cut).to_batches()
-        if cut:
-            add(rows.slice(0, cut))
-
-    for batch in cells:
-        keys = np.stack([batch.column(c).to_numpy() for c in ("first", "second")], axis=1)
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-        for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
-            if start == stop:
-                continue
-            if cell is not None and cell != tuple(keys[start]):
-                flush(True)
-                yield from closest()
-                common[:], sizes[:] = 0, 0
-            cell = tuple(keys[start].tolist())
-            waiting.append(batch.slice(start, stop - start))
-            if sum(map(len, waiting)) > ROWS:
-                flush(False)
-    if cell is not None:
-        flush(True)
-        yield from closest()
+    block, other_block = (x.as_py() for x in cell)
+    place, listener = own["place"].to_numpy(), own["listener_id"].to_numpy()
+    other_place, other_listener = other["place"].to_numpy(), other["listener_id"].to_numpy()
+    sizes, other_sizes = np.bincount(place), np.bincount(other_place)
+    wide = []
+    for who in widest:
+        plays, other_plays = np.zeros(len(sizes), bool), np.zeros(len(other_sizes), bool)
+        plays[place[listener == who]], other_plays[other_place[other_listener == who]] = True, True
+        wide.append((plays, other_plays))
+
+    rows, other_rows = np.flatnonzero(~np.isin(listener, widest)), np.flatnonzero(~np.isin(other_listener, widest))
+    rows, other_rows = rows[np.argsort(place[rows], kind="stable")], other_rows[np.argsort(other_listener[other_rows], kind="stable")]
+    place, listener, other_place, other_listener = place[rows], listener[rows], other_place[other_rows], other_listener[other_rows]
+    # Each row meets the other block's artists of the same listener.
+    first = np.searchsorted(other_listener, listener)
+    met = np.searchsorted(other_listener, listener, side="right") - first
+    before = np.concatenate([[0], np.cumsum(met)])
+    artists = np.append(np.flatnonzero(np.diff(place, prepend=-1)), len(place))
+
+    found, at = [np.zeros((3, 0), np.int64)], 0
+    while at < len(artists) - 1:
+        end = max(at + 1, int(np.searchsorted(before[artists], before[artists[at]] + PAIRS, side="right")) - 1)
+        part = slice(artists[at], artists[end])
+        n, at = met[part], end
+        index = np.arange(n.sum()) + np.repeat(first[part] - (before[part] - before[part.start]), n)
+        pair, common = np.unique(np.repeat(place[part], n) * len(other_sizes) + other_place[index], return_counts=True)
+        x, y = np.divmod(pair, len(other_sizes))
+        for plays, other_plays in wide:
+            common += plays[x] & other_plays[y]
+        enough = (common >= min_common) & ((x != y) | (block != other_block))
+        x, y, common = x[enough], y[enough], common[enough]
+        order = np.lexsort((y, -common / (sizes[x] + other_sizes[y] - common), x))
+        x, y, common = x[order], y[order], common[order]
+        best = np.arange(len(x)) - np.searchsorted(x, x) < k
+        found.append(np.stack([x[best], y[best], common[best]]))
+    x, y, common = np.concatenate(found, axis=1)
+    columns = [np.full(len(x), block), x, np.full(len(x), other_block), y, common]
+    return pa.table([pa.array(c, pa.int64()) for c in columns], ["block", "place", "other_block", "other_place", "common"])
 
 
 def related(plays: DataFrame, k: int = 10, min_common: int = 3, size: int = BLOCK) -> DataFrame:
     """Per artist, the ``k`` artists whose listeners overlap most with its own.
 
     Only artists with at least ``min_common`` listeners in common count.  Pairs of artists
-    are never rows: blocks of ``size`` artists meet, and each two blocks count their common
-    listeners as a matrix.  So someone who plays nearly every artist costs no more than their
-    own rows.
+    are never rows: blocks of at most ``size`` artists meet, and only artists with a listener
+    in common are counted.  The ``min_common`` - 1 listeners of most artists pair nobody, as
+    such artists share another listener too; so someone who plays nearly every artist costs no
+    more than their own rows.
     """
     ship_library(plays.sparkSession)
     fans = plays.where("artist_id IS NOT NULL").select("artist_id", "listener_id").distinct()
     artists = fans.groupBy("artist_id").agg(F.count("*").alias("listeners"))
-    # Blocks are filled to two thirds on average.
-    blocks = max(1, -(-artists.count() // (size * 2 // 3)))
+    n, pairs = artists.agg(F.count("*"), F.coalesce(F.sum("listeners"), F.lit(0))).first()
+    # Blocks are filled to two thirds on average; a few at least, so that several tasks share the work.
+    blocks = max(1, -(-n // (size * 2 // 3)), -(-pairs // ROWS), min(4, n // 1000))
+    widest = fans.groupBy("listener_id").count().orderBy(F.desc("count"), "listener_id").limit(max(0, min_common - 1))
+    widest = [r["listener_id"] for r in widest.collect()]
     order = Window.partitionBy("bucket").orderBy("artist_id")
     placed = artists.withColumn("bucket", F.pmod(F.xxhash64("artist_id"), F.lit(blocks))).withColumn("n", F.row_number().over(order) - 1)
     # A bucket that is larger than a block goes on in further blocks.
@@ -179,13 +165,12 @@ def related(plays: DataFrame, k: int = 10, min_common: int = 3, size: int = BLOC
     placed = placed.select("artist_id", "listeners", (F.col("bucket") + further * blocks).alias("block"), (F.col("n") % size).cast("long").alias("place"))
     numbers = placed.select("block").distinct()
     rows = fans.join(placed, "artist_id").join(F.broadcast(numbers.agg(F.collect_list("block").alias("blocks"))))
-    rows = rows.select("listener_id", "listeners", "place", "block", F.explode("blocks").alias("met"))
-    cells = rows.select(
-        F.least("block", "met").alias("first"), F.greatest("block", "met").alias("second"), "listener_id", "place", "listeners",
-        (F.col("block") <= F.col("met")).alias("left"), (F.col("block") >= F.col("met")).alias("right"),
+    rows = rows.select("listener_id", "place", "block", F.explode("blocks").alias("met"))
+    own = rows.select(F.col("block").alias("first"), F.col("met").alias("second"), "place", "listener_id")
+    met = rows.select(F.col("met").alias("first"), F.col("block").alias("second"), F.col("place").alias("place"), F.col("listener_id").alias("listener_id"))
+    best = own.groupBy("first", "second").cogroup(met.groupBy("first", "second")).applyInArrow(
+        lambda cell, a, b: _closest(cell, a, b, widest, k, min_common), "block long, place long, other_block long, other_place long, common long"
     )
-    cells = cells.repartition("first", "second").sortWithinPartitions("first", "second", "listener_id")
-    best = cells.mapInArrow(lambda batches: _shared(batches, k, min_common, size), "block long, place long, other_block long, other_place long, common long")
     other = placed.select(
         F.col("artist_id").alias("related_id"), F.col("listeners").alias("other_listeners"), F.col("block").alias("other_block"), F.col("place").alias("other_place")
     )

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from encore.analytics import audience
 from encore.analytics.audience import related
 
 
@@ -22,3 +26,17 @@ def test_related_artists_equal_comparing_all(spark):
     plays = spark.createDataFrame(rows, "artist_id string, listener_id long")
     assert {tuple(r) for r in related(plays, k=4, size=12).collect()} == expected
     assert related(plays.where("false")).count() == 0
+
+
+def test_artists_are_paired_through_their_narrower_listeners(monkeypatch):
+    # Made-up plays: two listeners play all 3,000 artists, twenty others thirty each.
+    counted = []
+    monkeypatch.setattr(audience, "PAIRS", 500)
+    unique = np.unique
+    monkeypatch.setattr(np, "unique", lambda pairs, **more: counted.append(len(pairs)) or unique(pairs, **more))
+    fans = [(artist, listener) for listener in (1, 2) for artist in range(3000)]
+    fans += [(artist, 10 + i) for i in range(20) for artist in range(30 * i, 30 * i + 30)]
+    table = pa.table({"place": [a for a, _ in fans], "listener_id": [b for _, b in fans]})
+    found = audience._closest((pa.scalar(0), pa.scalar(0)), table, table, [1, 2], 10, 3)
+    assert found["common"].to_pylist() == [3] * 6000
+    assert sum(counted) == 20 * 30 * 30 and max(counted) <= 500
