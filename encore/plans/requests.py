@@ -39,12 +39,12 @@ def records_held(tables: dict[str, DataFrame], listener_ids: Collection[int] | N
 
 
 def write_packages(records: DataFrame, target_dir: str) -> None:
-    """Write each listener's records as JSON lines into a folder of their own, ``listener_id=<id>``.
+    """Write each listener's records as gzipped JSON lines into a folder of their own, ``listener_id=<id>``.
 
     A listener's rows are brought together first, so that a package is one file, or several
     if it is large.
     """
-    records.hint("rebalance", "listener_id").write.partitionBy("listener_id").option("timestampFormat", _RECORD_OPTIONS["timestampFormat"]).json(target_dir)
+    records.hint("rebalance", "listener_id").write.partitionBy("listener_id").options(timestampFormat=_RECORD_OPTIONS["timestampFormat"], compression="gzip").json(target_dir)
 
 
 def export_listener_data(spark: SparkSession, source_dir: str, listener_ids: Collection[int] | None = None) -> DataFrame:

@@ -47,3 +47,10 @@ def test_a_package_holds_nobody_elses_data(spark):
     packages = {i: sorted(json.loads(r.record)["note"] or "" for r in spark.read.json(f"{target}/listener_id={i}").collect()) for i in (1, 2)}
     assert packages == {1: ['a "b"\n'], 2: ["", ""]}
     assert {r.listener_id for r in spark.read.json(target).collect()} == {1, 2}
+
+
+def test_packages_are_compressed(spark):
+    target = new_work_dir(spark, "packages")
+    write_packages(records_held({"notes": spark.range(3).selectExpr("id AS listener_id", "'x' AS note")}), target)
+    files = spark.read.json(target).inputFiles()
+    assert len(files) == 3 and all(file.endswith(".json.gz") for file in files)
