@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.timeparse import cursor_or_lookback, epoch_millis, ts_lit
+from encore.operators.latest import latest_by
 from encore.operators.pages import accepted_items
-from encore.operators.plays import collapse_plays
+from encore.operators.plays import COPY_ORDER, collapse_plays
 from encore.schemas import PLAY_COLUMNS, PLAY_KEY
 
 LOOKBACK_DAYS = 30
@@ -59,17 +60,36 @@ def plays_after_cursor(
     return plays_after_marks(pages, high_water_marks(stored_plays), run_ts)
 
 
-def plays_after_marks(pages: DataFrame, marks: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
-    """As :func:`plays_after_cursor`, with the per-listener high-water marks
-    given (for example from a store's marks index)."""
+def _items_after_marks(pages: DataFrame, marks: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
+    """Items of accepted pages, copies included, that are newer than their listener's cursor.
+
+    The cursor looks at the key only, so old items can go before copies are collapsed.
+    """
     items = accepted_items(pages.where(F.col("fetched_at") <= ts_lit(run_ts)))
     marks = marks.select("listener_id", "high_water")
     cursor = cursor_or_lookback(F.col("high_water"), run_ts, LOOKBACK_DAYS)
-    # The cursor looks at the key only, so old items can go before copies are
-    # collapsed.  What is left is dealt out by play, which also spreads the
-    # plays of a busy listener.
-    new = items.join(marks, "listener_id", "left").where(F.col("played_at") > cursor).drop("high_water")
-    return collapse_plays(new.repartition(*PLAY_KEY)).select(*PLAY_KEY, *PLAY_COLUMNS)
+    return items.join(marks, "listener_id", "left").where(F.col("played_at") > cursor).drop("high_water")
+
+
+def plays_after_marks(pages: DataFrame, marks: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
+    """As :func:`plays_after_cursor`, with the per-listener high-water marks
+    given (for example from a store's marks index)."""
+    # Dealt out by play, which also spreads the plays of a busy listener.
+    new = _items_after_marks(pages, marks, run_ts).repartition(*PLAY_KEY)
+    return collapse_plays(new).select(*PLAY_KEY, *PLAY_COLUMNS)
+
+
+def next_plays(pages: DataFrame, marks: DataFrame, run_ts: dt.datetime | str, limit: int | None = RUN_LIMIT) -> DataFrame:
+    """Each listener's ``limit`` earliest plays after the cursor, with their 1-based rank.
+
+    Play times are ranked with all copies of their plays.  So each task drops what lies
+    beyond the limit before the shuffle, and copies are collapsed where they arrive.
+    """
+    if limit is None:
+        return cap_per_listener(plays_after_marks(pages, marks, run_ts), None)
+    rank = F.dense_rank().over(Window.partitionBy("listener_id").orderBy("played_at"))
+    first = _items_after_marks(pages, marks, run_ts).withColumn("rank", rank).where(F.col("rank") <= limit)
+    return latest_by(first, [*PLAY_KEY, "rank"], COPY_ORDER, PLAY_COLUMNS).select(*PLAY_KEY, "rank", *PLAY_COLUMNS)
 
 
 def cap_per_listener(plays: DataFrame, limit: int | None = RUN_LIMIT) -> DataFrame:
@@ -90,4 +110,4 @@ def cap_increment(
     pages: DataFrame, stored_plays: DataFrame, run_ts: dt.datetime | str, limit: int | None = RUN_LIMIT
 ) -> DataFrame:
     """One run's new plays: the earliest ``limit`` after each listener's cursor."""
-    return cap_per_listener(plays_after_cursor(pages, stored_plays, run_ts), limit)
+    return next_plays(pages, high_water_marks(stored_plays), run_ts, limit)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.genres import genres_to_text
@@ -67,6 +67,23 @@ def merge_rows(
     return replace_rows(target, completed.select(*target.columns), key)
 
 
+def merge_together(target: DataFrame, batch: DataFrame, keep_on_update: dict[str, Column], key: Sequence[str], place: dict[str, Column]) -> DataFrame:
+    """As :func:`merge_rows`, with the rows of both sides brought together by ``place``.
+
+    ``place`` names columns to add, which follow from the key and say where a row is written.
+    Rows move once, to that place, and are matched by key there; a join would move them by
+    their key first.
+    """
+    stored = target.select("*", F.lit(False).alias("_new"))
+    added = batch.select(*[keep_on_update.get(c, F.col(c)).alias(c) for c in target.columns], F.lit(True).alias("_new"))
+    both = stored.unionByName(added).withColumns(place).repartition(*place)
+    same = Window.partitionBy(*place, *key)
+    known = {f"_old_{c}": F.max(F.when(~F.col("_new"), F.col(c))).over(same) for c in keep_on_update}
+    matched = both.withColumns({"_replaced": F.max("_new").over(same), "_known": ~F.min("_new").over(same)} | known)
+    kept = {c: F.when(F.col("_new") & F.col("_known"), F.col(f"_old_{c}")).otherwise(F.col(c)) for c in keep_on_update}
+    return matched.where("_new = _replaced").select(*[kept.get(c, F.col(c)).alias(c) for c in target.columns], *place)
+
+
 def play_batch_rows(plays: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
     """Raw-table rows for a batch of plays: stamped with the run and pending."""
     return plays.select(
@@ -105,11 +122,15 @@ def feature_batch_rows(features: DataFrame, run_ts: dt.datetime | str) -> DataFr
     return features.select("id", *MEASURES, ts_lit(run_ts).alias("updated_at"))
 
 
+def kept_features() -> dict[str, Column]:
+    """The four feature columns that are kept on update, and NULL on insert."""
+    return {c: F.lit(None).cast("string") for c in FEATURE_UNWRITTEN}
+
+
 def merge_features(target: DataFrame, rows: DataFrame) -> DataFrame:
     """Write the 13 measures and updated_at; the four other columns are kept on
     update and NULL on insert."""
-    keep = {c: F.lit(None).cast("string") for c in FEATURE_UNWRITTEN}
-    return _ordered(merge_rows(target, rows, ["id"], keep), FEATURES_RAW.fieldNames())
+    return _ordered(merge_rows(target, rows, ["id"], kept_features()), FEATURES_RAW.fieldNames())
 
 
 def upsert_features(target: DataFrame, features: DataFrame, run_ts: dt.datetime | str) -> DataFrame:

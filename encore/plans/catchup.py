@@ -157,14 +157,14 @@ def catch_up_runs(
             "run_ts",
         )
         first_time = {"updated_at": F.col("run_ts")}
-        store.merge("plays_enriched", rows, lambda stored: mg.merge_rows(stored, rows, PLAY_KEY, first_time), label)
+        store.upsert("plays_enriched", rows, first_time, label)
     last_artists = latest_by(plays.where("artist_at IS NOT NULL"), ["artist_id"], ["run_ts"], ["name", "genres"]).select(
         "artist_id", F.col("name").alias("artist_name"), "genres", F.col("run_ts").alias("updated_at")
     )
-    store.merge("artists_raw", last_artists, lambda stored: mg.replace_rows(stored, last_artists, ["artist_id"]), label)
+    store.upsert("artists_raw", last_artists, label=label)
     last_features = latest_by(plays.where("features_at IS NOT NULL"), ["track_id"], ["run_ts"], MEASURES)
     last_features = last_features.select(F.col("track_id").alias("id"), *MEASURES, F.col("run_ts").alias("updated_at"))
-    store.merge("features_raw", last_features, lambda stored: mg.merge_features(stored, last_features), label)
+    store.upsert("features_raw", last_features, mg.kept_features(), label)
     done = plays.select(*PLAY_KEY, *PLAY_COLUMNS, F.col("run_ts").alias("updated_at"), F.lit(True).alias("transformed"))
-    store.merge("plays_raw", done, lambda stored: mg.replace_rows(stored, done, PLAY_KEY), label)
+    store.upsert("plays_raw", done, label=label)
     return counts

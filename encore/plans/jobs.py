@@ -118,9 +118,8 @@ def ingest_increment(
         return {"run_stamp": run_stamp(run_ts), "status": "already loaded"}
     pages = _landed_by(pages, run_ts)
     rejected = quarantine_rejected(store, pages, quarantine_dir)
-    new_plays = cu.plays_after_marks(pages, store.high_water_marks(), run_ts)
     batch, counts = store.counted(
-        "plays_batch", cu.cap_per_listener(new_plays, limit),
+        "plays_batch", cu.next_plays(pages, store.high_water_marks(), run_ts, limit),
         plays=F.count(F.lit(1)), listeners=F.count_if(F.col("rank") == 1), longest=F.max("rank"),
     )
     summary = {
@@ -156,9 +155,9 @@ def ingest_increment(
 
 def load(store: TableStore, plays: DataFrame, artists: DataFrame, features: DataFrame, run_ts: dt.datetime | str, label: str) -> None:
     """Upsert a batch into the three raw tables, the plays last, since cursors come from them."""
-    store.merge("artists_raw", artists, lambda stored: mg.upsert_artists(stored, artists, run_ts), label)
-    store.merge("features_raw", features, lambda stored: mg.upsert_features(stored, features, run_ts), label)
-    store.merge("plays_raw", plays, lambda stored: mg.upsert_plays(stored, plays, run_ts), label)
+    store.upsert("artists_raw", mg.artist_batch_rows(artists, run_ts), label=label)
+    store.upsert("features_raw", mg.feature_batch_rows(features, run_ts), mg.kept_features(), label)
+    store.upsert("plays_raw", mg.play_batch_rows(plays, run_ts), label=label)
 
 
 def enrich_pending(store: TableStore, now: dt.datetime | str) -> dict:
@@ -172,10 +171,12 @@ def enrich_pending(store: TableStore, now: dt.datetime | str) -> dict:
     if not dates:
         return {"enriched": 0}
     label = f"enrich-{run_stamp(now)}"
-    waiting = en.enrich_join(store.read("plays_raw", dates), store.read("artists_raw"), store.read("features_raw"))
+    plays = store.read("plays_raw", dates)
+    waiting = en.enrich_join(plays, store.read("artists_raw"), store.read("features_raw"))
     rows, counts = store.counted("enrich_batch", waiting, enriched=F.count(F.lit(1)))
-    store.write("plays_enriched", mg.upsert_enriched(store.read("plays_enriched", dates), rows, now), label=label)
-    store.write("plays_raw", mg.mark_processed(store.read("plays_raw", dates), keys=rows), label=label)
+    store.upsert("plays_enriched", rows, {"updated_at": ts_lit(now)}, label)
+    # A version never changes, so the pending plays among these are those just enriched.
+    store.write("plays_raw", mg.mark_processed(plays), label=label)
     return counts
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.timeparse import utc_date
+from encore.operators.merge import merge_together
 from encore.schemas import STORED
 from encore.session import hadoop_path, prepare
 
@@ -44,6 +45,9 @@ MARKS_SCHEMA = T.StructType(
         T.StructField("pending", T.LongType(), True),
     ]
 )
+COMPRESSION = "zstd"
+#: Most tasks, and files, for one part of a table that an upsert rewrites.
+SLICES = 4
 #: Ends the name of a version that replaces its whole table.
 WHOLE = "-whole"
 
@@ -139,19 +143,24 @@ class TableStore:
 
         ``label`` becomes part of the version's name, for example the run it belongs to.
         """
+        name = self.part_name(table)
+        # Few files per part, and several tasks for a large one.
+        rows = rows.select(*self.schema(table).fieldNames()).withColumn(name, self.part_of(table)).hint("rebalance", name)
+        self._save(table, rows, whole, label)
+
+    def _save(self, table: str, rows: DataFrame, whole: bool, label: str) -> None:
+        """Write ``rows``, which hold their part and lie as they are to be written, as a new version."""
         fs, folder = hadoop_path(self.spark, f"{self.root}/{table}")
         taken = [int(f.getPath().getName().split("-")[0]) for f in fs.listStatus(folder)] if fs.exists(folder) else []
         path = f"{self.root}/{table}/{max(taken, default=0) + 1:08d}-{label}{WHOLE if whole else ''}"
         name = self.part_name(table)
-        # Few files per part, and several tasks for a large one.
-        rows = rows.select(*self.schema(table).fieldNames()).withColumn(name, self.part_of(table)).hint("rebalance", name)
         if self.stop_at == f"during:{table}":
             rows = rows.where(F.when(F.crc32(F.col(rows.columns[0]).cast("string")) % 2 == 0, F.raise_error(F.lit("stopped"))).otherwise(F.lit(True)))
             try:
-                rows.write.partitionBy(name).parquet(path)
+                rows.write.partitionBy(name).parquet(path, compression=COMPRESSION)
             except Exception as error:
                 raise StopRequested(self.stop_at) from error
-        rows.write.partitionBy(name).parquet(path)
+        rows.write.partitionBy(name).parquet(path, compression=COMPRESSION)
         if self.stop_at == f"after:{table}":
             raise StopRequested(self.stop_at)
 
@@ -167,6 +176,20 @@ class TableStore:
             self.write(table, merged(self.read(table, parts)), label=label)
         return parts
 
+    def upsert(self, table: str, rows: DataFrame, keep: dict[str, Column] | None = None, label: str = "merge") -> list[dt.date | int]:
+        """Insert or replace ``rows`` by key in the parts that they touch; returns these parts.
+
+        Columns in ``keep`` aren't taken from ``rows``: they keep their stored value for an
+        existing key and take the given default for a new one.
+        """
+        parts = self.parts(table, rows)
+        if parts:
+            key = STORED[table][1]
+            place = {self.part_name(table): self.part_of(table), "_slice": F.pmod(F.hash(*key), F.lit(SLICES))}
+            merged = merge_together(self.read(table, parts), rows, keep or {}, key, place)
+            self._save(table, merged.drop("_slice"), whole=False, label=label)
+        return parts
+
     def create_tables(self, seed: dict[str, DataFrame] | None = None) -> dict[str, bool]:
         """Create each table where absent (empty, or from ``seed``); existing
         tables and their rows are left untouched.  Returns which were created."""
@@ -180,7 +203,7 @@ class TableStore:
         """Compute an intermediate result (e.g. a run's batch) once and read it back: later
         steps then see fixed data even if the tables it came from change."""
         path = f"{self.root}/_work/{name}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=COMPRESSION)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def counted(self, name: str, df: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -208,7 +231,7 @@ class TableStore:
                 F.max("played_at").alias("high_water"), F.count("*").alias("plays"), F.count_if(~F.col("transformed")).alias("pending")
             )
             path = f"{self.root}/{MARKS}/{version}~{uuid.uuid4().hex[:8]}"
-            marks.hint("rebalance", "play_date").write.partitionBy("play_date").parquet(path)
+            marks.hint("rebalance", "play_date").write.partitionBy("play_date").parquet(path, compression=COMPRESSION)
         marked = self._marked()
         paths = [marked[version][part] for part, (version, _) in sorted(current.items())]
         return self._load(paths, MARKS_SCHEMA)

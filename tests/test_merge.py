@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.operators import merge as mg
+from encore.operators.cursor import next_plays
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 RUN = "2024-04-02T00:00:00Z"
@@ -103,3 +104,38 @@ def test_mark_processed_leaves_null_flags(spark):
     assert once.where(F.col("updated_at") != F.lit(T0)).count() == 0
     keyed = mg.mark_processed(plays, keys=plays.where("listener_id = 3"))
     assert {r["listener_id"]: r["transformed"] for r in keyed.collect()}[1] is False
+
+
+def _shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("Initial Plan")[-1].count("Exchange hashpartitioning")
+
+
+def test_rows_merged_at_their_place_move_once_and_equal_a_merge_by_join(spark):
+    schema = "id long, day int, name string, since string"
+    target = spark.createDataFrame([(i, i % 3, f"old {i}", None if i % 4 == 0 else "first") for i in range(40)], schema)
+    batch = spark.createDataFrame([(i, i % 3, f"new {i}", "dropped") for i in range(20, 60)], schema)
+    keep = {"since": F.concat(F.lit("now "), "name")}
+    place = {"part": F.col("day") * 10}
+    together = mg.merge_together(target, batch, keep, ["id"], place)
+    joined = mg.merge_rows(target, batch, ["id"], keep).withColumn("part", place["part"])
+    assert _shuffles(together) == 1
+    assert sorted(map(str, together.collect())) == sorted(map(str, joined.collect()))
+
+
+def test_plays_are_capped_before_they_move_and_copies_take_no_place(spark):
+    day = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    item = "struct<played_at:string,track:struct<id:string,name:string,artists:array<struct<id:string,name:string>>,album:struct<name:string>>>"
+
+    def page(number, minutes):
+        items = [(f"2024-03-01T00:{m:02d}:00Z", (f"t{m}-{number}", None, [], None)) for m in minutes]
+        return number, 1, day + dt.timedelta(hours=number), items
+
+    # Two pages that overlap: the later one has the last copy of minutes 5 to 9.
+    pages = spark.createDataFrame([page(1, range(10)), page(2, range(5, 20))], f"page_id long, listener_id long, fetched_at timestamp, items array<{item}>")
+    marks = spark.createDataFrame([(1, dt.datetime(2024, 3, 1, 0, 1, tzinfo=dt.timezone.utc))], "listener_id long, high_water timestamp")
+    plays = next_plays(pages, F.broadcast(marks), "2024-03-02T00:00:00Z", 6)
+    plan = plays._jdf.queryExecution().executedPlan().toString()
+    before, after = plan.split("Exchange hashpartitioning(listener_id")
+    assert "WindowGroupLimit" in after and "Exchange hashpartitioning" not in before
+    assert [(r["rank"], r["track_id"]) for r in plays.orderBy("rank").collect()] == [(1, "t2-1"), (2, "t3-1"), (3, "t4-1"), (4, "t5-2"), (5, "t6-2"), (6, "t7-2")]
