@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,6 +86,37 @@ def merge_together(target: DataFrame, batch: DataFrame, keep_on_update: dict[str
     return matched.where("_new = _replaced").select(*[kept.get(c, F.col(c)).alias(c) for c in target.columns], *place)
 
 
+def existing_keys(target: DataFrame, batch: DataFrame, key: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Keys of ``batch`` that ``target`` has too, with the stored values of the columns ``keep``.  NULLs are equal."""
+    stored = target.select(*key, *keep, F.lit(False).alias("_new"))
+    both = stored.unionByName(batch.select(*key, F.lit(True).alias("_new")), allowMissingColumns=True)
+    found = both.groupBy(*key).agg(*[F.max(c).alias(c) for c in keep], F.max("_new").alias("_added"), F.min("_new").alias("_absent"))
+    return found.where("_added AND NOT _absent").select(*key, *keep)
+
+
+def _few(known: DataFrame, key: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
+    """``known`` for a join in which every task gets all of it, its columns renamed."""
+    return F.broadcast(known.select(*[F.col(c).alias(f"_old_{c}") for c in [*key, *values]], F.lit(True).alias("_known")))
+
+
+def _same_key(key: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in key))
+
+
+def without_keys(target: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``target`` but those of a few ``known`` keys."""
+    return target.join(_few(known, key), _same_key(key), "left_anti")
+
+
+def with_kept_values(batch: DataFrame, known: DataFrame, keep_on_update: dict[str, Column], key: Sequence[str]) -> DataFrame:
+    """``batch`` with the columns ``keep_on_update``: stored values for the few ``known`` keys, else the defaults."""
+    if not keep_on_update:
+        return batch
+    joined = batch.join(_few(known, key, list(keep_on_update)), _same_key(key), "left")
+    values = {c: F.when(F.col("_known"), F.col(f"_old_{c}")).otherwise(default) for c, default in keep_on_update.items()}
+    return joined.withColumns(values)
+
+
 def play_batch_rows(plays: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
     """Raw-table rows for a batch of plays: stamped with the run and pending."""
     return plays.select(

@@ -77,3 +77,26 @@ def test_enrichment_leaves_dates_without_pending_plays_alone(spark):
     after = store._current("plays_raw")
     assert {day for day in after if after[day] != before[day]} == waiting
     assert 0 < len(waiting) < len(after)
+
+
+def test_new_plays_are_added_without_writing_stored_ones_again(spark):
+    store = TableStore(spark, new_work_dir(spark, "more"))
+    t = dt.datetime(2024, 1, 5, 12)
+
+    def plays(*rows):
+        made_up = [(who, t + dt.timedelta(minutes=minute), track, "n", "a", "b", "c", t, False) for who, minute, track in rows]
+        return spark.createDataFrame(made_up, schemas.PLAYS_RAW)
+
+    def found():
+        return sorted((r.listener_id, r.played_at.minute, r.track_id) for r in store.read("plays_raw").collect())
+
+    store.create_tables({"plays_raw": plays((1, 0, "x"), (2, 0, "y"))})
+    first = store._current("plays_raw")["2024-01-05"]
+    store.upsert("plays_raw", plays((1, 1, "z")), label="new")
+    assert store._current("plays_raw")["2024-01-05"][1:] == first and store.has_version("plays_raw", "new")
+    assert found() == [(1, 0, "x"), (1, 1, "z"), (2, 0, "y")]
+    assert store.high_water_marks().where("listener_id = 1").first()[1:] == (t + dt.timedelta(minutes=1), 2)
+    # A play that is there already is replaced, and the part is one version again.
+    store.upsert("plays_raw", plays((1, 0, "w"), (3, 0, "v")))
+    assert len(store._current("plays_raw")["2024-01-05"]) == 1 and len(store.superseded("plays_raw")) == 2
+    assert found() == [(1, 0, "w"), (1, 1, "z"), (2, 0, "y"), (3, 0, "v")]
