@@ -176,7 +176,7 @@ def enrich_pending(store: TableStore, now: dt.datetime | str) -> dict:
     rows, counts = store.counted("enrich_batch", waiting, enriched=F.count(F.lit(1)))
     store.upsert("plays_enriched", rows, {"updated_at": ts_lit(now)}, label)
     # A version never changes, so the pending plays among these are those just enriched.
-    store.write("plays_raw", mg.mark_processed(plays), label=label)
+    store.write("plays_raw", mg.mark_processed(plays), label=label, in_place=True)
     return counts
 
 
@@ -250,7 +250,7 @@ def reenrich_day(store: TableStore, day: dt.date, now) -> None:
 def mark_all_processed(store: TableStore) -> None:
     """Flag every pending play processed, rewriting only dates that hold one."""
     if dates := store.pending_dates():
-        store.write("plays_raw", mg.mark_processed(store.read("plays_raw", dates)))
+        store.write("plays_raw", mg.mark_processed(store.read("plays_raw", dates)), in_place=True)
 
 
 def repair_enrichment_gaps(store: TableStore, artist_responses: DataFrame, feature_responses: DataFrame, run_ts: dt.datetime | str) -> dict:

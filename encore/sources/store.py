@@ -55,6 +55,8 @@ WHOLE, MORE = "-whole", "-more"
 SHARED = 24
 #: Most replaced rows that are sent to all tasks; beyond, stored rows move to where the new ones are.
 FEW_ROWS = 100_000
+#: Up to so many tasks, rows are written where they were read: a part then gets one file of each at most.
+FEW_TASKS = 64
 
 
 class StopRequested(RuntimeError):
@@ -227,7 +229,7 @@ class TableStore:
         created = {table: not self.exists(table) for table in STORED}
         for table in (t for t, absent in created.items() if absent):
             rows = (seed or {}).get(table, self.spark.createDataFrame([], self.schema(table)))
-            self.write(table, rows, whole=True, label="create")
+            self.write(table, rows, whole=True, label="create", in_place=rows.rdd.getNumPartitions() <= FEW_TASKS)
         return created
 
     def once(self, name: str, df: DataFrame, like: str | None = None) -> DataFrame:

@@ -100,3 +100,14 @@ def test_new_plays_are_added_without_writing_stored_ones_again(spark):
     store.upsert("plays_raw", plays((1, 0, "w"), (3, 0, "v")))
     assert len(store._current("plays_raw")["2024-01-05"]) == 1 and len(store.superseded("plays_raw")) == 2
     assert found() == [(1, 0, "w"), (1, 1, "z"), (2, 0, "y"), (3, 0, "v")]
+
+
+def test_tables_are_flagged_and_filled_where_they_are_read(spark, monkeypatch):
+    """Rows that lie by part already aren't moved between tasks."""
+    moved = []
+    whole = TableStore._by_part
+    monkeypatch.setattr(TableStore, "_by_part", lambda self, table, rows, in_place=False: moved.append((table, in_place)) or whole(self, table, rows, in_place))
+    store = runs.open_store(spark, source_dir("sf0.001"))
+    jobs.mark_all_processed(store)
+    assert moved and all(in_place for _, in_place in moved)
+    assert store.pending_dates() == []
