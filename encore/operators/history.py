@@ -50,12 +50,6 @@ def artist_versions(responses: DataFrame) -> DataFrame:
     )
 
 
-def artist_records_by_fetch(responses: DataFrame) -> DataFrame:
-    """Per artist and fetch time, the winning record: artist_id, fetched_at, artist_name, genres."""
-    recs = flatten_artists(responses).where(F.col("artist_id").isNotNull())
-    return latest_by(recs, ["artist_id", "fetched_at"], ["response_id", "position"], ["artist_name", "genres"]).drop("response_id", "position")
-
-
 def feature_records_by_fetch(responses: DataFrame) -> DataFrame:
     """Per track and fetch time, the winning record: id, fetched_at and the measures.
 
@@ -96,3 +90,24 @@ def asof_join(
     matched = merged.withColumn("found", F.last("found", ignorenulls=True).over(so_far)).where("turn = 2").select("row.*", *[F.col(f"found.{v}") for v in values])
     keyless = left.where(F.col(left_key).isNull()).select("*", *[F.lit(None).cast(found_type[v].dataType).alias(v) for v in values])
     return matched.unionByName(keyless)
+
+
+def valid_spans(records: DataFrame, key: str, since: str, values: Sequence[str]) -> DataFrame:
+    """Spans of time in which a key's ``values`` stay the same: from ``since`` until ``until`` (NULL: to this day).
+
+    ``records`` has one row per key and time.
+    """
+    in_order, found = Window.partitionBy(key).orderBy(since), F.struct(*values)
+    changes = records.withColumn("_before", F.lag(found).over(in_order)).where(~F.col("_before").eqNullSafe(found))
+    return changes.select(key, since, F.lead(since).over(in_order).alias("until"), *values)
+
+
+def join_valid(left: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:
+    """``left`` with the values of the span (see :func:`valid_spans`) that holds at its time ``at``, or NULLs.
+
+    For keys whose values seldom change: each row is compared with all spans of its key.  Rows
+    move once, and those of a hot key are split over tasks as in any join.
+    """
+    spans = spans.withColumnRenamed(key, "_key")
+    holds = (F.col(key) == F.col("_key")) & (F.col("since") <= F.col(at)) & (F.col("until").isNull() | (F.col(at) < F.col("until")))
+    return left.join(spans, holds, "left").drop("_key", "since", "until")

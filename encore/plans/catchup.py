@@ -15,7 +15,7 @@ import heapq
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.genres import genres_to_text
@@ -23,9 +23,10 @@ from encore.functions.timeparse import as_utc, run_stamp, ts_lit
 from encore.operators import merge as mg
 from encore.operators import pages as pg
 from encore.operators.cursor import LOOKBACK_DAYS, RUN_LIMIT
-from encore.operators.history import artist_records_by_fetch, asof_join, feature_records_by_fetch
+from encore.operators.history import join_valid, valid_spans
 from encore.operators.latest import latest_by
 from encore.operators.plays import COPY_ORDER
+from encore.operators.responses import RECORD_ORDER, flatten_artists, project_features
 from encore.plans import jobs
 from encore.schemas import MEASURES, PLAY_COLUMNS, PLAY_KEY
 from encore.session import ship_library
@@ -68,6 +69,27 @@ def serve(rows: Iterator[tuple[int, int, int, int | None]], limit: int, lookback
     yield from runs_before(float("inf"))
 
 
+def first_run(fetched_at: Column, start: dt.datetime | str) -> Column:
+    """Time, in microseconds, of the first hourly run from ``start`` on that sees what was fetched then."""
+    first = F.unix_micros(ts_lit(start))
+    late = F.greatest(F.lit(0), F.unix_micros(fetched_at) - first)
+    return first + F.ceil(late / HOUR) * HOUR
+
+
+def records_by_run(
+    landed: DataFrame, stored: DataFrame, key: str, values: list[str], start: dt.datetime | str
+) -> DataFrame:
+    """What hourly runs from ``start`` on find for each ``key``, as spans of run times with equal values.
+
+    That is the last of the ``landed`` records that a run sees, or the ``stored`` row before any
+    landed; ``landed`` tells which.
+    """
+    since = F.timestamp_micros(first_run(F.col("fetched_at"), start))
+    seen = latest_by(landed.where(F.col(key).isNotNull()).withColumn("since", since), [key, "since"], RECORD_ORDER, values)
+    before = stored.select(key, F.timestamp_micros(F.lit(0)).alias("since"), *values, F.lit(False).alias("landed"))
+    return valid_spans(seen.drop(*RECORD_ORDER).withColumn("landed", F.lit(True)).unionByName(before), key, "since", [*values, "landed"])
+
+
 def plays_by_run(
     items: DataFrame, marks: DataFrame, start: dt.datetime | str, end: dt.datetime | str, limit: int = RUN_LIMIT
 ) -> DataFrame:
@@ -77,11 +99,8 @@ def plays_by_run(
     ``items`` are those of accepted pages, ``marks`` the latest stored play per listener.
     """
     ship_library(items.sparkSession)
-    first = F.unix_micros(ts_lit(start))
-    late = F.greatest(F.lit(0), F.unix_micros(F.min("fetched_at")) - first)
-    seen = first + F.ceil(late / HOUR) * HOUR
     plays = items.join(marks.select("listener_id", "high_water"), "listener_id", "left").where("high_water IS NULL OR played_at > high_water")
-    plays = plays.groupBy(*PLAY_KEY).agg(seen.alias("seen"), F.unix_micros(F.first("high_water")).alias("mark"))
+    plays = plays.groupBy(*PLAY_KEY).agg(first_run(F.min("fetched_at"), start).alias("seen"), F.unix_micros(F.first("high_water")).alias("mark"))
     plays = plays.select("listener_id", "seen", F.unix_micros("played_at").alias("played"), "mark")
     last = int(as_utc(end).timestamp()) * 1_000_000
 
@@ -139,32 +158,24 @@ def catch_up_runs(
     copies = items.join(runs, PLAY_KEY).where("fetched_at <= run_ts")
     plays = latest_by(copies, [*PLAY_KEY, "run_ts"], COPY_ORDER, PLAY_COLUMNS).drop(*COPY_ORDER)
 
-    # The latest records landed by each play's run.
-    artists = artist_records_by_fetch(artist_responses).select(
-        "artist_id", F.col("fetched_at").alias("artist_at"), F.col("artist_name").alias("name"), genres_to_text(F.col("genres")).alias("genres")
-    )
-    features = feature_records_by_fetch(feature_responses).withColumnRenamed("fetched_at", "features_at")
-    plays = asof_join(plays, artists, "artist_id", "artist_id", "run_ts", "artist_at", ["artist_at", "name", "genres"])
-    plays = store.once("catch_up_plays", asof_join(plays, features, "track_id", "id", "run_ts", "features_at", ["features_at", *MEASURES]))
+    # The latest records landed by each play's run, or else the stored rows.
+    artists = flatten_artists(artist_responses).withColumn("genres", genres_to_text(F.col("genres")))
+    artists = records_by_run(artists, store.read("artists_raw"), "artist_id", ["artist_name", "genres"], second)
+    artists = artists.withColumnsRenamed({"artist_name": "name", "landed": "artist_landed"})
+    features = records_by_run(project_features(feature_responses), store.read("features_raw"), "id", MEASURES, second)
+    features = features.withColumnsRenamed({"id": "track_id", "landed": "features_landed"})
+    plays = join_valid(join_valid(plays, artists, "artist_id", "run_ts"), features, "track_id", "run_ts")
+    plays = store.once("catch_up_plays", plays, like="plays_raw")
 
     if not store.has_version("plays_enriched", label):
-        stored_artists = store.read("artists_raw").select("artist_id", F.col("genres").alias("stored_genres"))
-        stored_features = store.read("features_raw").select(F.col("id").alias("track_id"), F.struct(*MEASURES).alias("stored"))
-        rows = plays.join(stored_artists, "artist_id", "left").join(stored_features, "track_id", "left").select(
-            *PLAY_KEY, *PLAY_COLUMNS,
-            F.when(F.col("artist_at").isNull(), F.col("stored_genres")).otherwise(F.col("genres")).alias("genres"),
-            *[F.when(F.col("features_at").isNull(), F.col(f"stored.{m}")).otherwise(F.col(m)).alias(m) for m in MEASURES],
-            "run_ts",
-        )
-        first_time = {"updated_at": F.col("run_ts")}
-        store.upsert("plays_enriched", rows, first_time, label)
-    last_artists = latest_by(plays.where("artist_at IS NOT NULL"), ["artist_id"], ["run_ts"], ["name", "genres"]).select(
+        store.upsert("plays_enriched", plays, {"updated_at": F.col("run_ts")}, label, in_place=True)
+    last_artists = latest_by(plays.where("artist_landed"), ["artist_id"], ["run_ts"], ["name", "genres"]).select(
         "artist_id", F.col("name").alias("artist_name"), "genres", F.col("run_ts").alias("updated_at")
     )
     store.upsert("artists_raw", last_artists, label=label)
-    last_features = latest_by(plays.where("features_at IS NOT NULL"), ["track_id"], ["run_ts"], MEASURES)
+    last_features = latest_by(plays.where("features_landed"), ["track_id"], ["run_ts"], MEASURES)
     last_features = last_features.select(F.col("track_id").alias("id"), *MEASURES, F.col("run_ts").alias("updated_at"))
     store.upsert("features_raw", last_features, mg.kept_features(), label)
     done = plays.select(*PLAY_KEY, *PLAY_COLUMNS, F.col("run_ts").alias("updated_at"), F.lit(True).alias("transformed"))
-    store.upsert("plays_raw", done, label=label)
+    store.upsert("plays_raw", done, label=label, in_place=True)
     return counts

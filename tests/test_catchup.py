@@ -11,6 +11,7 @@ import pytest
 
 from conftest import source_dir
 from encore.functions.timeparse import as_utc
+from encore.operators.history import join_valid
 from encore.plans import catchup, jobs, runs
 from encore.sources.store import StopRequested
 
@@ -121,3 +122,19 @@ def test_queue():
     assert list(catchup.serve(iter(first + second), 4, day)) == [
         *[(1, t, 0) for t in (4, 5, 6, 7)], (1, 8, hour), (1, 9, hour), (1, 100, 3 * hour), (2, 4 * day + 1, 5 * day)
     ]
+
+
+def test_each_run_finds_the_records_landed_by_then(spark):
+    """Made-up records: equal ones follow each other, a value returns, and one key has a stored row only."""
+    start = dt.datetime(2024, 3, 1, 1, tzinfo=dt.timezone.utc)
+    landings = [(1, 0, "a", "old"), (2, 90, "a", "new"), (3, 100, "a", "newer"), (4, 200, "a", "newer"), (5, 300, "a", "old")]
+    landed = spark.createDataFrame([(n, 0, start + dt.timedelta(minutes=m), key, value) for n, m, key, value in landings],
+                                   "response_id long, position int, fetched_at timestamp, id string, name string")
+    stored = spark.createDataFrame([("a", "stored"), ("b", "stored")], "id string, name string")
+    spans = catchup.records_by_run(landed, stored, "id", ["name"], start)
+    assert spans.where("id = 'a'").count() == 4
+    asked = spark.createDataFrame([(key, start + dt.timedelta(hours=h)) for key in ("a", "b", "c", None) for h in (0, 1, 2, 4, 5)], "id string, at timestamp")
+    found = {(r.id, r.at.hour - 1): (r.name, r.landed) for r in join_valid(asked, spans, "id", "at").collect()}
+    assert [found["a", h] for h in (0, 1, 2, 4, 5)] == [("old", True), ("old", True), ("newer", True), ("newer", True), ("old", True)]
+    assert {found["b", h] for h in (0, 1, 2, 4, 5)} == {("stored", False)}
+    assert {found[key, h] for key in ("c", None) for h in (0, 1, 2, 4, 5)} == {(None, None)}
